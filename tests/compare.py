@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime
+import decimal
 import math
 import os
 from collections import Counter
 
 import duckdb
 import numpy as np
-import pandas as pd
 
 PROJECT_TABLES = [
     "posting_lines",
@@ -34,42 +35,42 @@ def duckdb_over(tables_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v, digits: int):
     if v is None:
         return None
-    if isinstance(v, float) or isinstance(v, np.floating):
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, (float, np.floating)):
         if math.isnan(v):
             return None
         return float(f"{float(v):.{digits}g}")
+    if isinstance(v, decimal.Decimal):
+        return float(f"{float(v):.{digits}g}")
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
-    if isinstance(v, (np.integer,)):
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x, digits) for x in v)
+    if isinstance(v, np.integer):
         return int(v)
-    if isinstance(v, (np.bool_,)):
-        return bool(v)
-    if isinstance(v, pd.Timestamp):
-        ts = v.tz_convert("UTC") if v.tzinfo else v.tz_localize("UTC")
-        return ts.isoformat()
-    if v is pd.NaT:
-        return None
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is None:
+            v = v.replace(tzinfo=datetime.timezone.utc)
+        return v.astimezone(datetime.timezone.utc).isoformat()
     return v
 
 
-def rows_of(pdf: pd.DataFrame, columns: list[str], digits: int) -> Counter:
-    pdf = pdf[columns]
-    return Counter(tuple(_norm(v, digits) for v in row) for row in pdf.itertuples(index=False, name=None))
+def rows_of(rows, digits: int) -> Counter:
+    return Counter(tuple(_norm(v, digits) for v in row) for row in rows)
 
 
 def assert_same_rows(spark_df, con, sql: str, digits: int = 9) -> None:
-    got = spark_df.toPandas()
-    want = con.execute(sql).df()
-    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
-    g = rows_of(got, list(got.columns), digits)
-    w = rows_of(want, list(want.columns), digits)
+    got_cols = spark_df.columns
+    got = spark_df.collect()
+    cur = con.execute(sql)
+    want_cols = [d[0] for d in cur.description]
+    want = cur.fetchall()
+    assert list(got_cols) == list(want_cols), (list(got_cols), list(want_cols))
+    g = rows_of(got, digits)
+    w = rows_of(want, digits)
     missing = w - g
     extra = g - w
     assert not missing and not extra, (
