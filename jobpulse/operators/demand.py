@@ -27,6 +27,10 @@ N_BANDS = len(BAND_LABELS)
 BAND_COLUMNS = [f"salary{i}_count" for i in range(1, N_BANDS + 1)]
 SALARY_COUNTER_COLUMNS = ["type", "count", *BAND_COLUMNS]
 
+# The four dashboard counters; the last two also count postings per salary band.
+METRICS = ("education_count", "job_count", "job_class_count", "city_count")
+SALARY_METRICS = ("job_class_count", "city_count")
+
 # Title that the feed uses for "no title"; it is excluded from title demand.
 BLANK_TITLE = " "
 
@@ -81,6 +85,33 @@ def merge_counters(totals: DataFrame, deltas: DataFrame, key: list[str], salary:
     return both.groupBy(*key).agg(*[F.sum(F.coalesce(F.col(c), F.lit(0))).cast("bigint").alias(c) for c in value_cols])
 
 
+def demand_counters(banded: DataFrame) -> DataFrame:
+    """All four counters in one aggregation: ``metric, type, count, salary1..8``.
+
+    Salary columns are null for ``education_count`` and ``job_count``.
+    """
+    hc = F.col("headcount").cast("bigint")
+    band = F.col("salary_band")
+
+    def row(metric, key, amount, b):
+        return F.struct(F.lit(metric).alias("metric"), key.alias("type"), amount.alias("amount"), b.alias("band"))
+
+    no_band = F.lit(None).cast("int")
+    fixed = F.array(
+        row("education_count", F.col("education"), F.lit(1).cast("bigint"), no_band),
+        row("job_count", F.col("job_title"), hc, no_band),
+        row("city_count", F.col("city_code"), hc, band),
+    )
+    fixed = F.filter(fixed, lambda r: (r["metric"] != "job_count") | (r["type"] != BLANK_TITLE))
+    pieces = F.transform(class_pieces("job_classes"), lambda p: row("job_class_count", p, hc, band))
+    rows = banded.select(F.inline(F.concat(fixed, pieces)))
+    agg = rows.groupBy("metric", "type").agg(*band_measures(F.col("band"), F.col("amount")))
+    is_salary = F.col("metric").isin(*SALARY_METRICS)
+    return agg.select(
+        "metric", "type", "count", *[F.when(is_salary, F.col(c)).alias(c) for c in BAND_COLUMNS]
+    )
+
+
 def education_share(counts: DataFrame) -> DataFrame:
     """Each type's percentage of the total, as a double.
 

@@ -19,8 +19,9 @@ from jobpulse.operators import demand as D
 from jobpulse.operators.postings import parse_postings, posting_rejects, salary_bands, with_salary
 from jobpulse.sources.tables import read_table
 
-METRICS = ("education_count", "job_count", "job_class_count", "city_count")
-SALARY_METRICS = ("job_class_count", "city_count")
+METRICS = D.METRICS
+SALARY_METRICS = D.SALARY_METRICS
+demand_counters = D.demand_counters
 COUNTER_COLUMNS = ["metric", "type", "count", *D.BAND_COLUMNS]
 
 
@@ -74,33 +75,6 @@ def city_salary_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.city_salary_profile(banded_postings(spark, tables_dir))
 
 
-def demand_counters(banded: DataFrame) -> DataFrame:
-    """All four counters in one aggregation: ``metric, type, count, salary1..8``.
-
-    Salary columns are null for ``education_count`` and ``job_count``.
-    """
-    hc = F.col("headcount").cast("bigint")
-    band = F.col("salary_band")
-
-    def row(metric, key, amount, b):
-        return F.struct(F.lit(metric).alias("metric"), key.alias("type"), amount.alias("amount"), b.alias("band"))
-
-    no_band = F.lit(None).cast("int")
-    fixed = F.array(
-        row("education_count", F.col("education"), F.lit(1).cast("bigint"), no_band),
-        row("job_count", F.col("job_title"), hc, no_band),
-        row("city_count", F.col("city_code"), hc, band),
-    )
-    fixed = F.filter(fixed, lambda r: (r["metric"] != "job_count") | (r["type"] != D.BLANK_TITLE))
-    pieces = F.transform(D.class_pieces("job_classes"), lambda p: row("job_class_count", p, hc, band))
-    rows = banded.select(F.inline(F.concat(fixed, pieces)))
-    agg = rows.groupBy("metric", "type").agg(*D.band_measures(F.col("band"), F.col("amount")))
-    is_salary = F.col("metric").isin(*SALARY_METRICS)
-    return agg.select(
-        "metric", "type", "count", *[F.when(is_salary, F.col(c)).alias(c) for c in D.BAND_COLUMNS]
-    )
-
-
 def counter_store_totals(docs: DataFrame) -> DataFrame:
     """Sum the documents of each (collection, type) of an earlier counter store."""
     is_salary = F.col("collection").isin(*SALARY_METRICS)
