@@ -62,7 +62,7 @@ def read_vertex_csv(spark: SparkSession, path: str) -> DataFrame:
             T.StructField("degree", T.LongType()),
         ]
     )
-    return spark.read.schema(schema).option("header", True).option("multiLine", True).csv(path)
+    return spark.read.schema(schema).option("header", True).option("multiLine", True).option("escape", '"').csv(path)
 
 
 def read_edge_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -74,7 +74,7 @@ def read_edge_csv(spark: SparkSession, path: str) -> DataFrame:
             T.StructField("label", T.StringType()),
         ]
     )
-    df = spark.read.schema(schema).option("header", True).csv(path)
+    df = spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
     return df.select(F.col("Source").alias("src"), F.col("Target").alias("dst"), "weight")
 
 
@@ -155,18 +155,32 @@ def write_gexf(vertices: DataFrame, edges: DataFrame, path: str, parts: int | No
     elements.sortWithinPartitions("kind").mapInPandas(wrap, "value string").write.mode("errorifexists").text(path)
 
 
+NODE_SCHEMA = T.StructType(
+    [
+        T.StructField("_id", T.StringType()),
+        T.StructField("_label", T.StringType()),
+        T.StructField(
+            "attvalues",
+            T.StructType(
+                [T.StructField("attvalue", T.ArrayType(T.StructType([T.StructField("_for", T.StringType()), T.StructField("_value", T.StringType())])))]
+            ),
+        ),
+    ]
+)
+EDGE_SCHEMA = T.StructType(
+    [T.StructField("_source", T.StringType()), T.StructField("_target", T.StringType()), T.StructField("_weight", T.StringType())]
+)
+
+
 def read_gexf(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Vertices ``id, name, degree`` and edges ``src, dst, weight`` from GEXF files."""
-    nodes = spark.read.format("xml").option("rowTag", "node").load(path)
-    edges = spark.read.format("xml").option("rowTag", "edge").load(path)
-    attvalue = F.col("attvalues.attvalue")
-    degree = F.when(
-        F.lit(True), F.get(F.filter(F.array(attvalue) if False else attvalue, lambda a: a["_for"] == "degree"), 0)["_value"]
-    )
+    """Vertices ``id, name, degree`` and edges ``src, dst, weight`` from a folder of GEXF files."""
+    nodes = spark.read.format("xml").option("rowTag", "node").schema(NODE_SCHEMA).load(path)
+    edges = spark.read.format("xml").option("rowTag", "edge").schema(EDGE_SCHEMA).load(path)
+    degree = F.get(F.filter("attvalues.attvalue", lambda a: a["_for"] == "degree"), 0)
     vertices = nodes.select(
         F.col("_id").cast("bigint").alias("id"),
-        F.col("_label").cast("string").alias("name"),
-        degree.cast("bigint").alias("degree"),
+        F.col("_label").alias("name"),
+        degree.getField("_value").cast("bigint").alias("degree"),
     )
     out_edges = edges.select(
         F.col("_source").cast("bigint").alias("src"),

@@ -27,7 +27,7 @@ def write_centres(centres: DataFrame, path: str) -> None:
 
 def read_centres(spark: SparkSession, path: str) -> DataFrame:
     """``cluster int, center array<double>`` numbered by line order."""
-    whole = spark.read.option("wholetext", True).text(path)
+    whole = spark.read.text(path, wholetext=True)
     lines = F.filter(F.split(F.col("value"), "\r?\n"), lambda s: F.trim(s) != "")
     numbered = whole.select(F.posexplode(lines).alias("cluster", "line"))
     return numbered.select(F.col("cluster").cast("int"), F.from_json(F.trim("line"), VECTOR_TYPE).alias("center"))

@@ -60,10 +60,10 @@ def read_text_feed(spark: SparkSession, feed_dir: str, max_files_per_trigger: in
     A feed file is read whole (files are bounded by the feed's file size) so
     that line numbers are exact; the file name identifies its lines.
     """
-    reader = spark.readStream.option("wholetext", True)
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    whole = reader.text(feed_dir).select(F.col("_metadata.file_name").alias("file_name"), "value")
+    whole = reader.text(feed_dir, wholetext=True).select(F.col("_metadata.file_name").alias("file_name"), "value")
     body = F.regexp_replace("value", r"\r?\n\z", "")
     lines = whole.select("file_name", F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "value"))
     return lines.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "value")
