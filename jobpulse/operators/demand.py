@@ -168,10 +168,13 @@ def top_counters(counter: DataFrame, n: int) -> DataFrame:
 
 def salary_series(counter: DataFrame, id_columns: list[str]) -> DataFrame:
     """Eight rows per counter row: band 1..8, its label and the band's postings."""
-    long = counter.unpivot(id_columns, BAND_COLUMNS, "band_column", "postings")
-    band = F.regexp_extract("band_column", r"salary(\d+)_count", 1).cast("int")
-    labels = F.array(*[F.lit(x) for x in BAND_LABELS])
-    return long.withColumn("band", band).withColumn("band_label", F.element_at(labels, band)).drop("band_column")
+    bands = F.array(
+        *[
+            F.struct(F.lit(i + 1).alias("band"), F.lit(label).alias("band_label"), F.col(column).cast("bigint").alias("postings"))
+            for i, (column, label) in enumerate(zip(BAND_COLUMNS, BAND_LABELS))
+        ]
+    )
+    return counter.select(*id_columns, F.inline(bands))
 
 
 def resolve_regions(city_counters: DataFrame, regions: DataFrame, code_col: str = "city_code") -> DataFrame:

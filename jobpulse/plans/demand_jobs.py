@@ -88,6 +88,14 @@ def counter_store_totals(docs: DataFrame) -> DataFrame:
     )
 
 
+def demand_counters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All four counters of the whole table in one pass: ``metric, type, count, salary1..8``.
+
+    The batch form of what the stream keeps; a full recount for backfills.
+    """
+    return demand_counters(banded_postings(spark, tables_dir))
+
+
 def counter_store_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counter_store_totals(read_table(spark, tables_dir, "counter_docs"))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from jobpulse.operators import skills as S
 from jobpulse.operators.postings import skill_sets
 from jobpulse.sources import graph_files
+from jobpulse.session import scratch_path
 from jobpulse.sources.tables import read_table
 
 EXPORTED_THRESHOLDS = [0, 500, 1000, 2000]
@@ -116,10 +117,7 @@ def skill_graph_weight_sweep_job(spark: SparkSession, tables_dir: str, threshold
 
 def export_graph(described: DataFrame, out_dir: str) -> None:
     """Write ``vertices`` (id,label,name,degree) and ``edges`` (Source,Target,weight,label) CSVs."""
-    src = described.select(F.col("src").alias("id"), F.col("src_name").alias("name"), F.col("src_degree").alias("degree"))
-    dst = described.select(F.col("dst").alias("id"), F.col("dst_name").alias("name"), F.col("dst_degree").alias("degree"))
-    verts = src.unionByName(dst).distinct().withColumn("label", F.col("name"))
-    graph_files.export_vertices(verts, f"{out_dir}/vertices")
+    graph_files.export_vertices(endpoint_vertices(described), f"{out_dir}/vertices")
     graph_files.export_edges(described, f"{out_dir}/edges")
 
 
@@ -131,11 +129,17 @@ def build_and_export(spark: SparkSession, tables_dir: str, out_dir: str) -> dict
     return report
 
 
+def endpoint_vertices(described: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Distinct endpoints of described edges: ``[by..], id, name, degree, label``."""
+    by = by or []
+    src = described.select(*by, F.col("src").alias("id"), F.col("src_name").alias("name"), F.col("src_degree").alias("degree"))
+    dst = described.select(*by, F.col("dst").alias("id"), F.col("dst_name").alias("name"), F.col("dst_degree").alias("degree"))
+    return src.unionByName(dst).distinct().withColumn("label", F.col("name"))
+
+
 def export_sweep(sweep: DataFrame, out_dir: str) -> None:
     """One vertex file and one edge file per threshold, partitioned by threshold."""
-    src = sweep.select("threshold", F.col("src").alias("id"), F.col("src_name").alias("name"), F.col("src_degree").alias("degree"))
-    dst = sweep.select("threshold", F.col("dst").alias("id"), F.col("dst_name").alias("name"), F.col("dst_degree").alias("degree"))
-    verts = src.unionByName(dst).distinct().withColumn("label", F.col("name"))
+    verts = endpoint_vertices(sweep, ["threshold"])
     verts.select("threshold", "id", "label", "name", "degree").write.mode("errorifexists").partitionBy("threshold").option(
         "header", True
     ).csv(f"{out_dir}/vertices")
@@ -144,6 +148,46 @@ def export_sweep(sweep: DataFrame, out_dir: str) -> None:
     ).write.mode("errorifexists").partitionBy("threshold").option("header", True).csv(f"{out_dir}/edges")
 
 
+def export_gexf_cuts(sweep: DataFrame, out_dir: str, thresholds: list[int]) -> dict[int, str]:
+    """Write each threshold cut of ``sweep`` as its own GEXF folder ``<out_dir>/weight<t>``.
+
+    The sweep is first written once as a Parquet table partitioned by
+    threshold, so the graph is built a single time and each export reads only
+    its own partition.
+    """
+    table = f"{out_dir}/cuts"
+    sweep.write.mode("errorifexists").partitionBy("threshold").parquet(table)
+    cuts = sweep.sparkSession.read.parquet(table)
+    folders = {}
+    for t in thresholds:
+        cut = cuts.where(F.col("threshold") == t)
+        folders[t] = f"{out_dir}/weight{t}"
+        graph_files.write_gexf(endpoint_vertices(cut), cut.select("src", "dst", "weight"), folders[t])
+    return folders
+
+
+def read_gexf_cuts(spark: SparkSession, folders: dict[int, str]) -> DataFrame:
+    """Described edges of every GEXF folder, tagged with its threshold."""
+    frames = [graph_files.read_gexf_graph(spark, path).select(F.lit(t).cast("bigint").alias("threshold"), "*") for t, path in folders.items()]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def skill_graph_gexf_read_job(spark: SparkSession, tables_dir: str, thresholds: list[int] | None = None) -> DataFrame:
+    """Export the skill graph's threshold cuts as GEXF folders and load them back.
+
+    Returns ``threshold, src, dst, src_name, dst_name, weight, src_degree,
+    dst_degree`` as read from the files; it equals the weight sweep at the
+    same thresholds.
+    """
+    thresholds = thresholds or EXPORTED_THRESHOLDS
+    out_dir = scratch_path(spark, "skill-gexf")
+    folders = export_gexf_cuts(skill_graph_weight_sweep_job(spark, tables_dir, thresholds), out_dir, thresholds)
+    return read_gexf_cuts(spark, folders)
+
+
 def write_vertex_export(vertices: DataFrame, path: str) -> None:
     graph_files.export_vertices(vertices, path)
 

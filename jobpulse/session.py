@@ -42,7 +42,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Lineage cuts, streaming checkpoints and intermediate tables go below it, so
-    they survive the loss of any executor. Raises if the cluster names none.
+    they survive the loss of any executor. Where the session names none, the
+    folder ``_checkpoints`` below ``spark.sql.warehouse.dir`` (the shared table
+    location) is used instead.
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
@@ -53,7 +55,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -173,9 +173,14 @@ EDGE_SCHEMA = T.StructType(
 
 
 def read_gexf(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Vertices ``id, name, degree`` and edges ``src, dst, weight`` from a folder of GEXF files."""
-    nodes = spark.read.format("xml").option("rowTag", "node").schema(NODE_SCHEMA).load(path)
-    edges = spark.read.format("xml").option("rowTag", "edge").schema(EDGE_SCHEMA).load(path)
+    """Vertices ``id, name, degree`` and edges ``src, dst, weight`` from a folder of GEXF files.
+
+    Attribute values are kept exactly as written: leading and trailing spaces
+    in a label are part of the name.
+    """
+    reader = spark.read.format("xml").option("ignoreSurroundingSpaces", False)
+    nodes = reader.option("rowTag", "node").schema(NODE_SCHEMA).load(path)
+    edges = reader.option("rowTag", "edge").schema(EDGE_SCHEMA).load(path)
     degree = F.get(F.filter("attvalues.attvalue", lambda a: a["_for"] == "degree"), 0)
     vertices = nodes.select(
         F.col("_id").cast("bigint").alias("id"),
@@ -188,3 +193,16 @@ def read_gexf(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
         F.col("_weight").cast("double").cast("bigint").alias("weight"),
     )
     return vertices, out_edges
+
+
+def read_gexf_graph(spark: SparkSession, path: str) -> DataFrame:
+    """Edges of a GEXF folder with both endpoints' names and degrees.
+
+    Columns ``src, dst, src_name, dst_name, weight, src_degree, dst_degree``;
+    an edge whose endpoint has no node element keeps null name and degree.
+    """
+    vertices, edges = read_gexf(spark, path)
+    src = vertices.select(F.col("id").alias("src"), F.col("name").alias("src_name"), F.col("degree").alias("src_degree"))
+    dst = vertices.select(F.col("id").alias("dst"), F.col("name").alias("dst_name"), F.col("degree").alias("dst_degree"))
+    out = edges.join(src, "src", "left").join(dst, "dst", "left")
+    return out.select("src", "dst", "src_name", "dst_name", "weight", "src_degree", "dst_degree")

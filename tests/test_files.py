@@ -36,12 +36,12 @@ def test_edge_csv_round_trip(spark, scratch_dir):
 
 
 def test_gexf_folder_round_trip(spark, scratch_dir):
-    v = spark.createDataFrame([(1, "a<b&c", 2), (2, 'q "x"', 1), (3, "运维", 1)], "id long, name string, degree long")
+    v = spark.createDataFrame([(1, "a<b&c", 2), (2, 'q "x"', 1), (3, " 运维 ", 1)], "id long, name string, degree long")
     e = spark.createDataFrame([(1, 2, 5), (1, 3, 7)], "src long, dst long, weight long")
     out = os.path.join(scratch_dir, "g")
     GF.write_gexf(v, e, out, parts=2)
     rv, re_ = GF.read_gexf(spark, out)
-    assert sorted(tuple(r) for r in rv.collect()) == [(1, "a<b&c", 2), (2, 'q "x"', 1), (3, "运维", 1)]
+    assert sorted(tuple(r) for r in rv.collect()) == [(1, "a<b&c", 2), (2, 'q "x"', 1), (3, " 运维 ", 1)]
     assert sorted(tuple(r) for r in re_.collect()) == [(1, 2, 5), (1, 3, 7)]
 
 
@@ -74,3 +74,15 @@ def test_cost_curve_csv_has_header_and_no_extra_lines(spark, scratch_dir):
     MF.write_cost_curve(curve, out)
     text = read_bytes(out).decode("utf-8").splitlines()
     assert text == ["k,cost", "1,9.5", "2,5.0"]
+
+
+def test_gexf_cuts_read_back_equal_the_weight_sweep(spark, sf0001):
+    from jobpulse.plans import skill_jobs
+
+    thresholds = [0, 2, 5]
+    got = skill_jobs.skill_graph_gexf_read_job(spark, sf0001, thresholds)
+    want = skill_jobs.skill_graph_weight_sweep_job(spark, sf0001, thresholds)
+    assert got.columns == want.columns
+    rows = {tuple(r) for r in got.collect()}
+    assert rows == {tuple(r) for r in want.collect()} and rows
+    assert got.count() == want.count()
