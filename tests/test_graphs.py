@@ -138,3 +138,49 @@ def test_name_id_orients_edges_by_signed_id(spark):
     e = S.cooccurrence_edges(sets).first()
     ids = {r["v"]: r["id"] for r in spark.createDataFrame([("java",), ("web",)], "v string").select("v", name_id("v").alias("id")).collect()}
     assert (e["src"], e["dst"]) == (ids["java"], ids["web"])
+
+
+def brute_force_longest(vertex_ids, edges, cost):
+    """Topological-order DP over (distance, hops, origin), best = max distance, max hops, min origin."""
+    out_edges, indeg = {}, {v: 0 for v in vertex_ids}
+    for s, d, w in edges:
+        out_edges.setdefault(s, []).append((d, cost(w)))
+        indeg[d] += 1
+    best = {v: (0, 0, v) for v in vertex_ids}
+    ready = [v for v, k in indeg.items() if k == 0]
+    seen = 0
+    while ready:
+        v = ready.pop()
+        seen += 1
+        dist, hops, origin = best[v]
+        for d, c in out_edges.get(v, []):
+            cand = (dist + c, hops + 1, origin)
+            cur = best[d]
+            if (cand[0], cand[1], -cand[2]) > (cur[0], cur[1], -cur[2]):
+                best[d] = cand
+            indeg[d] -= 1
+            if indeg[d] == 0:
+                ready.append(d)
+    return best if seen == len(vertex_ids) else None
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_member_paths_equal_brute_force(spark, scale):
+    import os
+
+    from conftest import data_root
+    from jobpulse.plans import member_jobs
+
+    tables = os.path.join(data_root(), scale)
+    ids = [r[0] for r in member_jobs.member_graph_build_job(spark, tables).select("member_id").collect()]
+    edges = [tuple(r) for r in spark.read.parquet(os.path.join(tables, "referral_edges.parquet")).select("src", "dst", "weight").collect()]
+    weighted = brute_force_longest(ids, edges, lambda w: w + 1)
+    hops = brute_force_longest(ids, edges, lambda w: 1)
+    if weighted is None:
+        with pytest.raises(PathsDidNotConverge):
+            member_jobs.member_longest_hop_paths_job(spark, tables).collect()
+        return
+    got = {r[0]: tuple(r[1:]) for r in member_jobs.member_longest_weighted_paths_job(spark, tables).collect()}
+    assert got == weighted
+    got_hops = {r[0]: tuple(r[1:]) for r in member_jobs.member_longest_hop_paths_job(spark, tables).collect()}
+    assert got_hops == {v: (h, o) for v, (_, h, o) in hops.items()}
