@@ -15,3 +15,12 @@ jobs that read a folder of Parquet tables.
 """
 
 __all__ = ["session"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package that run inside tasks (Arrow-batched pandas
+# functions) are shipped by value, so Python workers need no copy of the
+# package on their path.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -46,5 +46,9 @@ def filter_by_total(cleaned: DataFrame, threshold: int = DEFAULT_MIN_TOTAL) -> D
 def scale_per_mille(cleaned: DataFrame) -> DataFrame:
     """``features[i] = counts[i] / total * 1000`` as doubles; zero totals are dropped."""
     nonzero = cleaned.where(F.col("total") > 0)
-    feats = F.transform("counts", lambda c: c.cast("double") / F.col("total").cast("double") * F.lit(PER_MILLE))
+    # the total enters as an array argument, not as an outer reference inside
+    # the lambda, so it is computed once per row even when the optimizer
+    # inlines its (array-wide) expression here
+    totals = F.array_repeat(F.col("total").cast("double"), F.size("counts"))
+    feats = F.zip_with("counts", totals, lambda c, t: c.cast("double") / t * F.lit(PER_MILLE))
     return nonzero.select("job_id", "job_name", feats.alias("features"))

@@ -28,16 +28,22 @@ def csv_field(col: Column) -> Column:
     return F.when(text.isNull(), F.lit("")).when(needs, quoted).otherwise(text)
 
 
+def write_lines_under_header(df: DataFrame, line: Column, header: str, path: str, order: list[str], line_sep: str = CRLF) -> None:
+    """Write one text line per row of ``df`` below a single ``header`` line.
+
+    Rows are range-partitioned on ``order`` after the header, so the part
+    files read in name order form one file with one header.
+    """
+    body = df.select(F.lit(1).alias("_k"), *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], line.alias("value"))
+    head = df.sparkSession.createDataFrame([(0, *[None] * len(order), header)], body.schema)
+    lines = head.unionByName(body).orderBy("_k", *[f"_o{i}" for i in range(len(order))])
+    lines.select("value").write.mode("errorifexists").option("lineSep", line_sep).text(path)
+
+
 def write_csv_lines(df: DataFrame, columns: list[str], header: list[str], path: str, order: list[str]) -> None:
     """Write ``df[columns]`` as CSV text under ``header``, CRLF line ends."""
     line = F.concat_ws(",", *[csv_field(F.col(c)) for c in columns])
-    body = df.select(F.lit(1).alias("_k"), *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], line.alias("value"))
-    spark = df.sparkSession
-    head_schema = body.schema
-    head_row = (0, *[None] * len(order), ",".join(header))
-    head = spark.createDataFrame([head_row], head_schema)
-    lines = head.unionByName(body).orderBy("_k", *[f"_o{i}" for i in range(len(order))])
-    lines.select("value").write.mode("errorifexists").option("lineSep", CRLF).text(path)
+    write_lines_under_header(df, line, ",".join(header), path, order)
 
 
 def export_vertices(vertices: DataFrame, path: str) -> None:

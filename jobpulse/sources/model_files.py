@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobpulse.sources.graph_files import csv_field, write_lines_under_header
+
 VECTOR_TYPE = "array<double>"
 
 
@@ -51,10 +53,16 @@ def read_assignments(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_feature_matrix(features: DataFrame, path: str, dimensions: int) -> None:
-    cols = [F.col("features")[i].alias(f"f{i}") for i in range(dimensions)]
-    features.select("job_id", "job_name", *cols).write.mode("errorifexists").option("header", True).option(
-        "encoding", "UTF-8"
-    ).csv(path)
+    """UTF-8 CSV (no byte-order mark) ``job_id,job_name,f0..f<d-1>`` under one header, in job_id order.
+
+    Each row is rendered as one line: the vector is joined with
+    ``array_join`` (doubles print in their shortest exact form, so the file
+    round-trips), which keeps the projection narrow however many dimensions.
+    """
+    header = ",".join(["job_id", "job_name", *[f"f{i}" for i in range(dimensions)]])
+    values = F.array_join(F.transform("features", lambda x: x.cast("string")), ",")
+    line = F.concat_ws(",", F.col("job_id").cast("string"), csv_field(F.col("job_name")), values)
+    write_lines_under_header(features, line, header, path, ["job_id"], "\n")
 
 
 def read_feature_matrix(spark: SparkSession, path: str, dimensions: int) -> DataFrame:
