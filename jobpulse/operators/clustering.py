@@ -79,16 +79,28 @@ def mean_vector(features: DataFrame) -> np.ndarray:
     return np.asarray(row["m"].toArray(), dtype=np.float64)
 
 
-def fit_kmeans(features: DataFrame, k: int, max_iter: int, seed: int) -> ClusterModel:
-    """Fit Euclidean k-means; k = 1 is the mean vector, computed exactly."""
+def few_distinct_vectors(features: DataFrame, k: int) -> list[tuple] | None:
+    """The distinct vectors, sorted, if there are at most ``k`` of them; else None.
+
+    The check reads at most ``k + 1`` distinct rows.
+    """
+    rows = features.select("features").distinct().limit(k + 1).collect()
+    return sorted(tuple(r[0]) for r in rows) if len(rows) <= k else None
+
+
+def fit_kmeans(features: DataFrame, k: int, max_iter: int, seed: int, check_distinct: bool = True) -> ClusterModel:
+    """Fit Euclidean k-means; k = 1 is the mean vector, computed exactly.
+
+    With no more distinct vectors than k, each vector is its own centre (cost
+    0). ``check_distinct=False`` skips that check when the caller knows there
+    are more than k distinct vectors.
+    """
     if k == 1:
         return ClusterModel(mean_vector(features)[None, :], 1, True)
-    # with no more distinct vectors than k, each vector is its own centre (cost 0);
-    # the check reads at most k + 1 distinct rows
-    distinct = features.select("features").distinct().limit(k + 1).collect()
-    if len(distinct) <= k:
-        centres = np.array(sorted(tuple(r[0]) for r in distinct), dtype=np.float64)
-        return ClusterModel(centres, 0, True)
+    if check_distinct:
+        distinct = few_distinct_vectors(features, k)
+        if distinct is not None:
+            return ClusterModel(np.array(distinct, dtype=np.float64), 0, True)
     vec = features.select(array_to_vector("features").alias("v"))
     km = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="v", predictionCol="p")
     model = km.fit(vec)
@@ -104,13 +116,23 @@ def single_cluster(features: DataFrame) -> tuple[np.ndarray, DataFrame]:
     return centre, cost
 
 
-def _fit_many(features: DataFrame, ks: list[int], max_iter: int, seed: int, parallelism: int) -> dict[int, ClusterModel]:
+def _fit_many(features: DataFrame, ks: list[int], max_iter: int, seed: int, parallelism: int | None) -> dict[int, ClusterModel]:
+    """Fit every k, several at once from driver threads (default: one per core)."""
+    parallelism = parallelism or features.sparkSession.sparkContext.defaultParallelism
+    # one bounded check serves every k: at most max(ks) + 1 distinct rows
+    distinct = few_distinct_vectors(features, max(ks))
+
+    def fit(k: int) -> ClusterModel:
+        if k > 1 and distinct is not None and len(distinct) <= k:
+            return ClusterModel(np.array(distinct, dtype=np.float64), 0, True)
+        return fit_kmeans(features, k, max_iter, seed, check_distinct=False)
+
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        fits = list(pool.map(lambda k: fit_kmeans(features, k, max_iter, seed), ks))
+        fits = list(pool.map(fit, ks))
     return dict(zip(ks, fits))
 
 
-def cost_curve(features: DataFrame, ks: list[int], max_iter: int = 100, seed: int = 1, parallelism: int = 4) -> DataFrame:
+def cost_curve(features: DataFrame, ks: list[int], max_iter: int = 100, seed: int = 1, parallelism: int | None = None) -> DataFrame:
     """``k, cost`` for every k: cost recomputed from each fit's published centres."""
     cached = features.select("features").persist()
     try:
@@ -125,7 +147,7 @@ def cost_curve(features: DataFrame, ks: list[int], max_iter: int = 100, seed: in
     return spark.createDataFrame([(int(r["k"]), float(r["cost"])) for r in rows], "k int, cost double")
 
 
-def model_sweep(features: DataFrame, ks: list[int], max_iter: int, seed: int, parallelism: int = 4):
+def model_sweep(features: DataFrame, ks: list[int], max_iter: int, seed: int, parallelism: int | None = None):
     """For each k: models, and named assignments with the model's cost.
 
     Returns ``(models, assignments)`` where assignments has

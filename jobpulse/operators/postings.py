@@ -7,8 +7,11 @@ counts again. A valid posting has exactly 20 fields after a JVM-style split
 signed ASCII integer fitting 32 bits. Everything else is a reject with a reason,
 so a bad line is visible instead of failing a batch.
 
-Each line is split once; only the six fields the counters use leave the
-projection, so the de-duplication shuffle moves narrow rows.
+Each line is split once, in a projection: a valid line becomes a one-element
+array of its parsed fields and ``inline`` emits it, so no filter on an
+expression of the split is pushed below the projection (which would split the
+line again). Only the six fields the counters use leave the projection, so the
+de-duplication shuffle moves narrow rows.
 """
 
 from __future__ import annotations
@@ -53,17 +56,18 @@ def parse_postings(lines: DataFrame, dedupe: bool = True) -> DataFrame:
     Columns: file_name, line_no, headcount int, job_classes, job_title,
     city_code, salary, education.
     """
-    s = _split(lines).withColumn("headcount", strict_int(field(F.col("_f"), HEADCOUNT)))
-    out = s.where((F.col("_n") == N_FIELDS) & F.col("headcount").isNotNull()).select(
-        "file_name",
-        "line_no",
-        "headcount",
-        field(F.col("_f"), JOB_CLASSES).alias("job_classes"),
-        field(F.col("_f"), JOB_TITLE).alias("job_title"),
-        field(F.col("_f"), CITY_CODE).alias("city_code"),
-        field(F.col("_f"), SALARY).alias("salary"),
-        normalize_education(field(F.col("_f"), EDUCATION)).alias("education"),
+    f = F.col("_f")
+    headcount = strict_int(field(f, HEADCOUNT))
+    parsed = F.struct(
+        headcount.alias("headcount"),
+        field(f, JOB_CLASSES).alias("job_classes"),
+        field(f, JOB_TITLE).alias("job_title"),
+        field(f, CITY_CODE).alias("city_code"),
+        field(f, SALARY).alias("salary"),
+        normalize_education(field(f, EDUCATION)).alias("education"),
     )
+    valid = (F.col("_n") == N_FIELDS) & headcount.isNotNull()
+    out = _split(lines).select("file_name", "line_no", F.inline(F.when(valid, F.array(parsed))))
     return dedupe_lines(out) if dedupe else out
 
 
@@ -107,8 +111,9 @@ def skill_sets(lines: DataFrame, dedupe: bool = True) -> DataFrame:
     field 10 has no skills. The set is sorted in binary string order.
     Columns: file_name, line_no, skills array<string>.
     """
-    fields = split_fields(F.col("value"), ",")
-    raw = field(fields, SKILLS)
+    # the field is taken in its own projection, so the line is split once
+    with_raw = lines.select("file_name", "line_no", field(split_fields(F.col("value"), ","), SKILLS).alias("_raw"))
+    raw = F.col("_raw")
     tokens = F.when(raw.isNull() | (raw == ""), F.array().cast("array<string>")).otherwise(split_fields(raw, ";"))
-    out = lines.select("file_name", "line_no", F.array_sort(F.array_distinct(tokens)).alias("skills"))
+    out = with_raw.select("file_name", "line_no", F.sort_array(F.array_distinct(tokens)).alias("skills"))
     return dedupe_lines(out) if dedupe else out

@@ -36,7 +36,7 @@ def skill_occurrences(skill_sets: DataFrame) -> DataFrame:
 
 
 def _sorted_ids(skill_sets: DataFrame) -> DataFrame:
-    return skill_sets.select(F.array_sort(F.transform("skills", lambda s: name_id(s))).alias("ids"))
+    return skill_sets.select(F.sort_array(F.transform("skills", lambda s: name_id(s))).alias("ids"))
 
 
 def skill_pairs(skill_sets: DataFrame) -> DataFrame:
