@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from jobpulse.operators import skills as S
 from jobpulse.operators.postings import skill_sets
 from jobpulse.sources import graph_files
-from jobpulse.session import scratch_path
+from jobpulse.session import cut_lineage, scratch_path
 from jobpulse.sources.tables import read_table
 
 EXPORTED_THRESHOLDS = [0, 500, 1000, 2000]
@@ -26,8 +26,15 @@ def posting_skill_sets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _graph(spark: SparkSession, tables_dir: str):
+    """Skill sets, vertices and weighted edges of the whole table.
+
+    Subgraph jobs read the edges several times (cut, degrees, names), so the
+    vertices and edges are checkpointed once: the pair explosion and its
+    aggregation, the costliest step, runs a single time per job. Both tables
+    are small next to the posting lines (distinct skills and skill pairs).
+    """
     sets = posting_skill_sets_job(spark, tables_dir)
-    return sets, S.skill_vertices(sets), S.cooccurrence_edges(sets)
+    return sets, cut_lineage(S.skill_vertices(sets)), cut_lineage(S.cooccurrence_edges(sets))
 
 
 def skill_vertices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
