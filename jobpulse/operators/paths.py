@@ -25,12 +25,19 @@ round, and a lost executor recomputes one round at most. A round count above
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from jobpulse.session import cut_lineage
 
 
+# State rows per partition: the state and edge tables are sized from the
+# vertex count, so every round's tasks stay a few megabytes each.
+VERTICES_PER_PARTITION = 1_000_000
+
+
 class PathsDidNotConverge(RuntimeError):
     """Raised when paths still improve after ``max_iter`` rounds (or the graph has a cycle)."""
 
@@ -50,10 +57,10 @@ def longest_paths(
 
     ``vertex_ids`` has one column ``id``; ``edges`` has ``src, dst`` and the
     columns ``cost`` reads. Costs must be non-negative for the order to be a
-    longest-path order on an acyclic graph.
+    longest-path order on an acyclic graph. ``partitions`` defaults to one per
+    ``VERTICES_PER_PARTITION`` vertices.
     """
-    spark = vertex_ids.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or max(1, math.ceil(vertex_ids.count() / VERTICES_PER_PARTITION))
     step = cut_lineage(
         edges.select("src", "dst", cost.cast("bigint").alias("cost"))
         .groupBy("src", "dst")
