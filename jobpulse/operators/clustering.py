@@ -82,10 +82,18 @@ def mean_vector(features: DataFrame) -> np.ndarray:
 def few_distinct_vectors(features: DataFrame, k: int) -> list[tuple] | None:
     """The distinct vectors, sorted, if there are at most ``k`` of them; else None.
 
-    The check reads at most ``k + 1`` distinct rows.
+    Distinct 64-bit hashes are counted first (8 bytes per row cross the
+    shuffle, not the vector): more than k hashes means more than k vectors.
+    Otherwise each of the at most k hash values collects its distinct vectors
+    (de-duplicated map-side, at most k + 1 kept per hash), so the driver
+    receives at most k × (k + 1) vectors.
     """
-    rows = features.select("features").distinct().limit(k + 1).collect()
-    return sorted(tuple(r[0]) for r in rows) if len(rows) <= k else None
+    hashed = features.select(F.xxhash64("features").alias("h"), "features")
+    if hashed.select("h").distinct().limit(k + 1).count() > k:
+        return None
+    groups = hashed.groupBy("h").agg(F.slice(F.collect_set("features"), 1, k + 1).alias("vs")).collect()
+    vectors = sorted({tuple(v) for g in groups for v in g["vs"]})
+    return vectors if len(vectors) <= k else None
 
 
 def fit_kmeans(features: DataFrame, k: int, max_iter: int, seed: int, check_distinct: bool = True) -> ClusterModel:

@@ -122,3 +122,13 @@ def test_kmeans_with_more_clusters_than_vectors_costs_zero(spark):
     assert curve[4] == pytest.approx(0.0) and curve[9] == pytest.approx(0.0)
     assert curve[1] == pytest.approx(15.0)
     assert curve[2] <= curve[1]
+
+
+def test_few_distinct_vectors_counts_exactly(spark):
+    from jobpulse.operators.clustering import few_distinct_vectors
+
+    rows = [([1.0, 2.0],)] * 5 + [([0.0, 0.5],)] * 3 + [([1.0, 2.0000001],)]
+    df = spark.createDataFrame(rows, "features array<double>").repartition(3)
+    assert few_distinct_vectors(df, 3) == [(0.0, 0.5), (1.0, 2.0), (1.0, 2.0000001)]
+    assert few_distinct_vectors(df, 2) is None
+    assert few_distinct_vectors(df, 50) == [(0.0, 0.5), (1.0, 2.0), (1.0, 2.0000001)]
