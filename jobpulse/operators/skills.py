@@ -40,8 +40,13 @@ def _sorted_ids(skill_sets: DataFrame) -> DataFrame:
 
 
 def skill_pairs(skill_sets: DataFrame) -> DataFrame:
-    """Every unordered pair of distinct skills on a line: ``src, dst`` with src < dst."""
-    ids = _sorted_ids(skill_sets).where(F.size("ids") >= 2)
+    """Every unordered pair of distinct skills on a line: ``src, dst`` with src < dst.
+
+    A line with fewer than two skills yields no pair (its slices are empty), so
+    no size filter is needed; such a filter would be pushed below the hashing
+    projection and hash every line twice.
+    """
+    ids = _sorted_ids(skill_sets)
     first = ids.select(F.posexplode("ids").alias("i", "src"), "ids")
     return first.select("src", F.explode(F.slice("ids", F.col("i") + 2, F.size("ids"))).alias("dst"))
 
