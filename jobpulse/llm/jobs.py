@@ -12,6 +12,7 @@ from jobpulse.llm.bpe import token_round_trip
 from jobpulse.llm.exact_copies import copy_decisions
 from jobpulse.llm.language_id import identify_languages, learn_languages
 from jobpulse.llm.license_scan import scan_licenses
+from jobpulse.llm.repeated_spans import remove_repeated
 from jobpulse.llm.shards import shard_records
 from jobpulse.llm.url_filter import judge_urls
 from jobpulse.sources.tables import read_table
@@ -80,3 +81,15 @@ def token_round_trip_job(spark: SparkSession, tables_dir: str, tokenizer_path: s
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"),
     )
+
+
+def repeated_spans_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 100 bytes that stand earlier in the corpus."""
+    left = remove_repeated(read_table(spark, tables_dir, "documents"))
+    return left.select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"]).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
