@@ -12,6 +12,7 @@ from jobpulse.llm.bpe import token_round_trip
 from jobpulse.llm.exact_copies import copy_decisions
 from jobpulse.llm.language_id import identify_languages, learn_languages
 from jobpulse.llm.license_scan import scan_licenses
+from jobpulse.llm.near_copies import near_copies
 from jobpulse.llm.repeated_spans import remove_repeated
 from jobpulse.llm.shards import shard_records
 from jobpulse.llm.url_filter import judge_urls
@@ -93,3 +94,8 @@ def repeated_spans_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def near_copies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's class of near copies and its number of links."""
+    return near_copies(read_table(spark, tables_dir, "documents"))
