@@ -151,5 +151,5 @@ def benchmark_leaks(
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without those that hold a benchmark question; all others as they were."""
     leaks = cut_lineage(benchmark_leaks(docs, benchmark, id_col, text_col).select(F.col(id_col).alias("_id"), F.col("text_key").alias("_key")).distinct())
-    same = docs[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64(docs[text_col]) == F.col("_key"))
-    return docs.join(bounded_broadcast(leaks, BROADCAST_ROWS), same, "left_anti")
+    held = bounded_broadcast(leaks, BROADCAST_ROWS)
+    return docs.join(held, docs[id_col].eqNullSafe(held["_id"]) & (F.xxhash64(docs[text_col]) == held["_key"]), "left_anti")

@@ -80,11 +80,12 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         keys.groupBy("_id", "_text").agg(F.max("kept").alias("_stays"), F.count(F.lit(1)).alias("_rows")).where("not _stays or _rows > 1").drop("_rows")
     )
     own_text = F.xxhash64(F.lower(F.sha2(F.encode(normalised(docs[text_col]), "UTF-8"), 256)))
-    same = docs[id_col].eqNullSafe(F.col("_id")) & (own_text == F.col("_text"))
-    stays = docs.join(bounded_broadcast(named, BROADCAST_ROWS), same, "left_anti")
-    repeated = named.where("_stays")
+    gone = bounded_broadcast(named, BROADCAST_ROWS)
+    stays = docs.join(gone, docs[id_col].eqNullSafe(gone["_id"]) & (own_text == gone["_text"]), "left_anti")
+    repeated = named.where("_stays").select("_id", "_text")
     if repeated.isEmpty():
         return stays
     # rows repeated with the same id and text: one of each
-    once = docs.join(bounded_broadcast(repeated, BROADCAST_ROWS), same, "inner").dropDuplicates(["_id", "_text"])
-    return stays.unionByName(once.select(*[docs[c] for c in docs.columns]))
+    rows = docs.select(F.struct("*").alias("row"), docs[id_col].alias("id"), own_text.alias("key"))
+    again = rows.join(bounded_broadcast(repeated, BROADCAST_ROWS), F.col("id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_text")), "left_semi")
+    return stays.unionByName(again.dropDuplicates(["id", "key"]).select("row.*"))

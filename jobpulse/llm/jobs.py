@@ -15,6 +15,7 @@ from jobpulse.llm.license_scan import scan_licenses
 from jobpulse.llm.near_copies import near_copies
 from jobpulse.llm.repeated_spans import remove_repeated
 from jobpulse.llm.shards import shard_records
+from jobpulse.llm.text_scores import score_texts
 from jobpulse.llm.url_filter import judge_urls
 from jobpulse.sources.tables import read_table
 
@@ -99,3 +100,9 @@ def repeated_spans_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's class of near copies and its number of links."""
     return near_copies(read_table(spark, tables_dir, "documents"))
+
+
+def text_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of each document, learned from six sevenths of them; the rest is held out."""
+    docs = read_table(spark, tables_dir, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2)
+    return score_texts(docs, ~F.coalesce("held_out", F.lit(False)), kept=["held_out"])

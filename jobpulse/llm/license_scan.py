@@ -59,7 +59,7 @@ def _postings(spark: SparkSession, weight: dict[str, float]) -> DataFrame:
     rows = []
     for n, (label, template, phrase) in enumerate(TEMPLATES):
         words = template.split()
-        rarest = sorted(set(words), key=lambda w: (-weight[w], w))[:RARE_WORDS]
+        rarest = {*sorted(set(words), key=lambda w: (-weight[w], w))[:RARE_WORDS], *phrase.split()}
         indexed = [(i, w) for i, w in enumerate(words) if w in rarest]
         whole = sum(weight[w] for _, w in indexed)
         rows += [(w, n, label, phrase, i, weight[w], whole, MIN_AGREEING) for i, w in indexed]

@@ -275,4 +275,5 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Rows without an id stay, and so do rows repeated with the id that stays.
     """
     others = cut_lineage(near_copies(docs, id_col, text_col).where(F.col(id_col) != F.col("class_id")).select(F.col(id_col).alias("_id")))
-    return docs.join(bounded_broadcast(others, BROADCAST_ROWS), docs[id_col] == F.col("_id"), "left_anti")
+    gone = bounded_broadcast(others, BROADCAST_ROWS)
+    return docs.join(gone, docs[id_col] == gone["_id"], "left_anti")
