@@ -35,7 +35,7 @@ TEMPLATES = [
 # Phrases whose every place is reported, with their labels.
 PHRASES = [("mit", "mit license"), ("apache", "apache license"), ("gpl", "general public license")]
 
-RARE_WORDS = 4  # words of each template that are indexed, the rarest first; a key phrase is indexed whole
+RARE_WORDS = 4  # words of each template that are indexed, the rarest first, and at least MIN_AGREEING of its key phrase
 MIN_AGREEING = 2  # of them that must put a template at the same place
 NEAR = 20  # words kept on each side of a looked-up word, for the key phrase
 
@@ -59,7 +59,8 @@ def _postings(spark: SparkSession, weight: dict[str, float]) -> DataFrame:
     rows = []
     for n, (label, template, phrase) in enumerate(TEMPLATES):
         words = template.split()
-        rarest = {*sorted(set(words), key=lambda w: (-weight[w], w))[:RARE_WORDS], *phrase.split()}
+        by_weight = lambda some: sorted(set(some), key=lambda w: (-weight[w], w))
+        rarest = {*by_weight(words)[:RARE_WORDS], *by_weight(phrase.split())[:MIN_AGREEING]}
         indexed = [(i, w) for i, w in enumerate(words) if w in rarest]
         whole = sum(weight[w] for _, w in indexed)
         rows += [(w, n, label, phrase, i, weight[w], whole, MIN_AGREEING) for i, w in indexed]
