@@ -25,7 +25,8 @@ IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 ASCII_LOWER = np.arange(256, dtype=np.uint8)
 ASCII_LOWER[65:91] += 32
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
+PORTION_BYTES = 8 << 20
 
 _powers: dict[int, np.ndarray] = {}
 
@@ -85,6 +86,13 @@ def row_slices(offsets: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[i
         first = min(last, rows)
 
 
+def portions(batches: Iterator[pa.RecordBatch], text_column: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``PORTION_BYTES`` of text, whatever number of rows that is."""
+    for batch in batches:
+        for first, last in row_slices(buffers(batch.column(text_column))[1], PORTION_BYTES):
+            yield batch.slice(first, last - first)
+
+
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts, ends and row numbers of the runs without white space, in order."""
     inside = np.zeros(len(data) + 2, dtype=bool)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobpulse.llm.byte_text import buffers, row_slices
+from jobpulse.llm.byte_text import buffers, portions, row_slices
 
 BUCKET_TEXT = 8 << 20  # bytes of text for each bucket
 
@@ -56,7 +56,7 @@ def count_hashes(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         low = np.uint64(32 - min(bits, 32))
         packed = (lambda h: (h >> low).astype(np.uint32).tobytes()) if short else np.ndarray.tobytes
-        for batch in batches:
+        for batch in portions(batches, 0):
             data, offsets = buffers(batch.column(0))
             found = [hashes_of(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]) for a, b in row_slices(offsets)]
             hashes = np.concatenate(found) if found else np.zeros(0, np.uint64)

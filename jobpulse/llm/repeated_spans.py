@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobpulse.llm.byte_text import SLICE_BYTES, buffers, prefix_hashes, range_hashes, row_slices
+from jobpulse.llm.byte_text import SLICE_BYTES, buffers, portions, prefix_hashes, range_hashes, row_slices
 from jobpulse.llm.hash_counts import bucket_bits, bucket_bounds, count_hashes, shortened
 
 LENGTH = 100
@@ -163,7 +163,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     columns = [*Cuts.FIELDS, "data", *[f"later_{c}" for c in SPAN_FIELDS]]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, 2):
             ids, keys = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
             data, offsets = buffers(batch.column(2))
             found = {k: [] for k in ("name", "low", "size")}
