@@ -64,13 +64,14 @@ def read_tokenizer(path: str) -> dict:
         "lookahead": max(map(len, made)),
         "fits": {},
         "known": {},
+        "prefixes": {b"": (b"", ())},
     }
 
 
 class Encoder:
     def __init__(self, tables: dict) -> None:
         self.ids, self.tails, self.ranks, self.special = tables["ids"], tables["tails"], tables["ranks"], tables["special"]
-        self.lookahead, self.fits, self.known = tables["lookahead"], tables["fits"], tables["known"]
+        self.lookahead, self.fits, self.known, self.prefixes = tables["lookahead"], tables["fits"], tables["known"], tables["prefixes"]
         self.pieces = regex.compile(PIECES)
         self.marks = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
 
@@ -128,8 +129,28 @@ class Encoder:
             at -= len(ends[at])
         return path[::-1]
 
+    def short(self, data: bytes) -> tuple[bytes, tuple[int, ...]]:
+        """Last token and token ids of a short piece. Words share beginnings, so those are remembered."""
+        found = self.prefixes.get(data)
+        if found is None:
+            first = len(data) - 1
+            while first and data[first - 1 :] in self.tails:
+                first -= 1
+            while True:
+                if (number := self.ids.get(token := data[first:])) is not None:
+                    before, ids = self.short(data[:first])
+                    if not before or self.follows(before, token):
+                        break
+                first += 1
+            found = self.prefixes[data] = token, (*ids, number)
+        return found
+
     def learn(self, piece: str) -> tuple[int, ...]:
-        found = tuple(self.stream(piece.encode("utf-8", "replace")))
+        data = piece.encode("utf-8", "replace")
+        found = self.short(data)[1] if len(data) <= KNOWN_LENGTH else tuple(self.stream(data))
+        if len(self.prefixes) >= KNOWN_PIECES:
+            self.prefixes.clear()
+            self.prefixes[b""] = b"", ()
         if len(self.known) >= KNOWN_PIECES:
             self.known.clear()
         if len(self.fits) >= 4 * KNOWN_PIECES:
