@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from jobpulse.functions.salary import BAND_LABELS
 from jobpulse.functions.text import split_fields
-from jobpulse.session import bounded_broadcast
+from jobpulse.session import bounded_broadcast, cut_lineage
 
 N_BANDS = len(BAND_LABELS)
 BAND_COLUMNS = [f"salary{i}_count" for i in range(1, N_BANDS + 1)]
@@ -127,10 +127,13 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     Rows are range-partitioned by the ordering, numbered inside each partition,
     and shifted by the row counts of the partitions before them (a table with
     one row per partition). The ordering must be total for stable results.
+
+    Range boundaries are sampled anew whenever a plan runs, so the partitioned
+    rows are written once and both the positions and the counts come from them.
     """
     spark = df.sparkSession
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_parts, *order).withColumn("_part", F.spark_partition_id())
+    ranged = cut_lineage(df.repartitionByRange(n_parts, *order).withColumn("_part", F.spark_partition_id()))
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(

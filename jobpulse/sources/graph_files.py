@@ -35,7 +35,8 @@ def write_lines_under_header(df: DataFrame, line: Column, header: str, path: str
     files read in name order form one file with one header.
     """
     body = df.select(F.lit(1).alias("_k"), *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], line.alias("value"))
-    head = df.sparkSession.createDataFrame([(0, *[None] * len(order), header)], body.schema)
+    nullable = T.StructType([T.StructField(f.name, f.dataType) for f in body.schema])
+    head = df.sparkSession.createDataFrame([(0, *[None] * len(order), header)], nullable)
     lines = head.unionByName(body).orderBy("_k", *[f"_o{i}" for i in range(len(order))])
     lines.select("value").write.mode("errorifexists").option("lineSep", line_sep).text(path)
 
@@ -59,6 +60,16 @@ def export_edges(edges: DataFrame, path: str) -> None:
     write_csv_lines(out, ["Source", "Target", "weight", "label"], ["Source", "Target", "weight", "label"], path, ["Source", "Target"])
 
 
+def read_under_header(spark: SparkSession, path: str, schema: T.StructType | str, **options) -> DataFrame:
+    """Rows of a CSV folder whose first part file alone begins with a header.
+
+    Spark would take the first line of every part for a header, so all lines are
+    read as rows; the header is the one whose leading id is no number.
+    """
+    rows = spark.read.schema(schema).options(header=False, escape='"', **options).csv(path)
+    return rows.where(F.col(rows.columns[0]).isNotNull())
+
+
 def read_vertex_csv(spark: SparkSession, path: str) -> DataFrame:
     schema = T.StructType(
         [
@@ -68,7 +79,7 @@ def read_vertex_csv(spark: SparkSession, path: str) -> DataFrame:
             T.StructField("degree", T.LongType()),
         ]
     )
-    return spark.read.schema(schema).option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+    return read_under_header(spark, path, schema, multiLine=True)
 
 
 def read_edge_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -80,7 +91,7 @@ def read_edge_csv(spark: SparkSession, path: str) -> DataFrame:
             T.StructField("label", T.StringType()),
         ]
     )
-    df = spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
+    df = read_under_header(spark, path, schema)
     return df.select(F.col("Source").alias("src"), F.col("Target").alias("dst"), "weight")
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpulse.sources.graph_files import csv_field, write_lines_under_header
+from jobpulse.sources.graph_files import csv_field, read_under_header, write_lines_under_header
 
 VECTOR_TYPE = "array<double>"
 
@@ -68,7 +68,7 @@ def write_feature_matrix(features: DataFrame, path: str, dimensions: int) -> Non
 def read_feature_matrix(spark: SparkSession, path: str, dimensions: int) -> DataFrame:
     """``job_id, job_name, features`` from a CSV written by :func:`write_feature_matrix`."""
     schema = ", ".join(["job_id bigint", "job_name string", *[f"f{i} double" for i in range(dimensions)]])
-    df = spark.read.schema(schema).option("header", True).option("encoding", "UTF-8").csv(path)
+    df = read_under_header(spark, path, schema, encoding="UTF-8")
     return df.select("job_id", "job_name", F.array(*[F.col(f"f{i}") for i in range(dimensions)]).alias("features"))
 
 

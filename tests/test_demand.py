@@ -128,6 +128,19 @@ def test_global_rank_over_many_partitions(spark):
     assert [(-r["count"], r["type"]) for r in by_rank] == want
 
 
+def test_ranks_are_distinct_with_further_columns(spark):
+    bands = [(F.col("id") % (i + 2)).alias(f"salary{i}_count") for i in range(1, 9)]
+    counter = spark.range(0, 20_000).select(F.md5(F.col("id").cast("string")).alias("type"), (F.col("id") * 7919 % 5003).alias("count"), *bands)
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        got = sorted(D.rank_counters(counter.repartition(13)).collect(), key=lambda r: r["rank"])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert [r["rank"] for r in got] == list(range(1, 20_001))
+    order = [(-r["count"], r["type"]) for r in got]
+    assert order == sorted(order)
+
+
 def test_salary_series_has_eight_labelled_rows(spark):
     counter = spark.createDataFrame(
         [("x", 3, 1, 0, 0, 0, 0, 0, 0, 2)], "type string, count bigint, " + ", ".join(f"salary{i}_count bigint" for i in range(1, 9))

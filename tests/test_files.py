@@ -86,3 +86,23 @@ def test_gexf_cuts_read_back_equal_the_weight_sweep(spark, sf0001):
     rows = {tuple(r) for r in got.collect()}
     assert rows == {tuple(r) for r in want.collect()} and rows
     assert got.count() == want.count()
+
+
+def test_files_of_many_parts_lose_no_row(spark, scratch_dir):
+    from jobpulse.sources import graph_files, model_files
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ids = spark.range(0, 5000)
+        graph_files.export_vertices(ids.selectExpr("id", "concat('n', id) label", "concat('n', id) name", "id % 7 degree"), f"{scratch_dir}/vertices")
+        graph_files.export_edges(ids.selectExpr("id src", "id + 1 dst", "id % 9 weight"), f"{scratch_dir}/edges")
+        model_files.write_feature_matrix(ids.selectExpr("id job_id", "'x' job_name", "array(double(id), 0.5) features"), f"{scratch_dir}/matrix", 2)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    for folder, read in (
+        ("vertices", graph_files.read_vertex_csv(spark, f"{scratch_dir}/vertices")),
+        ("edges", graph_files.read_edge_csv(spark, f"{scratch_dir}/edges")),
+        ("matrix", model_files.read_feature_matrix(spark, f"{scratch_dir}/matrix", 2)),
+    ):
+        assert len([f for f in os.listdir(f"{scratch_dir}/{folder}") if f.startswith("part-")]) >= 8
+        assert sorted(r[0] for r in read.collect()) == list(range(5000))

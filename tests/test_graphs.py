@@ -68,49 +68,50 @@ def test_incident_subgraph_keeps_edges_touching_seeds(spark):
     assert exported == {"a": 1, "b": 2, "c": 1, "d": 0}
 
 
-PEOPLE = [(1, "Alice", 28), (2, "Bob", 27), (3, "Charlie", 65), (4, "David", 42), (5, "Ed", 55), (6, "Fran", 50)]
-FOLLOWS = [(2, 1, 7), (2, 4, 2), (3, 2, 4), (3, 6, 3), (4, 1, 1), (5, 2, 2), (5, 3, 8), (5, 6, 3)]
+# Made up for these tests: who lent a book to whom, and for how many weeks.
+READERS = [(11, "Noor", 31), (12, "Ivo", 24), (13, "Maud", 58), (14, "Kemal", 45), (15, "Ines", 37), (16, "Tove", 62), (17, "Pia", 29)]
+LOANS = [(13, 11, 4), (13, 12, 6), (13, 14, 1), (13, 15, 2), (11, 12, 1), (11, 14, 9), (12, 15, 3), (16, 13, 5), (16, 14, 1), (15, 17, 8), (17, 14, 2)]
 
 
 @pytest.fixture
-def six(spark):
-    nodes = spark.createDataFrame(PEOPLE, "member_id long, name string, age int")
-    edges = spark.createDataFrame(FOLLOWS, "src long, dst long, weight long")
+def readers(spark):
+    nodes = spark.createDataFrame(READERS, "member_id long, name string, age int")
+    edges = spark.createDataFrame(LOANS, "src long, dst long, weight long")
     return G.build_graph(nodes, edges, "member_id", ["name", "age"])
 
 
-def test_six_vertex_degrees_and_followers(six):
-    deg = {r["member_id"]: (r["in_degree"], r["out_degree"]) for r in G.attach_degrees(six).collect()}
-    assert deg == {1: (2, 0), 2: (2, 2), 3: (1, 2), 4: (1, 1), 5: (0, 3), 6: (2, 0)}
-    oldest = {r["member_id"]: r["referrer_name"] for r in G.aggregate_neighbors_max(six, "age", ["name", "age"]).collect()}
-    assert oldest == {1: "David", 2: "Charlie", 3: "Ed", 4: "Bob", 5: None, 6: "Charlie"}
-    best = {r["direction"]: (r["member_id"], r["degree"]) for r in G.max_degree_vertices(six).collect()}
-    assert best == {"out": (5, 3), "total": (2, 4), "in": (1, 2)}
-    assert sorted(r["member_id"] for r in G.balanced_vertices(six).collect()) == [2, 4]
+def test_reader_degrees_and_oldest_lender(readers):
+    deg = {r["member_id"]: (r["in_degree"], r["out_degree"]) for r in G.attach_degrees(readers).collect()}
+    assert deg == {11: (1, 2), 12: (2, 1), 13: (1, 4), 14: (4, 0), 15: (2, 1), 16: (0, 2), 17: (1, 1)}
+    oldest = {r["member_id"]: r["referrer_name"] for r in G.aggregate_neighbors_max(readers, "age", ["name", "age"]).collect()}
+    assert oldest == {11: "Maud", 12: "Maud", 13: "Tove", 14: "Tove", 15: "Maud", 16: None, 17: "Ines"}
+    best = {r["direction"]: (r["member_id"], r["degree"]) for r in G.max_degree_vertices(readers).collect()}
+    assert best == {"out": (13, 4), "total": (13, 5), "in": (14, 4)}
+    assert [r["member_id"] for r in G.balanced_vertices(readers).collect()] == [17]
 
 
-def test_six_vertex_filters(six):
-    over30 = sorted(r["member_id"] for r in G.filter_vertices(six, F.col("age") > 30).collect())
-    assert over30 == [3, 4, 5, 6]
-    heavy = sorted((r["src"], r["dst"]) for r in G.filter_edges(six, F.col("weight") > 5).collect())
-    assert heavy == [(2, 1), (5, 3)]
-    induced = sorted((r["src"], r["dst"]) for r in G.induced_edges(six, F.col("age") >= 30).collect())
-    assert induced == [(3, 6), (5, 3), (5, 6)]
-    trip = G.triplets(six, ["name"], F.col("weight") > 5).collect()
-    assert sorted((r["src_name"], r["dst_name"]) for r in trip) == [("Bob", "Alice"), ("Ed", "Charlie")]
+def test_reader_filters(readers):
+    assert sorted(r["member_id"] for r in G.filter_vertices(readers, F.col("age") > 40).collect()) == [13, 14, 16]
+    heavy = sorted((r["src"], r["dst"]) for r in G.filter_edges(readers, F.col("weight") > 5).collect())
+    assert heavy == [(11, 14), (13, 12), (15, 17)]
+    induced = sorted((r["src"], r["dst"]) for r in G.induced_edges(readers, F.col("age") >= 30).collect())
+    assert induced == [(11, 14), (13, 11), (13, 14), (13, 15), (16, 13), (16, 14)]
+    trip = G.triplets(readers, ["name"], F.col("weight") > 5).collect()
+    assert sorted((r["src_name"], r["dst_name"]) for r in trip) == [("Ines", "Pia"), ("Maud", "Ivo"), ("Noor", "Kemal")]
 
 
-def test_six_vertex_longest_paths(six):
-    ids = six.vertices.select(F.col("member_id").alias("id"))
-    weighted = {r["id"]: (r["distance"], r["origin"]) for r in longest_paths(ids, six.edges, F.col("weight") + 1).collect()}
-    assert weighted == {1: (22, 5), 2: (14, 5), 3: (9, 5), 4: (17, 5), 5: (0, 5), 6: (13, 5)}
-    hops = {r["id"]: r["hops"] for r in longest_paths(ids, six.edges, F.lit(1)).collect()}
-    assert hops == {1: 4, 2: 2, 3: 1, 4: 3, 5: 0, 6: 2}
+def test_reader_longest_paths(readers):
+    ids = readers.vertices.select(F.col("member_id").alias("id"))
+    weighted = {r["id"]: (r["distance"], r["origin"]) for r in longest_paths(ids, readers.edges, F.col("weight") + 1).collect()}
+    assert weighted == {11: (11, 16), 12: (13, 16), 13: (6, 16), 14: (29, 16), 15: (17, 16), 16: (0, 16), 17: (26, 16)}
+    hops = {r["id"]: r["hops"] for r in longest_paths(ids, readers.edges, F.lit(1)).collect()}
+    assert hops == {16: 0, 13: 1, 11: 2, 12: 3, 15: 4, 17: 5, 14: 6}
 
 
-def test_cycle_makes_paths_fail(spark, six):
-    edges = six.edges.unionByName(spark.createDataFrame([(1, 5, 1)], "src long, dst long, weight long"))
-    ids = six.vertices.select(F.col("member_id").alias("id"))
+
+def test_cycle_makes_paths_fail(spark, readers):
+    edges = readers.edges.unionByName(spark.createDataFrame([(1, 5, 1)], "src long, dst long, weight long"))
+    ids = readers.vertices.select(F.col("member_id").alias("id"))
     with pytest.raises(PathsDidNotConverge):
         longest_paths(ids, edges, F.col("weight") + 1, max_iter=12).collect()
 
@@ -168,7 +169,7 @@ def brute_force_longest(vertex_ids, edges, cost):
 def test_member_paths_equal_brute_force(spark, scale):
     import os
 
-    from conftest import data_root
+    from table_folders import data_root
     from jobpulse.plans import member_jobs
 
     tables = os.path.join(data_root(), scale)

@@ -10,8 +10,8 @@ import os
 import pytest
 
 from compare import assert_same_rows, duckdb_over
-from conftest import data_root
 from jobpulse.plans import cluster_jobs, demand_jobs, member_jobs, skill_jobs
+from table_folders import data_root
 
 MODULES = [demand_jobs, skill_jobs, member_jobs, cluster_jobs]
 
