@@ -29,6 +29,7 @@ from jobpulse.llm.hash_counts import bucket_bits, bucket_bounds, count_hashes, s
 LENGTH = 100
 GRAM = 32  # bytes of the short strings whose smallest hash names a window
 BITMAP_BITS = 1 << 28  # 32 MB; a fuller bitmap costs work, never a result
+PART_BYTES = 1 << 20  # of neighbourhoods compared at once
 NO_ID = (1 << 63) - 1
 
 
@@ -112,6 +113,16 @@ class Cuts:
         # rows repeated with the same id stand at the same place: neither is the later one, and one answers for both
         return order[new | (~later & (f["text_key"][order] != f["text_key"][order][first]))], order[later]
 
+    def by_name(self, size: int) -> Iterator[Cuts]:
+        """These cuts in parts of about ``size`` bytes; those of one name stay together."""
+        order = np.argsort(self.fields["name"], kind="stable")
+        name = self.fields["name"][order]
+        heads = np.flatnonzero(np.concatenate([[True], name[1:] != name[:-1]])[: len(name)])
+        filled = (np.cumsum(self.fields["size"][order]) - self.fields["size"][order])[heads] // size
+        first = heads[np.flatnonzero(np.diff(filled, prepend=-1))]
+        for low, high in zip(first, np.append(first[1:], len(order))):
+            yield self.take(order[low:high])
+
     def take(self, which: np.ndarray) -> Cuts:
         size = self.fields["size"][which]
         ends = np.cumsum(size)
@@ -204,10 +215,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     made[f"later_{c}"].append(cuts.fields[c][later].astype(np.int64).tobytes())
             yield pa.RecordBatch.from_arrays([pa.array(made["bucket"], pa.int32()), *[pa.array(made[c], pa.binary()) for c in columns]], names=["bucket", *columns])
 
-    def settle(table: pa.Table) -> pa.Table:
-        joined = {c: b"".join(table.column(c).to_pylist()) for c in columns}
-        cuts = Cuts(np.frombuffer(joined["data"], np.uint8), **{c: np.frombuffer(joined[c], kind) for c, kind in Cuts.FIELDS.items()})
-        spans = {c: [np.frombuffer(joined[f"later_{c}"], np.int64)] for c in SPAN_FIELDS}
+    def settle_part(cuts: Cuts, spans: dict[str, list[np.ndarray]]) -> None:
         first, later = cuts.settle_equal()
         for c in SPAN_FIELDS:
             spans[c].append(cuts.fields[c][later])
@@ -231,6 +239,13 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         spans["text_key"].append(f["text_key"][owner[head]])
         spans["start"].append(f["start"][owner[head]] + within[head])
         spans["size"].append(count + length - 1)
+
+    def settle(table: pa.Table) -> pa.Table:
+        joined = {c: b"".join(table.column(c).to_pylist()) for c in columns}
+        cuts = Cuts(np.frombuffer(joined["data"], np.uint8), **{c: np.frombuffer(joined[c], kind) for c, kind in Cuts.FIELDS.items()})
+        spans = {c: [np.frombuffer(joined[f"later_{c}"], np.int64)] for c in SPAN_FIELDS}
+        for part in cuts.by_name(PART_BYTES):
+            settle_part(part, spans)
         return pa.table([pa.array(np.concatenate(spans[c]).astype(np.int64)) for c in SPAN_FIELDS], names=["id", "text_key", "start", "size"])
 
     packed = texts.mapInArrow(cut, ", ".join(["bucket int", *[f"{c} binary" for c in columns]]))
