@@ -134,6 +134,20 @@ def _may_link(picks: np.ndarray, least: float) -> np.ndarray:
     return alike >= least * PICKS
 
 
+def _first_here(table: pa.Table, rows: np.ndarray) -> np.ndarray:
+    """Pairs of different rows of a bucket that meet in no smaller-numbered bucket."""
+    here = table.column("bucket")[int(rows[0])].as_py()
+    lists = table.column("buckets").take(pa.array(rows)).combine_chunks()
+    other, owner = np.asarray(lists.flatten()), np.repeat(np.arange(len(rows)), np.asarray(lists.value_lengths()))
+    other, owner = other[other < here], owner[other < here]
+    order = np.argsort(other, kind="stable")
+    first = ~np.eye(len(rows), dtype=bool)
+    for both in np.split(owner[order], np.flatnonzero(np.diff(other[order])) + 1):
+        if len(both) > 1:
+            first[np.ix_(both, both)] = False
+    return first
+
+
 def _shared(sets: list[np.ndarray]) -> np.ndarray:
     """Sizes of the intersections of all pairs of sets."""
     values, column = np.unique(np.concatenate(sets), return_inverse=True)
@@ -180,6 +194,21 @@ def _links(docs: DataFrame, nodes: DataFrame, starts: int, similarity: float) ->
     near = sized.withColumn("group", groups(sized)).groupBy("group").applyInArrow(promising, "bucket long, node long, members long")
     near = cut_lineage(near.distinct())
 
+    # two nodes may meet in many buckets; each goes on only where it first meets another one
+    met = near.groupBy("node").agg(F.collect_set("bucket").alias("buckets"))
+    meeting = _in_blocks(near).join(nodes.select("node", "picks"), "node").join(met, "node")
+
+    def first_meetings(table: pa.Table) -> pa.Table:
+        picks = np.asarray(table.column("picks").combine_chunks().flatten()).reshape(-1, PICKS)
+        keep = np.zeros(table.num_rows, bool)
+        for rows, two, block in _grouped(table):
+            link = _may_link(picks[rows], similarity - SLACK) & _first_here(table, rows)
+            keep[rows] |= (link & (block[:, None] != block[None, :]) if two else link).any(axis=1)
+        return table.select(["bucket", "node", "members"]).filter(pa.array(keep))
+
+    grouped = meeting.withColumn("group", groups(near)).groupBy("group")
+    near = cut_lineage(grouped.applyInArrow(first_meetings, "bucket long, node long, members long").distinct())
+
     # the exact sets of the documents left, one for each node
     wanted = near.select("node").distinct().join(nodes.select("node", "first_id"), "node").select("first_id")
     texts = docs.join(bounded_broadcast(wanted, BROADCAST_ROWS), F.col("id").eqNullSafe(F.col("first_id")), "left_semi").select("body")
@@ -193,13 +222,13 @@ def _links(docs: DataFrame, nodes: DataFrame, starts: int, similarity: float) ->
                 yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "shingles"])
 
     sets = texts.mapInArrow(exact_sets, "node long, shingles binary").dropDuplicates(["node"])
-    known = near.groupBy("node").agg(F.collect_set("bucket").alias("buckets")).join(nodes.select("node", "copies"), "node").join(sets, "node")
+    known = met.join(nodes.select("node", "copies"), "node").join(sets, "node")
     placed = _in_blocks(near)
     placed = placed.withColumn("group", groups(placed)).join(known, "node")
 
     def compare(table: pa.Table) -> pa.Table:
         node, copies = table.column("node").to_numpy(), table.column("copies").to_numpy()
-        bucket, shingles, buckets = table.column("bucket").to_numpy(), table.column("shingles"), table.column("buckets")
+        shingles = table.column("shingles")
         found = [[], [], [], []]
         for rows, two, block in _grouped(table):
             if len(rows) < 2:
@@ -211,15 +240,7 @@ def _links(docs: DataFrame, nodes: DataFrame, starts: int, similarity: float) ->
             np.fill_diagonal(linked, False)
             if two:
                 linked &= block[:, None] != block[None, :]
-            # a pair that meets in several buckets counts in the first of them
-            earlier: dict[int, list[int]] = {}
-            for i, r in enumerate(rows):
-                for other in buckets[int(r)].as_py():
-                    if other < bucket[rows[0]]:
-                        earlier.setdefault(other, []).append(i)
-            counted = linked.copy()
-            for both in earlier.values():
-                counted[np.ix_(both, both)] = False
+            counted = linked & _first_here(table, rows)
             some = np.flatnonzero(linked.any(axis=1))
             root = _roots(linked)
             for out, values in zip(found, (node[rows[some]], node[rows[root[some]]], (counted @ copies[rows])[some], counted.sum(axis=1)[some])):
