@@ -110,7 +110,7 @@ def test_reader_longest_paths(readers):
 
 
 def test_cycle_makes_paths_fail(spark, readers):
-    edges = readers.edges.unionByName(spark.createDataFrame([(1, 5, 1)], "src long, dst long, weight long"))
+    edges = readers.edges.unionByName(spark.createDataFrame([(14, 16, 1)], "src long, dst long, weight long"))
     ids = readers.vertices.select(F.col("member_id").alias("id"))
     with pytest.raises(PathsDidNotConverge):
         longest_paths(ids, edges, F.col("weight") + 1, max_iter=12).collect()
