@@ -134,14 +134,18 @@ def _may_link(picks: np.ndarray, least: float) -> np.ndarray:
     return alike >= least * PICKS
 
 
-def _first_here(table: pa.Table, rows: np.ndarray) -> np.ndarray:
-    """Pairs of different rows of a bucket that meet in no smaller-numbered bucket."""
-    here = table.column("bucket")[int(rows[0])].as_py()
-    lists = table.column("buckets").take(pa.array(rows)).combine_chunks()
-    other, owner = np.asarray(lists.flatten()), np.repeat(np.arange(len(rows)), np.asarray(lists.value_lengths()))
+def _bucket_lists(table: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Each row's bucket, and all buckets that its node is in."""
+    lists = table.column("buckets").combine_chunks()
+    return table.column("bucket").to_numpy(), np.split(np.asarray(lists.flatten()), np.cumsum(np.asarray(lists.value_lengths()))[:-1])
+
+
+def _first_here(here: int, lists: list[np.ndarray]) -> np.ndarray:
+    """Pairs of different rows of bucket ``here`` that meet in no smaller-numbered bucket."""
+    other, owner = np.concatenate(lists), np.repeat(np.arange(len(lists)), [len(x) for x in lists])
     other, owner = other[other < here], owner[other < here]
     order = np.argsort(other, kind="stable")
-    first = ~np.eye(len(rows), dtype=bool)
+    first = ~np.eye(len(lists), dtype=bool)
     for both in np.split(owner[order], np.flatnonzero(np.diff(other[order])) + 1):
         if len(both) > 1:
             first[np.ix_(both, both)] = False
@@ -201,8 +205,9 @@ def _links(docs: DataFrame, nodes: DataFrame, starts: int, similarity: float) ->
     def first_meetings(table: pa.Table) -> pa.Table:
         picks = np.asarray(table.column("picks").combine_chunks().flatten()).reshape(-1, PICKS)
         keep = np.zeros(table.num_rows, bool)
+        bucket, lists = _bucket_lists(table)
         for rows, two, block in _grouped(table):
-            link = _may_link(picks[rows], similarity - SLACK) & _first_here(table, rows)
+            link = _may_link(picks[rows], similarity - SLACK) & _first_here(bucket[rows[0]], [lists[r] for r in rows])
             keep[rows] |= (link & (block[:, None] != block[None, :]) if two else link).any(axis=1)
         return table.select(["bucket", "node", "members"]).filter(pa.array(keep))
 
@@ -228,7 +233,7 @@ def _links(docs: DataFrame, nodes: DataFrame, starts: int, similarity: float) ->
 
     def compare(table: pa.Table) -> pa.Table:
         node, copies = table.column("node").to_numpy(), table.column("copies").to_numpy()
-        shingles = table.column("shingles")
+        shingles, (bucket, lists) = table.column("shingles"), _bucket_lists(table)
         found = [[], [], [], []]
         for rows, two, block in _grouped(table):
             if len(rows) < 2:
@@ -240,7 +245,7 @@ def _links(docs: DataFrame, nodes: DataFrame, starts: int, similarity: float) ->
             np.fill_diagonal(linked, False)
             if two:
                 linked &= block[:, None] != block[None, :]
-            counted = linked & _first_here(table, rows)
+            counted = linked & _first_here(bucket[rows[0]], [lists[r] for r in rows])
             some = np.flatnonzero(linked.any(axis=1))
             root = _roots(linked)
             for out, values in zip(found, (node[rows[some]], node[rows[root[some]]], (counted @ copies[rows])[some], counted.sum(axis=1)[some])):
