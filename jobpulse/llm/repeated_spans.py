@@ -142,7 +142,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     gram = min(GRAM, length)
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("body"))
-    bits = bucket_bits(texts, "body")
+    bits = bucket_bits(texts, "body") + 2  # the cut-out neighbourhoods overlap and take about four times their text
     segment = max(64, BITMAP_BITS >> bits)
 
     def names_of(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
