@@ -8,15 +8,19 @@ documents go a common way to the end from one start with a known probability,
 and the number of starts follows from the recall that is asked for. Documents
 with little in common part after a few splits, also where thousands share a passage.
 
-Small buckets are compared outright: first by their min-hashes, then by the exact sets.
-What leaves a bucket is a row for each document, with its links and one root,
-never a row for each pair. Documents with equal sets are one node all along.
+Documents of a small bucket are joined where their min-hashes agree. A large one whose
+documents nearly all resemble one of them is not split further: it is joined as a whole. What is
+joined makes neighbourhoods, and in each of these all exact sets are compared
+once, in blocks, so a document's links are counted without a list of pairs.
+A neighbourhood that is too wide costs work, never a result. Documents with
+equal sets are one node all along.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +35,12 @@ SHINGLE = 5
 SIMILARITY = 0.8
 RECALL = 0.999
 PICKS = 64  # min-hashes of a document
-SMALL = 64  # documents in a bucket that are compared outright
-SPLITS = 8  # at most, for a bucket whose documents stay together: they are alike
-BLOCK = 2000  # documents of such a bucket in one side of a comparison
+SMALL = 256  # documents in a bucket that are compared outright
+SPLITS = 8  # at most; who still goes together then has picked the same token nine times
+ALIKE = 0.9  # part of a large bucket that must resemble one of its documents for it to stay whole
 SLACK = 0.2  # how far the min-hashes may underrate a similarity; four standard deviations at 0.8
+BLOCK = 2000  # documents in one side of a comparison of exact sets
+BLOCK_SHINGLES = 1 << 21  # their shingles
 GROUP_ROWS = 20_000
 BROADCAST_ROWS = 1_000_000
 
@@ -86,137 +92,115 @@ def starts_for(recall: float, similarity: float) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity * stay))
 
 
-def _buckets(nodes: DataFrame, starts: int) -> DataFrame:
-    """``bucket, node, members``: the buckets in which nodes are compared."""
+def _buckets(nodes: DataFrame, starts: int, least: float) -> tuple[DataFrame, DataFrame]:
+    """``bucket, node`` of the small buckets, and ``node, root`` of the large ones that stay whole."""
     pick = lambda path, turn: F.get("picks", F.pmod(F.xxhash64(path, F.lit(turn)), F.lit(PICKS)).cast("int"))
     follow = lambda path, turns: F.explode(F.array(*[F.xxhash64(path, F.lit(t), pick(path, t)) for t in range(turns)])).alias("bucket")
+    agree = F.size(F.filter(F.zip_with("picks", "root_picks", lambda a, b: a == b), lambda same: same)) >= least * PICKS
     level = nodes.select("node", follow(F.lit(0), starts))
-    ready = []
+    small, whole = [], []
     for depth in range(SPLITS + 1):
-        sizes = level.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-        level = cut_lineage(level.join(sizes, "bucket").select("bucket", "node", "members"))
+        sizes = level.groupBy("bucket").agg(F.count(F.lit(1)).alias("members"), F.min("node").alias("root")).where("members > 1")
+        level = cut_lineage(level.join(sizes, "bucket"))
+        small.append(level.where(F.col("members") <= SMALL).select("bucket", "node"))
         large = level.where(F.col("members") > SMALL)
         if depth == SPLITS or large.isEmpty():
-            ready.append(level)
+            whole.append(large.select("node", "root"))
             break
-        ready.append(level.where(F.col("members") <= SMALL))
-        level = large.drop("members").join(nodes.select("node", "picks"), "node").select("node", follow(F.col("bucket"), 2)).distinct()
-    found = ready[0]
-    for more in ready[1:]:
-        found = found.unionByName(more)
-    return found
-
-
-def _in_blocks(members: DataFrame) -> DataFrame:
-    """Adds ``part``: a pair of blocks of a bucket. Any two members of a bucket meet in exactly one part
-    where they are of different blocks; those of one block meet in the part of that block with itself."""
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    parts = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.struct(F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
-    return members.select("*", own.alias("block"), F.explode(parts).alias("part"))
-
-
-def _grouped(table: pa.Table) -> Iterator[tuple[np.ndarray, bool, np.ndarray]]:
-    """Row indexes of each bucket's part, whether it has two blocks, and the rows' blocks."""
-    bucket = table.column("bucket").to_numpy()
-    low, high = (np.asarray(table.column("part").combine_chunks().field(i)) for i in (0, 1))
-    block = table.column("block").to_numpy()
-    order = np.lexsort((high, low, bucket))
-    new = (np.diff(bucket[order]) != 0) | (np.diff(low[order]) != 0) | (np.diff(high[order]) != 0)
-    for rows in np.split(order, np.flatnonzero(new) + 1):
-        yield rows, low[rows[0]] != high[rows[0]], block[rows]
-
-
-def _may_link(picks: np.ndarray, least: float) -> np.ndarray:
-    alike = np.zeros((len(picks), len(picks)), np.uint8)
-    for column in picks.T:
-        alike += column[:, None] == column[None, :]
-    return alike >= least * PICKS
-
-
-def _bucket_lists(table: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Each row's bucket, and all buckets that its node is in."""
-    lists = table.column("buckets").combine_chunks()
-    return table.column("bucket").to_numpy(), np.split(np.asarray(lists.flatten()), np.cumsum(np.asarray(lists.value_lengths()))[:-1])
-
-
-def _first_here(here: int, lists: list[np.ndarray]) -> np.ndarray:
-    """Pairs of different rows of bucket ``here`` that meet in no smaller-numbered bucket."""
-    other, owner = np.concatenate(lists), np.repeat(np.arange(len(lists)), [len(x) for x in lists])
-    other, owner = other[other < here], owner[other < here]
-    order = np.argsort(other, kind="stable")
-    first = ~np.eye(len(lists), dtype=bool)
-    for both in np.split(owner[order], np.flatnonzero(np.diff(other[order])) + 1):
-        if len(both) > 1:
-            first[np.ix_(both, both)] = False
-    return first
-
-
-def _shared(sets: list[np.ndarray]) -> np.ndarray:
-    """Sizes of the intersections of all pairs of sets."""
-    values, column = np.unique(np.concatenate(sets), return_inverse=True)
-    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
-    shared = np.zeros((len(sets), len(sets)), np.float32)
-    step = max(1, (1 << 23) // len(sets))
+        roots = large.select("bucket", "root").distinct().join(nodes.select(F.col("node").alias("root"), F.col("picks").alias("root_picks")), "root")
+        picked = large.select("bucket", "node").join(nodes.select("node", "picks"), "node")
+        alike = picked.join(roots, "bucket").groupBy("bucket", "root").agg(F.avg(agree.cast("int")).alias("alike"))
+        mixed = cut_lineage(alike.where(F.col("alike") < ALIKE).select("bucket"))
+        whole.append(large.join(mixed, "bucket", "left_anti").select("node", "root"))
+        level = picked.join(mixed, "bucket").select("node", follow(F.col("bucket"), 2)).distinct()
+    return reduce(DataFrame.unionByName, small), reduce(DataFrame.unionByName, whole)
+
+
+def _shared(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of each set of ``left`` with each of ``right``."""
+    sides = [(np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])) for sets in (left, right)]
+    values = np.intersect1d(*[np.unique(every) for every, _ in sides], assume_unique=True)
+    if left is right:
+        values, counts = np.unique(sides[0][0], return_counts=True)
+        values = values[counts > 1]
+    placed = []
+    for every, row in sides:
+        column = np.searchsorted(values, every)
+        known = column < len(values)
+        known[known] = values[column[known]] == every[known]
+        order = np.argsort(column[known], kind="stable")
+        placed.append((column[known][order], row[known][order]))
+    shared = np.zeros((len(left), len(right)), np.float32)
+    step = max(1, (1 << 22) // max(len(left), len(right)))
     for first in range(0, len(values), step):
-        part = slice(*np.searchsorted(column, [first, first + step]))
-        has = np.zeros((len(sets), min(step, len(values) - first)), np.float32)
-        has[row[part], column[part] - first] = 1
-        shared += has @ has.T
+        has = []
+        for (column, row), sets in zip(placed, (left, right)):
+            part = slice(*np.searchsorted(column, [first, first + step]))
+            has.append(np.zeros((len(sets), min(step, len(values) - first)), np.float32))
+            has[-1][row[part], column[part] - first] = 1
+        shared += has[0] @ has[1].T
     return shared
 
 
-def _roots(linked: np.ndarray) -> np.ndarray:
-    """The smallest index that each row is connected to."""
-    root = np.arange(len(linked))
+def _roots(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest row that each row, and each column with a link, is connected to."""
+    rows = np.arange(len(linked), dtype=np.int32)
+    none = np.int32(len(linked))
     while True:
-        near = np.where(linked, root[None, :], len(linked)).min(axis=1, initial=len(linked))
-        new = np.minimum(root, near)
+        columns = np.where(linked, rows[:, None], none).min(axis=0)
+        new = np.minimum(rows, np.where(linked, columns[None, :], none).min(axis=1))
         new = new[new]
-        if (new == root).all():
-            return root
-        root = new
+        if (new == rows).all():
+            return rows, columns
+        rows = new
+
+
+def _runs(*keys: np.ndarray) -> list[np.ndarray]:
+    """Row indexes of each group of rows with equal keys."""
+    order = np.lexsort(keys)
+    new = np.any([np.diff(key[order]) != 0 for key in keys], axis=0)
+    return np.split(order, np.flatnonzero(new) + 1) if len(order) else []
+
+
+def _neighbourhoods(nodes: DataFrame, starts: int, least: float) -> DataFrame:
+    """``node, component``: nodes that may be linked are in the same component."""
+    small, whole = _buckets(nodes, starts, least)
+    sketch = F.transform("picks", lambda pick: pick.bitwiseAND(127).cast("tinyint")).alias("sketch")
+    members = small.join(nodes.select("node", sketch), "node")
+
+    def join_alike(table: pa.Table) -> pa.Table:
+        sketches = np.asarray(table.column("sketch").combine_chunks().flatten()).reshape(-1, PICKS)
+        node, root = table.column("node").to_numpy(), np.arange(table.num_rows)
+        for rows in _runs(table.column("bucket").to_numpy()):
+            own = sketches[rows]
+            root[rows] = rows[_roots((own[:, None] == own[None, :]).sum(axis=2) >= least * PICKS)[0]]
+        joined = np.flatnonzero(root != np.arange(len(root)))
+        return pa.table({"node": node[joined], "root": node[root[joined]]})
+
+    groups = max(1, small.count() // GROUP_ROWS)
+    near = members.groupBy(F.pmod(F.xxhash64("bucket"), F.lit(groups)).alias("group")).applyInArrow(join_alike, "node long, root long")
+    found = connected_components(near.unionByName(whole).select(F.col("node").alias("a"), F.col("root").alias("b")))
+    return found.select(F.col("vertex").alias("node"), "component")
+
+
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Adds ``block`` and ``low, high``: the pairs of blocks of a component in which a node is compared.
+
+    Any two nodes of a component meet in exactly one pair where they are of different
+    blocks; those of one block meet where it is paired with itself.
+    """
+    weight = members.groupBy("component").agg(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("size") / BLOCK_SHINGLES).alias("weight"))
+    blocks = F.ceil("weight").cast("int")
+    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
+    pairs = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.struct(F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
+    return members.join(weight, "component").select("component", "node", "size", "copies", own.alias("block"), F.inline(pairs))
 
 
 def _links(docs: DataFrame, nodes: DataFrame, starts: int, similarity: float) -> DataFrame:
-    """``node, root, links, texts``: for each bucket that links a node, its linked documents and texts there."""
-    members = _in_blocks(_buckets(nodes, starts)).join(nodes.select("node", "picks"), "node")
-    groups = lambda df: F.pmod(F.xxhash64("bucket", "part"), F.lit(max(1, df.count() // GROUP_ROWS)))
-
-    def promising(table: pa.Table) -> pa.Table:
-        picks = np.asarray(table.column("picks").combine_chunks().flatten()).reshape(-1, PICKS)
-        keep = np.zeros(table.num_rows, bool)
-        for rows, two, block in _grouped(table):
-            link = _may_link(picks[rows], similarity - SLACK)
-            np.fill_diagonal(link, False)
-            keep[rows] = (link & (block[:, None] != block[None, :]) if two else link).any(axis=1)
-        return table.select(["bucket", "node", "members"]).filter(pa.array(keep))
-
-    sized = cut_lineage(members)
-    near = sized.withColumn("group", groups(sized)).groupBy("group").applyInArrow(promising, "bucket long, node long, members long")
-    near = cut_lineage(near.distinct())
-
-    # two nodes may meet in many buckets; each goes on only where it first meets another one
-    met = near.groupBy("node").agg(F.collect_set("bucket").alias("buckets"))
-    meeting = _in_blocks(near).join(nodes.select("node", "picks"), "node").join(met, "node")
-
-    def first_meetings(table: pa.Table) -> pa.Table:
-        picks = np.asarray(table.column("picks").combine_chunks().flatten()).reshape(-1, PICKS)
-        keep = np.zeros(table.num_rows, bool)
-        bucket, lists = _bucket_lists(table)
-        for rows, two, block in _grouped(table):
-            link = _may_link(picks[rows], similarity - SLACK) & _first_here(bucket[rows[0]], [lists[r] for r in rows])
-            keep[rows] |= (link & (block[:, None] != block[None, :]) if two else link).any(axis=1)
-        return table.select(["bucket", "node", "members"]).filter(pa.array(keep))
-
-    grouped = meeting.withColumn("group", groups(near)).groupBy("group")
-    near = cut_lineage(grouped.applyInArrow(first_meetings, "bucket long, node long, members long").distinct())
-
-    # the exact sets of the documents left, one for each node
-    wanted = near.select("node").distinct().join(nodes.select("node", "first_id"), "node").select("first_id")
-    texts = docs.join(bounded_broadcast(wanted, BROADCAST_ROWS), F.col("id").eqNullSafe(F.col("first_id")), "left_semi").select("body")
+    """``node, root, links, texts``: for each comparison that links a node, its linked documents and texts there."""
+    near = cut_lineage(_neighbourhoods(nodes, starts, similarity - SLACK).join(nodes.drop("picks"), "node"))
+    wanted = bounded_broadcast(near.select("first_id"), BROADCAST_ROWS)
+    texts = docs.join(wanted, F.col("id").eqNullSafe(F.col("first_id")), "left_semi").select("body")
 
     def exact_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -226,34 +210,35 @@ def _links(docs: DataFrame, nodes: DataFrame, starts: int, similarity: float) ->
                 keys = [mix(mix(s).sum(keepdims=True) + np.uint64(len(s))).view(np.int64)[0] for s in sets]
                 yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "shingles"])
 
-    sets = texts.mapInArrow(exact_sets, "node long, shingles binary").dropDuplicates(["node"])
-    known = met.join(nodes.select("node", "copies"), "node").join(sets, "node")
-    placed = _in_blocks(near)
-    placed = placed.withColumn("group", groups(placed)).join(known, "node")
-
     def compare(table: pa.Table) -> pa.Table:
-        node, copies = table.column("node").to_numpy(), table.column("copies").to_numpy()
-        shingles, (bucket, lists) = table.column("shingles"), _bucket_lists(table)
+        node, copies, block, low, high, component = (table.column(c).to_numpy() for c in ("node", "copies", "block", "low", "high", "component"))
+        shingles = table.column("shingles")
         found = [[], [], [], []]
-        for rows, two, block in _grouped(table):
-            if len(rows) < 2:
+        for rows in _runs(high, low, component):
+            sides = [rows[block[rows] == low[rows]], rows[block[rows] == high[rows]]]
+            if not len(sides[0]) or not len(sides[1]):
                 continue
-            sets = [np.frombuffer(shingles[int(r)].as_buffer(), np.uint64) for r in rows]
-            size = np.array([len(s) for s in sets])
-            shared = _shared(sets)
-            linked = shared >= similarity * (size[:, None] + size[None, :] - shared) - 1e-3
-            np.fill_diagonal(linked, False)
-            if two:
-                linked &= block[:, None] != block[None, :]
-            counted = linked & _first_here(bucket[rows[0]], [lists[r] for r in rows])
-            some = np.flatnonzero(linked.any(axis=1))
-            root = _roots(linked)
-            for out, values in zip(found, (node[rows[some]], node[rows[root[some]]], (counted @ copies[rows])[some], counted.sum(axis=1)[some])):
-                out.append(values)
+            left, right = ([np.frombuffer(shingles[int(r)].as_buffer(), np.uint64) for r in side] for side in sides)
+            same = low[rows[0]] == high[rows[0]]
+            shared = _shared(left, left if same else right)
+            sizes = [np.array([len(s) for s in side], np.float32) for side in (left, right)]
+            linked = shared >= similarity * (sizes[0][:, None] + sizes[1][None, :] - shared) - 1e-3
+            if same:
+                np.fill_diagonal(linked, True)  # a node's row and column are one
+            roots = _roots(linked)
+            if same:
+                np.fill_diagonal(linked, False)
+            for own, other, links, root in list(zip(sides, sides[::-1], (linked, linked.T), roots))[: 1 if same else 2]:
+                some = np.flatnonzero(links.any(axis=1))
+                for out, values in zip(found, (node[own[some]], node[sides[0][root[some]]], links[some] @ copies[other], links[some].sum(axis=1))):
+                    out.append(values)
         return pa.table([pa.array(np.concatenate(v) if v else [], pa.int64()) for v in found], names=["node", "root", "links", "texts"])
 
-    columns = ["group", "bucket", "node", "block", "part", "copies", "buckets", "shingles"]
-    return placed.select(*columns).groupBy("group").applyInArrow(compare, "node long, root long, links long, texts long")
+    sets = texts.mapInArrow(exact_sets, "node long, shingles binary").dropDuplicates(["node"])
+    placed = cut_lineage(_in_blocks(near))
+    groups = (placed.agg(F.sum("size")).first()[0] or 0) // BLOCK_SHINGLES + 1
+    group = F.when(F.col("high") > 0, F.xxhash64("component", "low", "high")).otherwise(F.pmod(F.xxhash64("component"), F.lit(groups)))
+    return placed.join(sets, "node").groupBy(group.alias("group")).applyInArrow(compare, "node long, root long, links long, texts long")
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
@@ -270,7 +255,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     kind = texts.schema["id"].dataType.simpleString()
     signed = cut_lineage(texts.mapInArrow(_signatures, f"id {kind}, node long, size long, picks array<int>"))
     nodes = cut_lineage(
-        signed.where("size > 0").groupBy("node").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.first("picks").alias("picks"))
+        signed.where("size > 0").groupBy("node").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.first("size").alias("size"), F.first("picks").alias("picks"))
     )
     links = cut_lineage(_links(texts, nodes, starts_for(recall, similarity), similarity))
     classes = connected_components(links.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b")))
