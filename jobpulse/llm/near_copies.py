@@ -9,7 +9,7 @@ and the number of starts follows from the recall that is asked for. Documents
 with little in common part after a few splits, also where thousands share a passage.
 
 Documents of a small bucket are joined where their min-hashes agree. A large one whose
-documents nearly all resemble one of them is not split further: it is joined as a whole. What is
+documents mostly resemble one of them is not split further: it is joined as a whole. What is
 joined makes neighbourhoods, and in each of these all exact sets are compared
 once, in blocks, so a document's links are counted without a list of pairs.
 A neighbourhood that is too wide costs work, never a result. Documents with
@@ -24,7 +24,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobpulse.llm.byte_text import BASE, buffers, mix, prefix_hashes, range_hashes, row_slices, words
@@ -37,7 +37,7 @@ RECALL = 0.999
 PICKS = 64  # min-hashes of a document
 SMALL = 256  # documents in a bucket that are compared outright
 SPLITS = 8  # at most; who still goes together then has picked the same token nine times
-ALIKE = 0.9  # part of a large bucket that must resemble one of its documents for it to stay whole
+ALIKE = 0.5  # part of a large bucket that must resemble one of its documents for it to stay whole; splitting would only copy it
 SLACK = 0.2  # how far the min-hashes may underrate a similarity; four standard deviations at 0.8
 BLOCK = 2000  # documents in one side of a comparison of exact sets
 BLOCK_SHINGLES = 1 << 21  # their shingles
@@ -92,11 +92,16 @@ def starts_for(recall: float, similarity: float) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity * stay))
 
 
+def _sketch() -> Column:
+    """The min-hashes cut to seven bits: enough to see how many agree."""
+    return F.transform("picks", lambda pick: pick.bitwiseAND(127).cast("tinyint")).alias("sketch")
+
+
 def _buckets(nodes: DataFrame, starts: int, least: float) -> tuple[DataFrame, DataFrame]:
     """``bucket, node`` of the small buckets, and ``node, root`` of the large ones that stay whole."""
     pick = lambda path, turn: F.get("picks", F.pmod(F.xxhash64(path, F.lit(turn)), F.lit(PICKS)).cast("int"))
     follow = lambda path, turns: F.explode(F.array(*[F.xxhash64(path, F.lit(t), pick(path, t)) for t in range(turns)])).alias("bucket")
-    agree = F.size(F.filter(F.zip_with("picks", "root_picks", lambda a, b: a == b), lambda same: same)) >= least * PICKS
+    agree = F.size(F.filter(F.zip_with("sketch", "root_sketch", lambda a, b: a == b), lambda same: same)) >= least * PICKS
     level = nodes.select("node", follow(F.lit(0), starts))
     small, whole = [], []
     for depth in range(SPLITS + 1):
@@ -107,12 +112,12 @@ def _buckets(nodes: DataFrame, starts: int, least: float) -> tuple[DataFrame, Da
         if depth == SPLITS or large.isEmpty():
             whole.append(large.select("node", "root"))
             break
-        roots = large.select("bucket", "root").distinct().join(nodes.select(F.col("node").alias("root"), F.col("picks").alias("root_picks")), "root")
-        picked = large.select("bucket", "node").join(nodes.select("node", "picks"), "node")
-        alike = picked.join(roots, "bucket").groupBy("bucket", "root").agg(F.avg(agree.cast("int")).alias("alike"))
+        roots = large.select("bucket", "root").distinct().join(nodes.select(F.col("node").alias("root"), _sketch().alias("root_sketch")), "root")
+        seen = large.select("bucket", "node").join(nodes.select("node", _sketch()), "node").join(roots, "bucket")
+        alike = seen.groupBy("bucket").agg(F.avg(agree.cast("int")).alias("alike"))
         mixed = cut_lineage(alike.where(F.col("alike") < ALIKE).select("bucket"))
         whole.append(large.join(mixed, "bucket", "left_anti").select("node", "root"))
-        level = picked.join(mixed, "bucket").select("node", follow(F.col("bucket"), 2)).distinct()
+        level = large.select("bucket", "node").join(mixed, "bucket").join(nodes.select("node", "picks"), "node").select("node", follow(F.col("bucket"), 2)).distinct()
     return reduce(DataFrame.unionByName, small), reduce(DataFrame.unionByName, whole)
 
 
@@ -165,8 +170,7 @@ def _runs(*keys: np.ndarray) -> list[np.ndarray]:
 def _neighbourhoods(nodes: DataFrame, starts: int, least: float) -> DataFrame:
     """``node, component``: nodes that may be linked are in the same component."""
     small, whole = _buckets(nodes, starts, least)
-    sketch = F.transform("picks", lambda pick: pick.bitwiseAND(127).cast("tinyint")).alias("sketch")
-    members = small.join(nodes.select("node", sketch), "node")
+    members = small.join(nodes.select("node", _sketch()), "node")
 
     def join_alike(table: pa.Table) -> pa.Table:
         sketches = np.asarray(table.column("sketch").combine_chunks().flatten()).reshape(-1, PICKS)
