@@ -7,6 +7,7 @@ large is split again, each document following two further tokens. Two similar
 documents go a common way to the end from one start with a known probability,
 and the number of starts follows from the recall that is asked for. Documents
 with little in common part after a few splits, also where thousands share a passage.
+Buckets too large for one task are split by Spark, all others within a task.
 
 Documents of a small bucket are joined where their min-hashes agree. A large one whose
 documents mostly resemble one of them is not split further: it is joined as a whole. What is
@@ -41,7 +42,7 @@ ALIKE = 0.5  # part of a large bucket that must resemble one of its documents fo
 SLACK = 0.2  # how far the min-hashes may underrate a similarity; four standard deviations at 0.8
 BLOCK = 2000  # documents in one side of a comparison of exact sets
 BLOCK_SHINGLES = 1 << 21  # their shingles
-GROUP_ROWS = 20_000
+GROUP_ROWS = 20_000  # of buckets in a task; a larger bucket is split by shuffles until it fits
 BROADCAST_ROWS = 1_000_000
 
 MULTIPLIERS = np.random.RandomState(5).randint(0, 1 << 62, PICKS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -93,22 +94,22 @@ def starts_for(recall: float, similarity: float) -> int:
 
 
 def _sketch() -> Column:
-    """The min-hashes cut to seven bits: enough to see how many agree."""
-    return F.transform("picks", lambda pick: pick.bitwiseAND(127).cast("tinyint")).alias("sketch")
+    """The min-hashes cut to 15 bits: enough to follow them and to see how many agree."""
+    return F.transform("picks", lambda pick: pick.bitwiseAND(32767).cast("smallint")).alias("sketch")
 
 
 def _buckets(nodes: DataFrame, starts: int, least: float) -> tuple[DataFrame, DataFrame]:
-    """``bucket, node`` of the small buckets, and ``node, root`` of the large ones that stay whole."""
+    """``bucket, depth, node`` of the buckets that fit a task, and ``node, root`` of larger ones that stay whole."""
     pick = lambda path, turn: F.get("picks", F.pmod(F.xxhash64(path, F.lit(turn)), F.lit(PICKS)).cast("int"))
     follow = lambda path, turns: F.explode(F.array(*[F.xxhash64(path, F.lit(t), pick(path, t)) for t in range(turns)])).alias("bucket")
     agree = F.size(F.filter(F.zip_with("sketch", "root_sketch", lambda a, b: a == b), lambda same: same)) >= least * PICKS
     level = nodes.select("node", follow(F.lit(0), starts))
-    small, whole = [], []
+    fitting, whole = [], []
     for depth in range(SPLITS + 1):
         sizes = level.groupBy("bucket").agg(F.count(F.lit(1)).alias("members"), F.min("node").alias("root")).where("members > 1")
         level = cut_lineage(level.join(sizes, "bucket"))
-        small.append(level.where(F.col("members") <= SMALL).select("bucket", "node"))
-        large = level.where(F.col("members") > SMALL)
+        fitting.append(level.where(F.col("members") <= GROUP_ROWS).select("bucket", F.lit(depth).alias("depth"), "node"))
+        large = level.where(F.col("members") > GROUP_ROWS)
         if depth == SPLITS or large.isEmpty():
             whole.append(large.select("node", "root"))
             break
@@ -118,7 +119,7 @@ def _buckets(nodes: DataFrame, starts: int, least: float) -> tuple[DataFrame, Da
         mixed = cut_lineage(alike.where(F.col("alike") < ALIKE).select("bucket"))
         whole.append(large.join(mixed, "bucket", "left_anti").select("node", "root"))
         level = large.select("bucket", "node").join(mixed, "bucket").join(nodes.select("node", "picks"), "node").select("node", follow(F.col("bucket"), 2)).distinct()
-    return reduce(DataFrame.unionByName, small), reduce(DataFrame.unionByName, whole)
+    return reduce(DataFrame.unionByName, fitting), reduce(DataFrame.unionByName, whole)
 
 
 def _shared(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -167,21 +168,40 @@ def _runs(*keys: np.ndarray) -> list[np.ndarray]:
     return np.split(order, np.flatnonzero(new) + 1) if len(order) else []
 
 
+def _split_and_join(node: np.ndarray, sketches: np.ndarray, bucket: int, depth: int, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of one bucket and the rows they are joined to: it is split as ``_buckets`` does until its parts are small or alike."""
+    waiting = [(np.uint64(bucket & (1 << 64) - 1), depth, np.argsort(node, kind="stable"))]
+    while waiting:
+        path, depth, rows = waiting.pop()
+        own = sketches[rows]
+        if len(rows) <= SMALL:
+            yield rows, rows[_roots((own[:, None] == own[None, :]).sum(axis=2) >= least * PICKS)[0]]
+        elif depth >= SPLITS or ((own == own[0]).sum(axis=1) >= least * PICKS).mean() >= ALIKE:
+            yield rows, np.full(len(rows), rows[0])
+        else:
+            for way in mix(np.array([path, path ^ np.uint64(1)])):
+                picked = own[:, int(way % np.uint64(PICKS))]
+                for part in _runs(picked):
+                    if len(part) > 1:
+                        waiting.append((way ^ np.uint64(int(picked[part[0]]) << 32), depth + 1, rows[part]))
+
+
 def _neighbourhoods(nodes: DataFrame, starts: int, least: float) -> DataFrame:
     """``node, component``: nodes that may be linked are in the same component."""
-    small, whole = _buckets(nodes, starts, least)
-    members = small.join(nodes.select("node", _sketch()), "node")
+    fitting, whole = _buckets(nodes, starts, least)
+    members = fitting.join(nodes.select("node", _sketch()), "node")
 
     def join_alike(table: pa.Table) -> pa.Table:
         sketches = np.asarray(table.column("sketch").combine_chunks().flatten()).reshape(-1, PICKS)
-        node, root = table.column("node").to_numpy(), np.arange(table.num_rows)
-        for rows in _runs(table.column("bucket").to_numpy()):
-            own = sketches[rows]
-            root[rows] = rows[_roots((own[:, None] == own[None, :]).sum(axis=2) >= least * PICKS)[0]]
-        joined = np.flatnonzero(root != np.arange(len(root)))
-        return pa.table({"node": node[joined], "root": node[root[joined]]})
-
-    groups = max(1, small.count() // GROUP_ROWS)
+        node, bucket, depth = (table.column(c).to_numpy() for c in ("node", "bucket", "depth"))
+        joined = [np.zeros((2, 0), np.int64)]
+        for rows in _runs(bucket):
+            for some, roots in _split_and_join(node[rows], sketches[rows], int(bucket[rows[0]]), int(depth[rows[0]]), least):
+                joined.append(node[rows[np.stack([some, roots])[:, some != roots]]])
+        pairs = np.unique(np.concatenate(joined, axis=1), axis=1)
+        return pa.table({"node": pairs[0], "root": pairs[1]})
+
+    groups = max(1, fitting.count() // GROUP_ROWS)
     near = members.groupBy(F.pmod(F.xxhash64("bucket"), F.lit(groups)).alias("group")).applyInArrow(join_alike, "node long, root long")
     found = connected_components(near.unionByName(whole).select(F.col("node").alias("a"), F.col("root").alias("b")))
     return found.select(F.col("vertex").alias("node"), "component")

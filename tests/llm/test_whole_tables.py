@@ -112,7 +112,9 @@ def test_near_copies_equal_brute_force(docs, rows):
     assert {r["doc_id"]: r["class_id"] for r in got}[51] == 51
 
 
-def test_large_buckets_split_and_meet_in_blocks(spark, monkeypatch):
+@pytest.mark.parametrize("rows_in_a_task", [10, 1000])
+def test_large_buckets_split_and_meet_in_blocks(spark, monkeypatch, rows_in_a_task):
+    monkeypatch.setattr(near_copies, "GROUP_ROWS", rows_in_a_task)
     monkeypatch.setattr(near_copies, "SMALL", 4)
     monkeypatch.setattr(near_copies, "SPLITS", 3)
     monkeypatch.setattr(near_copies, "BLOCK", 10)
