@@ -14,8 +14,6 @@ Two counter shapes exist:
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -209,7 +207,3 @@ def resolve_regions(city_counters: DataFrame, regions: DataFrame, code_col: str
     return decided.withColumn("pro", F.when(known, F.col("_pname"))).withColumn("city", city).drop(
         "_p2", "_p4", "_pcode", "_pname", "_children", "_decider"
     )
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

@@ -34,8 +34,11 @@ POSTING_COLUMNS = ["file_name", "line_no", "headcount", "job_classes", "job_titl
 
 
 def dedupe_lines(df: DataFrame) -> DataFrame:
-    """One row per ``(file_name, line_no)``; copies of a row are identical."""
-    return df.dropDuplicates(["file_name", "line_no"])
+    """One row per ``(file_name, line_no)``; copies of a row are identical.
+
+    All columns are the key, so the rows are hashed and not sorted.
+    """
+    return df.distinct()
 
 
 def normalize_education(col):

@@ -1,6 +1,7 @@
 """Demand jobs: posting lines in, dashboard counters out.
 
 Every job takes the folder holding the Parquet tables and returns a DataFrame.
+Jobs that publish a table write it to ``out_dir``, by default a new scratch folder.
 The ``*_SQL`` constants state the same results in DuckDB SQL over views named
 after the tables; the tests compare both.
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from jobpulse.operators import demand as D
 from jobpulse.operators.postings import parse_postings, posting_rejects, salary_bands, with_salary
+from jobpulse.session import scratch_path, stored
 from jobpulse.sources.tables import read_table
 
 METRICS = D.METRICS
@@ -41,9 +43,9 @@ def posting_fields_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_postings(posting_lines(spark, tables_dir))
 
 
-def posting_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every refused line with its reason and field count."""
-    return posting_rejects(posting_lines(spark, tables_dir))
+def posting_rejects_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every refused line with its reason and field count, written to a quarantine table."""
+    return stored(posting_rejects(posting_lines(spark, tables_dir)), out_dir or scratch_path(spark, "posting-rejects"))
 
 
 def salary_bands_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,11 +53,6 @@ def salary_bands_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return salary_bands(parse_postings(posting_lines(spark, tables_dir)))
 
 
-def write_quarantine(rejects: DataFrame, path: str) -> None:
-    """Write rejected lines as a Parquet table (replacing an earlier run's)."""
-    rejects.write.mode("overwrite").parquet(path)
-
-
 # ---------------------------------------------------------------- counters
 
 
@@ -109,14 +106,11 @@ def backfill_counters(earlier_docs: DataFrame, deltas: DataFrame) -> DataFrame:
     return merged.select("collection", "type", "count", *[F.when(is_salary, F.col(c)).alias(c) for c in D.BAND_COLUMNS])
 
 
-def demand_counters_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def demand_counters_backfill_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merged totals, written as a new store table with a folder for each collection."""
     docs = read_table(spark, tables_dir, "counter_docs")
-    return backfill_counters(docs, demand_counters(banded_postings(spark, tables_dir)))
-
-
-def write_counter_store(counters: DataFrame, path: str) -> None:
-    """Write merged totals as a new store table, partitioned by collection."""
-    counters.write.mode("errorifexists").partitionBy("collection").parquet(path)
+    merged = backfill_counters(docs, demand_counters(banded_postings(spark, tables_dir)))
+    return stored(merged, out_dir or scratch_path(spark, "counter-store"), "collection")
 
 
 # ---------------------------------------------------------------- dashboard shapes
@@ -134,15 +128,11 @@ def top_job_classes_job(spark: SparkSession, tables_dir: str, n: int = 20) -> Da
     return D.top_counters(job_class_salary_profile_job(spark, tables_dir), n)
 
 
-def city_counter_names_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def city_counter_names_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """City counters with region names, published as a new table; the counters stay as they are."""
     counters = city_salary_profile_job(spark, tables_dir).withColumnRenamed("type", "city_code")
     named = D.resolve_regions(counters, read_table(spark, tables_dir, "region_codes"))
-    return named.select("city_code", "pro", "city", "count", *D.BAND_COLUMNS)
-
-
-def write_city_counter_names(named: DataFrame, path: str) -> None:
-    """Publish named city counters as a new table; the source counters stay as they are."""
-    named.write.mode("errorifexists").parquet(path)
+    return stored(named.select("city_code", "pro", "city", "count", *D.BAND_COLUMNS), out_dir or scratch_path(spark, "city-names"))
 
 
 def city_demand_top10_job(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:

@@ -2,6 +2,7 @@
 
 The full graph is built once per job from the skill sets of all distinct lines.
 Parameters default to the values the dashboards used (threshold 500, top 10).
+Exporting jobs write their files below ``out_dir``, by default a new scratch folder.
 """
 
 from __future__ import annotations
@@ -97,10 +98,13 @@ def skill_incident_subgraph_job(spark: SparkSession, tables_dir: str, seeds: lis
     return S.incident_subgraph(edges, vertices, names)
 
 
-def skill_vertex_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def skill_vertex_export_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every skill with its degree among the seeds' edges, written as a vertex CSV."""
     _, vertices, edges = _graph(spark, tables_dir)
     incident = S.incident_subgraph(edges, vertices, default_seeds(spark, tables_dir))
-    return S.vertices_with_degree(vertices, incident)
+    exported = cut_lineage(S.vertices_with_degree(vertices, incident))
+    graph_files.export_vertices(exported, f"{out_dir or scratch_path(spark, 'skill-vertices')}/vertices")
+    return exported
 
 
 def skill_threshold_sizes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,15 +112,31 @@ def skill_threshold_sizes_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return S.threshold_sizes(edges, EXPORTED_THRESHOLDS)
 
 
-def skill_graph_build_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The full graph without isolated skills, as described edges."""
-    _, vertices, edges = _graph(spark, tables_dir)
-    return S.describe_edges(edges, vertices)
+def skill_graph_build_export_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The full graph without isolated skills, as described edges.
+
+    Writes its vertex and edge CSV files and, as JSON in ``pairs``, how many pairs the lines gave.
+    """
+    out_dir = out_dir or scratch_path(spark, "skill-graph")
+    sets, vertices, edges = _graph(spark, tables_dir)
+    described = cut_lineage(S.describe_edges(edges, vertices))
+    export_graph(described, out_dir)
+    S.pair_total(sets).write.json(f"{out_dir}/pairs")
+    return described
 
 
-def skill_graph_weight_sweep_job(spark: SparkSession, tables_dir: str, thresholds: list[int] | None = None) -> DataFrame:
+def _weight_sweep(spark: SparkSession, tables_dir: str, thresholds: list[int]) -> DataFrame:
     _, vertices, edges = _graph(spark, tables_dir)
-    return S.weight_sweep(edges, vertices, thresholds or SWEEP_THRESHOLDS)
+    return S.weight_sweep(edges, vertices, thresholds)
+
+
+def skill_graph_weight_sweep_job(
+    spark: SparkSession, tables_dir: str, thresholds: list[int] | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """The described edges of each threshold's cut, written as a vertex and an edge file per threshold."""
+    sweep = cut_lineage(_weight_sweep(spark, tables_dir, thresholds or SWEEP_THRESHOLDS))
+    export_sweep(sweep, out_dir or scratch_path(spark, "skill-sweep"))
+    return sweep
 
 
 # ---------------------------------------------------------------- exports
@@ -128,14 +148,6 @@ def export_graph(described: DataFrame, out_dir: str) -> None:
     graph_files.export_edges(described, f"{out_dir}/edges")
 
 
-def build_and_export(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
-    """Build the skill graph, export its files and report the pairs generated."""
-    sets = posting_skill_sets_job(spark, tables_dir)
-    report = S.pair_total(sets).first().asDict()
-    export_graph(skill_graph_build_export_job(spark, tables_dir), out_dir)
-    return report
-
-
 def endpoint_vertices(described: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Distinct endpoints of described edges: ``[by..], id, name, degree, label``."""
     by = by or []
@@ -145,14 +157,11 @@ def endpoint_vertices(described: DataFrame, by: list[str] | None = None) -> Data
 
 
 def export_sweep(sweep: DataFrame, out_dir: str) -> None:
-    """One vertex file and one edge file per threshold, partitioned by threshold."""
-    verts = endpoint_vertices(sweep, ["threshold"])
-    verts.select("threshold", "id", "label", "name", "degree").write.mode("errorifexists").partitionBy("threshold").option(
-        "header", True
-    ).csv(f"{out_dir}/vertices")
-    sweep.select(
-        "threshold", F.col("src").alias("Source"), F.col("dst").alias("Target"), "weight", F.col("weight").alias("label")
-    ).write.mode("errorifexists").partitionBy("threshold").option("header", True).csv(f"{out_dir}/edges")
+    """One vertex file and one edge file per threshold, in a folder for each threshold."""
+    vertices = endpoint_vertices(sweep, ["threshold"]).select("threshold", "id", "label", "name", "degree")
+    edges = sweep.select("threshold", F.col("src").alias("Source"), F.col("dst").alias("Target"), "weight", F.col("weight").alias("label"))
+    for name, rows in (("vertices", vertices), ("edges", edges)):
+        rows.repartition("threshold").write.partitionBy("threshold").options(header=True, escape='"').csv(f"{out_dir}/{name}")
 
 
 def export_gexf_cuts(sweep: DataFrame, out_dir: str, thresholds: list[int]) -> dict[int, str]:
@@ -191,14 +200,10 @@ def skill_graph_gexf_read_job(spark: SparkSession, tables_dir: str, thresholds:
     """
     thresholds = thresholds or EXPORTED_THRESHOLDS
     out_dir = scratch_path(spark, "skill-gexf")
-    folders = export_gexf_cuts(skill_graph_weight_sweep_job(spark, tables_dir, thresholds), out_dir, thresholds)
+    folders = export_gexf_cuts(_weight_sweep(spark, tables_dir, thresholds), out_dir, thresholds)
     return read_gexf_cuts(spark, folders)
 
 
-def write_vertex_export(vertices: DataFrame, path: str) -> None:
-    graph_files.export_vertices(vertices, path)
-
-
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 # Skill sets of every distinct line, with JVM split semantics on ',' and ';'.

@@ -71,6 +71,12 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Write ``df`` as a new Parquet table and return the rows read from it."""
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint to the shared folder (never a local checkpoint)."""
     checkpoint_root(df.sparkSession)
