@@ -2,13 +2,17 @@
 
 Texts are brought to templates: a number, a name (a capitalised word within a
 sentence) and a unit after a number each become a typed placeholder. Windows of
-template words are matched by a hash join. For matched places the values behind
-the placeholders are compared: a question with new parameters replaces the same
-value by the same value everywhere, so an inconsistent place does not count.
+template words are matched by a hash join, and so are windows of the words as
+they stand: a window of little but placeholders is found only that way. For
+matched places the values behind the placeholders are compared: a question with
+new parameters replaces the same value by the same value everywhere, so an
+inconsistent place does not count.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +20,7 @@ from jobpulse.llm.columns import with_computed
 from jobpulse.session import bounded_broadcast, cut_lineage
 
 WINDOW = 6  # template words
-MAX_SLOTS = 3  # placeholders in a window; more would match any list of names or numbers
+MAX_SLOTS = 3  # placeholders in a window that may hold other values; more would match any list of names or numbers
 MIN_COVERED = 0.5  # share of a question's windows that a document must hold
 BROADCAST_ROWS = 1_000_000  # about 32 bytes each
 
@@ -42,29 +46,47 @@ def _is_number(word: Column) -> Column:
     return F.substring(word, 1, 1).between("0", "9")
 
 
-def _kinds(words: Column) -> Column:
+def _unmarked(word: Column) -> Column:
+    return F.translate(word, NAME_MARK, "")
+
+
+def _kinds(words: Column, literals: Column) -> Column:
     """Hash of each word, or the placeholder it becomes."""
 
     def kind(word: Column, at: Column) -> Column:
         unit = word.isin(UNITS) & (at > 0) & _is_number(F.get(words, at - 1))
         slot = F.when(F.startswith(word, F.lit(NAME_MARK)), NAME).when(_is_number(word), NUMBER).when(unit, UNIT)
-        return F.coalesce(slot.cast("long"), F.xxhash64(word))
+        return F.coalesce(slot.cast("long"), F.get(literals, at))
 
     return F.transform(words, kind)
 
 
 def _templates(texts: DataFrame) -> DataFrame:
-    """``texts`` with ``words`` and ``kinds`` in place of ``body``."""
+    """``texts`` with ``words``, their hashes ``literals`` and their ``kinds`` in place of ``body``."""
     worded = with_computed(texts, words=template_words(F.col("body"))).drop("body")
-    return with_computed(worded, kinds=_kinds(F.col("words")))
+    hashed = with_computed(worded, literals=F.transform("words", lambda w: F.xxhash64(_unmarked(w))))
+    return with_computed(hashed, kinds=_kinds(F.col("words"), F.col("literals")))
+
+
+def _windows(length: int) -> Column:
+    """``at, n_slots, template, literal`` of each run of ``length`` words."""
+    count = F.size("kinds") - length + 1
+    of = lambda hashes, i: [F.get(hashes, i + k) for k in range(length)]
+    window = lambda i: F.struct(
+        i.alias("at"),
+        sum((k.between(min(SLOTS), max(SLOTS)).cast("int") for k in of("kinds", i)), F.lit(0)).alias("n_slots"),
+        F.xxhash64(*of("kinds", i)).alias("template"),
+        F.xxhash64(*of("literals", i)).alias("literal"),
+    )
+    return F.when(count > 0, F.transform(F.sequence(F.lit(0), F.greatest(count - 1, F.lit(0))), window))
 
 
-def _window_hashes(kinds: Column, window: int) -> Column:
-    count = F.size(kinds) - window + 1
-    return F.when(
-        count > 0,
-        F.transform(F.sequence(F.lit(0), F.greatest(count - 1, F.lit(0))), lambda i: F.xxhash64(*[F.get(kinds, i + k) for k in range(window)])),
-    )
+def _window_hashes(texts: DataFrame, length: int, *kept: str) -> DataFrame:
+    """``kept, at, hash``: each window by its words and, with enough words beside its placeholders, by its template."""
+    most = max(0, MAX_SLOTS - max(0, WINDOW - length))
+    # without placeholders both hashes are the same
+    hashes = F.when(F.col("n_slots").between(1, most), F.array("template", "literal")).otherwise(F.array("literal"))
+    return texts.select(*kept, F.inline(_windows(length))).select(*kept, "at", F.explode(hashes).alias("hash"))
 
 
 def benchmark_leaks(
@@ -81,29 +103,26 @@ def benchmark_leaks(
 
     ``covered`` is the share of the question's windows found; ``reworded`` says
     that at least one number, name or unit differs. ``text_key`` tells rows with the same or no
-    id apart. Questions of fewer words than a window are too short to search
-    for. Null and empty texts hold nothing; questions with a null id are
+    id apart. A question of fewer words than a window is one window as a whole.
+    Null and empty texts hold nothing; questions with a null id are
     reported with it; repeated rows give one pair.
     """
-    items = (
+    items = cut_lineage(
         _templates(benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("body")))
-        .select("item", F.col("words").alias("item_words"), "kinds")
-        .withColumn("n_windows", F.size("kinds") - window + 1)
-        .where("n_windows > 0")
+        .withColumnRenamed("words", "item_words")
+        .where(F.size("item_words") > 0)
+        .withColumn("length", F.least(F.size("kinds"), F.lit(window)))
+        .withColumn("n_windows", F.size("kinds") - F.col("length") + 1)
         .dropDuplicates(["item", "item_words"])
     )
-    slots = lambda at: F.size(F.filter(F.slice("kinds", at + 1, window), lambda k: k.isin(*SLOTS)))
-    wanted = (
-        items.select("item", "kinds", "n_windows", F.posexplode(_window_hashes(F.col("kinds"), window)).alias("item_at", "hash"))
-        .where(slots(F.col("item_at")) <= MAX_SLOTS)
-        .select("item", "n_windows", "item_at", "hash")
-    )
+    lengths = sorted(r["length"] for r in items.select("length").distinct().collect()) or [window]  # from 1 to ``window``
+    of_lengths = lambda made: reduce(DataFrame.unionAll, map(made, lengths))
+    wanted = of_lengths(lambda n: _window_hashes(items.where(F.col("length") == n), n, "item", "length", "n_windows")).withColumnRenamed("at", "item_at")
     keyed = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body"), F.xxhash64(text_col).alias("text_key"))
+    templates = _templates(keyed)
     found = (
-        _templates(keyed)
-        .select("id", "text_key", F.posexplode(_window_hashes(F.col("kinds"), window)).alias("at", "hash"))
-        .join(bounded_broadcast(wanted, BROADCAST_ROWS), "hash")
-        .groupBy("id", "text_key", "item", "n_windows")
+        of_lengths(lambda n: _window_hashes(templates, n, "id", "text_key").join(bounded_broadcast(wanted.where(F.col("length") == n), BROADCAST_ROWS), "hash"))
+        .groupBy("id", "text_key", "item", "length", "n_windows")
         .agg(F.collect_set(F.struct("item_at", "at")).alias("places"))
         .where(F.size(F.array_distinct(F.col("places.item_at"))) >= min_covered * F.col("n_windows"))
     )
@@ -115,18 +134,18 @@ def benchmark_leaks(
         F.col("id").eqNullSafe(F.col("found_id")) & (F.col("text_key") == F.col("found_key")),
         "left_semi",
     ).select(F.col("id").alias("words_id"), F.col("text_key").alias("words_key"), template_words(F.col("body")).alias("words")).dropDuplicates(["words_id", "words_key"])
-    value = lambda words, at: F.get(F.col(words), at)
+    value = lambda words, at: _unmarked(F.get(F.col(words), at))
     place = (
         found.join(their_words, F.col("id").eqNullSafe(F.col("words_id")) & (F.col("text_key") == F.col("words_key")))
         .join(items.select(F.col("item").alias("its_item"), "item_words", "kinds"), F.col("item").eqNullSafe(F.col("its_item")))
-        .select("id", "text_key", "item", "n_windows", "item_words", "words", "kinds", F.explode("places").alias("place"))
+        .select("id", "text_key", "item", "length", "n_windows", "item_words", "words", "kinds", F.explode("places").alias("place"))
         .select(
             "id", "text_key", "item", "n_windows", "place.item_at", (F.col("place.at") - F.col("place.item_at")).alias("shift"),
             F.filter(
                 F.transform(
-                    F.sequence(F.lit(0), F.lit(window - 1)),
+                    F.sequence(F.lit(0), F.col("length") - 1),
                     lambda k: F.struct(
-                        value("kinds", F.col("place.item_at") + k).alias("kind"),
+                        F.get("kinds", F.col("place.item_at") + k).alias("kind"),
                         value("item_words", F.col("place.item_at") + k).alias("theirs"),
                         value("words", F.col("place.at") + k).alias("ours"),
                     ),

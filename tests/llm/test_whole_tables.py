@@ -132,9 +132,9 @@ QUESTIONS = [
 ]
 
 
-def leaks_of(spark, texts):
+def leaks_of(spark, texts, questions=QUESTIONS):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    items = spark.createDataFrame(QUESTIONS, "item_id long, text string")
+    items = spark.createDataFrame(questions, "item_id long, text string")
     return {(r["doc_id"], r["item_id"]): r["reworded"] for r in benchmark_leaks.benchmark_leaks(docs, items).collect()}
 
 
@@ -146,6 +146,15 @@ def test_leaks_are_found_also_with_other_values(spark):
     assert leaks_of(spark, texts) == {(0, 1): False, (1, 1): True}
 
 
+def test_leaks_of_short_questions_and_of_many_numbers_are_found(spark):
+    questions = [(1, "What is 15 + 27 + 33 - 8?"), (2, "Who discovered radium?"), (3, "What is 5 times 7?"), (4, "Did Anna, Bert, Carl, Dora, Emil and Fred meet?")]
+    texts = [
+        "So we ask: What is 15 + 27 + 33 - 8? It is 67.", "What is 15 + 27 + 33 - 9?", "Who discovered radium? Who discovered gold?", "what is 6 times 8",
+        "Who discovered it?", f"{prose(6, 30)}. Did Anna, Bert, Carl, Dora, Emil and Fred meet?", "Did Gina, Hugo, Ida, Jan, Kim and Lea meet?",
+    ]
+    assert leaks_of(spark, texts, questions) == {(0, 1): False, (2, 2): False, (3, 3): True, (5, 4): False}
+
+
 def test_dropping_leaks_keeps_clean_documents(spark, docs):
     items = spark.createDataFrame([*QUESTIONS, (3, prose(25, 120))], "item_id long, text string")
     left = benchmark_leaks.drop_leaks(docs, items)
