@@ -14,9 +14,10 @@ from jobpulse.llm.language_id import identify_languages, learn_languages
 from jobpulse.llm.license_scan import scan_licenses
 from jobpulse.llm.near_copies import near_copies
 from jobpulse.llm.repeated_spans import remove_repeated
-from jobpulse.llm.shards import shard_records
+from jobpulse.llm.shards import write_shards
 from jobpulse.llm.text_scores import score_texts
 from jobpulse.llm.url_filter import judge_urls
+from jobpulse.session import scratch_path
 from jobpulse.sources.tables import read_table
 
 
@@ -25,15 +26,24 @@ def exact_copies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return copy_decisions(read_table(spark, tables_dir, "documents"))
 
 
+RECORD_BYTES = 64  # of a document's columns beside its text
+
+
 def shuffled_shards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's place in eight shuffled shards whose row counts differ by one at most."""
-    records = read_table(spark, tables_dir, "documents").select(
+    """Writes eight shuffled shards whose row counts differ by one at most, and lists the documents read from them."""
+    docs = read_table(spark, tables_dir, "documents")
+    path = scratch_path(spark, "shards")
+    text_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    write_shards(docs, path, shards=8, record_bytes=text_bytes + RECORD_BYTES, seed=17)
+    return spark.read.parquet(path).select(
         "doc_id",
-        (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+        (text_bytes + 1).alias("size"),
         F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    placed = shard_records(records, shards=8, record_bytes=F.lit(64), seed=17, bucket_bytes=1 << 20)
-    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def benchmark_leaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,13 +8,14 @@ import math
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from jobpulse.llm import benchmark_leaks, bpe, exact_copies, language_id, license_scan, near_copies, repeated_spans, shards, text_scores, url_filter
+from jobpulse.llm import benchmark_leaks, bpe, exact_copies, jobs, language_id, license_scan, near_copies, repeated_spans, shards, text_scores, url_filter
 
 SCHEMA = "doc_id long, text string, lang string, source string, lang_pred string, _id string"
 WORDS = [a + b for a in ("ba", "ku", "ri", "mo", "te", "sal") for b in ("n", "lo", "dar", "mi", "pe", "x", "ton")]
@@ -96,6 +97,27 @@ def test_shards_are_written_in_order(spark, docs, rows, scratch_dir):
         assert sorted(slots) == list(range(len(slots)))
 
 
+def test_shard_files_follow_the_slots(spark, docs, scratch_dir):
+    path = f"{scratch_dir}/shards"
+    shards.write_shards(docs, path, 2, F.lit(100), bucket_bytes=500)
+    for shard in range(2):
+        folder = f"{path}/shard={shard}"
+        files = sorted(f for f in os.listdir(folder) if f.endswith(".parquet"))
+        slots = [r["slot"] for f in files for r in spark.read.parquet(f"{folder}/{f}").coalesce(1).collect()]
+        assert len(files) > 1 and slots == list(range(len(slots)))
+
+
+def test_shard_listing_is_read_from_written_shards(spark, docs, rows, scratch_dir):
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    placed = jobs.shuffled_shards_job(spark, scratch_dir)
+    files = placed.inputFiles()
+    assert files and all("/shard=" in f for f in files)
+    written = spark.read.parquet(files[0].rpartition("/shard=")[0])
+    assert Counter((r["doc_id"], r["text"], r["lang"]) for r in written.collect()) == Counter(r[:3] for r in rows)
+    got = Counter((r["doc_id"], r["size"], r["text_crc32"]) for r in placed.collect())
+    assert got == Counter((i, len((t or "").encode()) + 1, zlib.crc32((t or "").encode())) for i, t, *_ in rows)
+
+
 def shingles(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
