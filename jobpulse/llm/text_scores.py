@@ -3,9 +3,9 @@
 Counts of words and word pairs are gathered from the whole training text. A count
 is quantised to the level ``1 + floor(log2(count))``, and an n-gram of level 3 is put into the
 filter three times, marked 1, 2 and 3. Asking for 1, 2 and so on until the
-filter says no gives the level back. The filter has eight bits for each entry up
-to a fixed size, so that it can be broadcast; beyond it, rare n-grams are more
-often taken for seen, and none is left out.
+filter says no gives the level back. The filter has eight bits for each entry. While
+it is small it is broadcast; a larger one stays in segments, and the n-grams of the
+texts are sent to them.
 
 Beside the model's score there is an exact one from single words with add-one
 smoothing. Counts of the words that make up most of the text are
@@ -14,7 +14,7 @@ broadcast; those of all others meet their documents in a shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from jobpulse.llm.byte_text import ASCII_LOWER, BASE, buffers, mix, prefix_hashes, range_hashes, row_slices, words
-from jobpulse.llm.hash_counts import bucket_bits, count_hashes, shortened
+from jobpulse.llm.hash_counts import bucket_bits, bucket_bounds, count_hashes, shortened
+from jobpulse.session import cut_lineage
 
 FREQUENT_WORDS = 1_000_000  # of which exact counts are broadcast, 16 bytes each, at most
-FILTER_BITS = 1 << 30  # 128 MB, for word pairs and single words together
+FILTER_BITS = 1 << 30  # 128 MB, for word pairs and single words together; a larger filter is not broadcast
 ENTRY_BITS = 8
 PROBES = 4
 MAX_LEVEL = 48
@@ -56,10 +57,10 @@ def _bits(hashes: np.ndarray, level: int, probe: int, size: np.ndarray | int) ->
     return mix(hashes ^ np.uint64(level * PROBES + probe + 1)) % np.asarray(size, np.uint64)
 
 
-def filter_segment(hashes: np.ndarray, counts: np.ndarray, most_bits: int) -> bytes:
+def filter_segment(hashes: np.ndarray, counts: np.ndarray) -> bytes:
     """The part of the filter that holds these n-grams."""
     levels = np.frexp(counts.astype(np.float64))[1]  # 1 + floor(log2(count))
-    size = min(most_bits, max(64, int(levels.sum()) * ENTRY_BITS)) // 8 * 8
+    size = max(64, int(levels.sum()) * ENTRY_BITS)
     marks = np.zeros(size, dtype=bool)
     for level in range(1, int(levels.max(initial=0)) + 1):
         own = hashes[levels >= level]
@@ -79,8 +80,8 @@ class CountFilter:
         ends = np.cumsum([0, *[len(segments.get(b, b"")) for b in range(1 << bits)]])
         return bits, ends, np.frombuffer(b"".join(segments.get(b, b"") for b in range(1 << bits)), np.uint8)
 
-    def counts(self, hashes: np.ndarray) -> np.ndarray:
-        """0 for what was never seen, else the middle of the range that its level stands for."""
+    def levels(self, hashes: np.ndarray) -> np.ndarray:
+        """Level of each n-gram, 0 for what was never seen."""
         bucket = (hashes >> np.uint64(64 - self.bits)).astype(np.int64)
         low = self.ends[bucket]
         size = (self.ends[bucket + 1] - low).astype(np.uint64) * np.uint64(8)
@@ -94,13 +95,61 @@ class CountFilter:
             if not len(live):
                 break
             levels[live] = level
-        return np.where(levels > 1, 1.5 * 2.0 ** (levels - 1), levels)
+        return levels
+
+
+def middle(levels: np.ndarray) -> np.ndarray:
+    """The middle of the range of counts that each level stands for."""
+    return np.where(levels > 1, 1.5 * 2.0 ** (levels - 1), levels)
 
 
 def _totals(values: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
     return np.bincount(rows, weights=values, minlength=n)
 
 
+def _ngrams(bodies: pa.ChunkedArray, bits: int) -> list[np.ndarray]:
+    """Sorted different hashes of the words, an end among them, and of the word pairs of some texts."""
+    found = [[shortened(np.array([END]), bits)], [np.zeros(0, np.uint64)]]
+    for chunk in bodies.chunks:
+        data, offsets = buffers(chunk)
+        for a, b in row_slices(offsets):
+            here, rows = tokens(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
+            found[0].append(np.unique(shortened(here, bits)))
+            found[1].append(np.unique(shortened(pairs(here, rows)[0], bits)))
+    return [np.unique(np.concatenate(parts)) for parts in found]
+
+
+def _levels_by_group(texts: DataFrame, segments: DataFrame, bits: int) -> DataFrame:
+    """``text_group, bucket, words, pairs``: levels of each group's n-grams in the order of ``_ngrams``, a byte each."""
+    low = np.uint64(32 - min(bits, 32))
+
+    def ask(table: pa.Table) -> pa.Table:
+        asked = _ngrams(table.column("body"), bits)
+        bounds = [bucket_bounds(hashes, bits) for hashes in asked]
+        buckets = np.flatnonzero(np.diff(bounds[0]) + np.diff(bounds[1]))
+        packed = [pa.array([(h[at[b] : at[b + 1]] >> low).astype(np.uint32).tobytes() for b in buckets], pa.binary()) for h, at in zip(asked, bounds)]
+        group = np.full(len(buckets), table.column("text_group")[0].as_py(), np.int32)
+        return pa.table([pa.array(group), pa.array(buckets.astype(np.int32)), *packed], names=["text_group", "bucket", "words", "pairs"])
+
+    def answer(asked: pa.Table, own: pa.Table) -> pa.Table:
+        if not asked.num_rows:
+            return asked
+        bucket = asked.column("bucket")[0].as_py()
+        segment = dict(zip(own.column("n").to_pylist(), own.column("segment").to_pylist()))
+        answers = []
+        for n, name in enumerate(("words", "pairs")):
+            blocks = asked.column(name).to_pylist()
+            hashes = np.frombuffer(b"".join(blocks), np.uint32).astype(np.uint64) << low | np.uint64(bucket << (64 - bits))
+            levels = CountFilter(*CountFilter.join(bits, {bucket: segment.get(n, b"")})).levels(hashes).astype(np.uint8).tobytes()
+            ends = np.cumsum([0, *[len(block) // 4 for block in blocks]])
+            answers.append(pa.array([levels[a:b] for a, b in zip(ends[:-1], ends[1:])], pa.binary()))
+        return pa.table([asked.column("text_group"), asked.column("bucket"), *answers], names=["text_group", "bucket", "words", "pairs"])
+
+    schema = "text_group int, bucket int, words binary, pairs binary"
+    asked = texts.groupBy("text_group").applyInArrow(ask, schema)
+    return asked.groupBy("bucket").cogroup(segments.groupBy("bucket")).applyInArrow(answer, schema)
+
+
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text", kept: list[str] = ()) -> DataFrame:
     """``id_col``, the ``kept`` columns and ``n_tokens, n_known, train_tokens, base_score, score`` for each input row.
 
@@ -122,22 +171,24 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
         often = counts * (FREQUENT_WORDS >> bits) >= counts.sum()
         return {
             "different": len(hashes), "total": int(counts.sum()), "frequent": hashes[often].tobytes(),
-            "times": counts[often].astype(np.int64).tobytes(), "segment": filter_segment(shortened(hashes, bits), counts, FILTER_BITS >> bits + 2),
+            "times": counts[often].astype(np.int64).tobytes(), "segment": filter_segment(shortened(hashes, bits), counts),
         }
 
     def pairs_seen(hashes: np.ndarray, counts: np.ndarray, bucket: int) -> dict:
-        return {"segment": filter_segment(hashes, counts, 3 * (FILTER_BITS >> bits + 2))}
+        return {"segment": filter_segment(hashes, counts)}
 
     schema = "different bigint, total bigint, frequent binary, times binary, segment binary"
-    seen = count_hashes(training, "body", lambda data, offsets: tokens(data, offsets)[0], bits, words_seen, schema, short=False).collect()
-    pair_rows = count_hashes(training, "body", lambda data, offsets: pairs(*tokens(data, offsets))[0], bits, pairs_seen, "segment binary").collect()
+    word_rows = cut_lineage(count_hashes(training, "body", lambda data, offsets: tokens(data, offsets)[0], bits, words_seen, schema, short=False))
+    pair_rows = cut_lineage(count_hashes(training, "body", lambda data, offsets: pairs(*tokens(data, offsets))[0], bits, pairs_seen, "segment binary"))
+    segments = word_rows.select("bucket", F.lit(0).alias("n"), "segment").unionAll(pair_rows.select("bucket", F.lit(1).alias("n"), "segment"))
+    filter_bytes = segments.agg(F.sum(F.octet_length("segment").cast("long"))).first()[0] or 0
+    seen = word_rows.drop("segment").collect()
     different, total = sum(r["different"] for r in seen), sum(r["total"] for r in seen)
     seen.sort(key=lambda r: r["bucket"])
     frequent = np.frombuffer(b"".join(r["frequent"] for r in seen), np.uint64)
     times = np.frombuffer(b"".join(r["times"] for r in seen), np.int64)
     counted = spark.sparkContext.broadcast((frequent, times))
-    model = spark.sparkContext.broadcast([CountFilter.join(bits, {r["bucket"]: bytes(r["segment"]) for r in rows}) for rows in (seen, pair_rows)])
-    del seen, pair_rows
+    del seen
 
     def exact(found: np.ndarray) -> np.ndarray:
         """Counts of frequent words, and -1 for the others."""
@@ -170,19 +221,19 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
         .agg(F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(0)).alias("rare_known"), F.sum(F.col("n") * F.log10(F.col("c") + 1)).alias("rare_sum"))
     )
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        single, double = (CountFilter(*parts) for parts in model.value)
+    def score(batches: Iterator[pa.RecordBatch], single: Callable[[np.ndarray], np.ndarray], double: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
+        """Scores with the levels that ``single`` and ``double`` give for words and word pairs."""
         for batch in batches:
             data, offsets = buffers(batch.column(2))
             for a, b in row_slices(offsets):
                 found, rows = tokens(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
                 different_here, which = np.unique(np.append(found, END), return_inverse=True)
                 times_exact = exact(different_here)[which[:-1]]
-                about = single.counts(shortened(different_here, bits))[which]
+                about = middle(single(shortened(different_here, bits)))[which]
                 pair, before = pairs(found, rows)
                 # the token before is the one at the place before, or an end
                 about_before = np.where(before == END, about[-1], np.concatenate([about[-1:], about[:-2]]))
-                together = double.counts(shortened(pair, bits))
+                together = middle(double(shortened(pair, bits)))
                 share = np.minimum(together / np.maximum(about_before, 1), 1)
                 chance = PAIR_WEIGHT * share + (1 - PAIR_WEIGHT) * (about[:-1] + 1) / (total + different + 1)
                 n = b - a
@@ -199,7 +250,29 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     own_fields = [f for f in scored.schema if f.name != "body"]
     names = [*[f.name for f in own_fields], "n_tokens", "frequent_known", "frequent_sum", "score"]
     schema = ", ".join([*[f"`{f.name}` {f.dataType.simpleString()}" for f in own_fields], "n_tokens long, frequent_known long, frequent_sum double, score double"])
-    all_texts = scored.mapInArrow(score, schema)
+    if filter_bytes * 8 <= FILTER_BITS:
+        parts = [{}, {}]
+        for row in segments.collect():
+            parts[row["n"]][row["bucket"]] = bytes(row["segment"])
+        model = spark.sparkContext.broadcast([CountFilter.join(bits, part) for part in parts])
+
+        def score_here(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from score(batches, *(CountFilter(*part).levels for part in model.value))
+
+        all_texts = scored.mapInArrow(score_here, schema)
+    else:
+        groups = 1 << bucket_bits(texts, "body")
+        grouped = scored.withColumn("text_group", F.pmod(F.xxhash64("id", "text_key"), F.lit(groups)).cast("int"))
+        levels = _levels_by_group(grouped.select("text_group", "body"), segments, bits)
+
+        def score_group(table: pa.Table, answers: pa.Table) -> pa.Table:
+            asked = _ngrams(table.column("body"), bits)
+            order = np.argsort(answers.column("bucket").to_numpy())
+            found = [np.frombuffer(b"".join(answers.column(c).take(pa.array(order)).to_pylist()), np.uint8).astype(np.int64) for c in ("words", "pairs")]
+            look_up = [lambda hashes, k=k: found[k][np.searchsorted(asked[k], hashes)] for k in (0, 1)]
+            return pa.Table.from_batches(score(table.drop_columns(["text_group"]).to_batches(), *look_up))
+
+        all_texts = grouped.groupBy("text_group").cogroup(levels.groupBy("text_group")).applyInArrow(score_group, schema)
     by_text = by_text.select(F.col("id").alias("rare_id"), F.col("text_key").alias("rare_key"), "rare_known", "rare_sum")
     joined = all_texts.join(by_text, F.col("id").eqNullSafe(F.col("rare_id")) & (F.col("text_key") == F.col("rare_key")), "left")
     return joined.select(

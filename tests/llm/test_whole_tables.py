@@ -235,6 +235,13 @@ def test_rare_words_are_counted_in_the_shuffle(docs, monkeypatch):
     assert every == {str(r) for r in text_scores.score_texts(docs, F.lit(True)).select("doc_id", "n_known", F.round("base_score", 4)).collect()}
 
 
+def test_scores_do_not_depend_on_how_large_a_filter_is_broadcast(docs, monkeypatch):
+    scores = lambda: Counter((r["doc_id"], r["n_tokens"], round(r["score"], 6)) for r in text_scores.score_texts(docs, F.col("doc_id") % 3 != 2).collect())
+    every = scores()
+    monkeypatch.setattr(text_scores, "FILTER_BITS", 1 << 12)
+    assert scores() == every
+
+
 def test_repeated_bytes_equal_brute_force(docs, rows):
     some = docs.where("doc_id is not null")
     starts, cover = {}, {}
