@@ -10,6 +10,8 @@ occurs twice can hold a repeat.
 2. Cut the marked neighbourhoods out of the texts and bring those with the same
    hash together. Equal ones are settled at once, within a task even before the
    shuffle, so a passage that stands in most documents does not pile up.
+   Where very many share a hash, their windows are told apart by a hash of all
+   their bytes instead, and only the earliest of each task is sent on.
 3. Radix-sort the windows of the others from the most significant bytes on,
    keeping groups of two or more, until ``length`` bytes are compared.
 """
@@ -30,6 +32,7 @@ LENGTH = 100
 GRAM = 32  # bytes of the short strings whose smallest hash names a window
 BITMAP_BITS = 1 << 28  # 32 MB; a fuller bitmap costs work, never a result
 PART_BYTES = 1 << 20  # of neighbourhoods compared at once
+CROWD = 10_000  # neighbourhoods with one smallest hash that a task may compare, about 40 MB
 NO_ID = (1 << 63) - 1
 
 
@@ -92,6 +95,18 @@ def earlier_equal(data: np.ndarray, at: np.ndarray, group: np.ndarray, place: np
     return left[place[left] > earliest]
 
 
+def first_and_later(doc: np.ndarray, start: np.ndarray, text_key: np.ndarray, *content: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Indexes of the first of each set with equal content, and of those that stand later than an equal one."""
+    order = np.lexsort((start, doc, *content))
+    doc, start, text_key = doc[order], start[order], text_key[order]
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = np.any([c[order][1:] != c[order][:-1] for c in content], axis=0)
+    first = np.flatnonzero(new)[np.cumsum(new) - 1] if len(order) else np.zeros(0, np.int64)
+    later = (doc != doc[first]) | (start != start[first])
+    # rows repeated with the same id stand at the same place: neither is the later one, and one answers for both
+    return order[new | (~later & (text_key != text_key[first]))], order[later]
+
+
 class Cuts:
     """Neighbourhoods cut out of texts: the windows from ``start`` on that share one smallest hash."""
 
@@ -105,13 +120,7 @@ class Cuts:
         """Indexes of the first of each set of equal cuts, and of those that stand later than an equal one."""
         f = self.fields
         content = range_hashes(prefix_hashes(self.data), self.at[:-1], self.at[1:])
-        order = np.lexsort((f["start"], f["doc"], f["size"], content))
-        content, size, doc, start = content[order], f["size"][order], f["doc"][order], f["start"][order]
-        new = np.concatenate([[True], (content[1:] != content[:-1]) | (size[1:] != size[:-1])])[: len(order)]
-        first = np.flatnonzero(new)[np.cumsum(new) - 1] if len(order) else np.zeros(0, np.int64)
-        later = (doc != doc[first]) | (start != start[first])
-        # rows repeated with the same id stand at the same place: neither is the later one, and one answers for both
-        return order[new | (~later & (f["text_key"][order] != f["text_key"][order][first]))], order[later]
+        return first_and_later(f["doc"], f["start"], f["text_key"], f["size"], content)
 
     def by_name(self, size: int) -> Iterator[Cuts]:
         """These cuts in parts of about ``size`` bytes; those of one name stay together."""
@@ -123,6 +132,14 @@ class Cuts:
         for low, high in zip(first, np.append(first[1:], len(order))):
             yield self.take(order[low:high])
 
+    def windows(self, length: int) -> tuple[np.ndarray, ...]:
+        """Hash of its bytes, document, start and text key of each window."""
+        n = self.fields["size"] - length + 1
+        owner = np.repeat(np.arange(len(n)), n)
+        within = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)
+        at = self.at[owner] + within
+        return range_hashes(prefix_hashes(self.data), at, at + length), self.fields["doc"][owner], self.fields["start"][owner] + within, self.fields["text_key"][owner]
+
     def take(self, which: np.ndarray) -> Cuts:
         size = self.fields["size"][which]
         ends = np.cumsum(size)
@@ -131,6 +148,7 @@ class Cuts:
 
 
 SPAN_FIELDS = ("doc", "text_key", "start", "size")
+CROWD_FIELDS = {"content": np.uint64, "doc": np.int64, "start": np.int64, "text_key": np.int64}
 
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
@@ -159,9 +177,11 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def mark(hashes: np.ndarray, counts: np.ndarray, bucket: int) -> dict:
         marks = np.zeros(segment, dtype=bool)
         marks[(hashes[counts > 1] >> np.uint64(32 - min(bits, 32))) % np.uint64(segment)] = True
-        return {"marks": np.packbits(marks).tobytes()}
+        return {"marks": np.packbits(marks).tobytes(), "crowded": hashes[counts > crowd].tobytes()}
 
-    rows = count_hashes(texts, "body", names_of, bits, mark, "marks binary").collect()  # BITMAP_BITS in all
+    crowd = CROWD
+    rows = count_hashes(texts, "body", names_of, bits, mark, "marks binary, crowded binary").collect()  # BITMAP_BITS in all, and few names
+    crowded = docs.sparkSession.sparkContext.broadcast(np.frombuffer(b"".join(row["crowded"] for row in rows), np.uint64))
     bitmap = np.zeros((1 << bits, (segment + 7) // 8), dtype=np.uint8)
     for row in rows:
         bitmap[row["bucket"]] = np.frombuffer(row["marks"], np.uint8)
@@ -171,13 +191,27 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         bit = (shortened(names, bits) >> np.uint64(32 - min(bits, 32))) % np.uint64(segment)
         return shared.value[names >> np.uint64(64 - bits), bit >> np.uint64(3)] >> (np.uint64(7) - (bit & np.uint64(7))).astype(np.uint8) & 1 > 0
 
-    columns = [*Cuts.FIELDS, "data", *[f"later_{c}" for c in SPAN_FIELDS]]
+    columns = [*Cuts.FIELDS, "data", *[f"later_{c}" for c in SPAN_FIELDS], *[f"crowd_{c}" for c in CROWD_FIELDS]]
+
+    def send_windows(content: np.ndarray, doc: np.ndarray, start: np.ndarray, text_key: np.ndarray) -> pa.RecordBatch:
+        """Single windows by the hash of their bytes: the earliest of each, and the ranges of the later ones."""
+        first, later = first_and_later(doc, start, text_key, content)
+        fields = {"content": content, "doc": doc, "start": start, "text_key": text_key, "size": np.full(len(doc), length)}
+        bounds, later_bounds = bucket_bounds(content[first], bits), bucket_bounds(content[later], bits)
+        buckets = np.flatnonzero(np.diff(bounds))
+        made = {c: [b""] * len(buckets) for c in columns}
+        for names, prefix, which, at in ((CROWD_FIELDS, "crowd_", first, bounds), (SPAN_FIELDS, "later_", later, later_bounds)):
+            for c in names:
+                values = fields[c][which]
+                made[prefix + c] = [values[at[b] : at[b + 1]].tobytes() for b in buckets]
+        return pa.RecordBatch.from_arrays([pa.array(buckets.astype(np.int32)), *[pa.array(made[c], pa.binary()) for c in columns]], names=["bucket", *columns])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, 2):
             ids, keys = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
             data, offsets = buffers(batch.column(2))
             found = {k: [] for k in ("name", "low", "size")}
+            crowds = []
             for low, high in window_slices(offsets, length):
                 inner = offsets[(offsets > low) & (offsets < high)] - low
                 _, smallest, inside = window_names(data[low:high], np.concatenate([[0], inner, [high - low]]), length, gram)
@@ -207,13 +241,21 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 cuts = Cuts(data[index], name=name[part], doc=ids[row[part]], text_key=keys[row[part]], start=low[part] - offsets[row[part]], size=size[part])
                 first, later = cuts.settle_equal()
                 own = cuts.take(first)
+                many = np.isin(shortened(own.fields["name"], bits), crowded.value)
+                if many.any():
+                    crowds.append(own.take(np.flatnonzero(many)).windows(length))
+                    own = own.take(np.flatnonzero(~many))
                 made["bucket"].append(int(bucket))
                 made["data"].append(own.data.tobytes())
                 for c, kind in Cuts.FIELDS.items():
                     made[c].append(own.fields[c].astype(kind).tobytes())
                 for c in SPAN_FIELDS:
                     made[f"later_{c}"].append(cuts.fields[c][later].astype(np.int64).tobytes())
+                for c in CROWD_FIELDS:
+                    made[f"crowd_{c}"].append(b"")
             yield pa.RecordBatch.from_arrays([pa.array(made["bucket"], pa.int32()), *[pa.array(made[c], pa.binary()) for c in columns]], names=["bucket", *columns])
+            if crowds:
+                yield send_windows(*map(np.concatenate, zip(*crowds)))
 
     def settle_part(cuts: Cuts, spans: dict[str, list[np.ndarray]]) -> None:
         first, later = cuts.settle_equal()
@@ -244,6 +286,11 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         joined = {c: b"".join(table.column(c).to_pylist()) for c in columns}
         cuts = Cuts(np.frombuffer(joined["data"], np.uint8), **{c: np.frombuffer(joined[c], kind) for c, kind in Cuts.FIELDS.items()})
         spans = {c: [np.frombuffer(joined[f"later_{c}"], np.int64)] for c in SPAN_FIELDS}
+        single = {c: np.frombuffer(joined[f"crowd_{c}"], kind) for c, kind in CROWD_FIELDS.items()}
+        _, later = first_and_later(single["doc"], single["start"], single["text_key"], single["content"])
+        for c in ("doc", "text_key", "start"):
+            spans[c].append(single[c][later])
+        spans["size"].append(np.full(len(later), length))
         for part in cuts.by_name(PART_BYTES):
             settle_part(part, spans)
         return pa.table([pa.array(np.concatenate(spans[c]).astype(np.int64)) for c in SPAN_FIELDS], names=["id", "text_key", "start", "size"])

@@ -242,7 +242,9 @@ def test_scores_do_not_depend_on_how_large_a_filter_is_broadcast(docs, monkeypat
     assert scores() == every
 
 
-def test_repeated_bytes_equal_brute_force(docs, rows):
+@pytest.mark.parametrize("crowd", [repeated_spans.CROWD, 3])
+def test_repeated_bytes_equal_brute_force(docs, rows, monkeypatch, crowd):
+    monkeypatch.setattr(repeated_spans, "CROWD", crowd)
     some = docs.where("doc_id is not null")
     starts, cover = {}, {}
     texts = sorted({(i, t or "") for i, t, *_ in rows if i is not None})
