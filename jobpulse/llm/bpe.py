@@ -23,13 +23,15 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 
-from jobpulse.llm.byte_text import SLICE_BYTES
+from jobpulse.llm.byte_text import SLICE_BYTES, portions
 
 # How byte-level tokenizers cut a text before merging; white space as Unicode defines it.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 
-KNOWN_PIECES = 600_000  # pieces a worker remembers the tokens of
+MEMORY_BYTES = 80 << 20  # of what a worker remembers about pieces it has met
+ENTRY_BYTES = 150  # of an entry with its key and value, on average
 KNOWN_LENGTH = 64
+NO_RANK = 1 << 60
 STREAM_STEP = 4096  # bytes between two looks for stable tokens
 PIECES_AT_ONCE = 100_000
 
@@ -62,27 +64,29 @@ def read_tokenizer(path: str) -> dict:
         "special": special,
         "text": {i: t for t, i in ids.items()} | {i: t.encode() for t, i in special.items()},
         "lookahead": max(map(len, made)),
-        "fits": {},
-        "known": {},
-        "prefixes": {b"": (b"", ())},
+        "memory": {"known": {}, "lasts": {}, "fits": {}},
     }
 
 
 class Encoder:
     def __init__(self, tables: dict) -> None:
         self.ids, self.tails, self.ranks, self.special = tables["ids"], tables["tails"], tables["ranks"], tables["special"]
-        self.lookahead, self.fits, self.known, self.prefixes = tables["lookahead"], tables["fits"], tables["known"], tables["prefixes"]
+        self.lookahead, self.memory = tables["lookahead"], tables["memory"]
+        self.known, self.lasts, self.fits = self.memory.values()
         self.pieces = regex.compile(PIECES)
         self.marks = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
 
     def merged(self, data: bytes) -> list[bytes]:
         """Apply the merges to a short string, always the first-ranked pair from the left."""
         parts = [data[i : i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(pair, 1 << 60), i) for i, pair in enumerate(zip(parts, parts[1:])))
-            if rank == 1 << 60:
-                break
+        ranks = [self.ranks.get(pair, NO_RANK) for pair in zip(parts, parts[1:])]
+        while ranks and (least := min(ranks)) < NO_RANK:
+            at = ranks.index(least)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del ranks[at]
+            for i in (at - 1, at):
+                if 0 <= i < len(ranks):
+                    ranks[i] = self.ranks.get((parts[i], parts[i + 1]), NO_RANK)
         return parts
 
     def follows(self, before: bytes, token: bytes) -> bool:
@@ -129,34 +133,36 @@ class Encoder:
             at -= len(ends[at])
         return path[::-1]
 
-    def short(self, data: bytes) -> tuple[bytes, tuple[int, ...]]:
-        """Last token and token ids of a short piece. Words share beginnings, so those are remembered."""
-        found = self.prefixes.get(data)
+    def last(self, data: bytes) -> int:
+        """Length of the last token of a short piece. Words share beginnings, so those are remembered."""
+        found = self.lasts.get(data)
         if found is None:
             first = len(data) - 1
             while first and data[first - 1 :] in self.tails:
                 first -= 1
-            while True:
-                if (number := self.ids.get(token := data[first:])) is not None:
-                    before, ids = self.short(data[:first])
-                    if not before or self.follows(before, token):
-                        break
+            while (token := data[first:]) not in self.ids or (first and not self.follows(data[first - self.last(data[:first]) : first], token)):
                 first += 1
-            found = self.prefixes[data] = token, (*ids, number)
+            found = self.lasts[data] = len(data) - first
         return found
 
+    def short(self, data: bytes) -> tuple[int, ...]:
+        ids, end = [], len(data)
+        while end:
+            first = end - self.last(data[:end])
+            ids.append(self.ids[data[first:end]])
+            end = first
+        return tuple(reversed(ids))
+
     def learn(self, piece: str) -> tuple[int, ...]:
         data = piece.encode("utf-8", "replace")
-        found = self.short(data)[1] if len(data) <= KNOWN_LENGTH else tuple(self.stream(data))
-        if len(self.prefixes) >= KNOWN_PIECES:
-            self.prefixes.clear()
-            self.prefixes[b""] = b"", ()
-        if len(self.known) >= KNOWN_PIECES:
+        if len(data) > KNOWN_LENGTH:
+            return tuple(self.stream(data))
+        if (len(self.known) + len(self.lasts) + len(self.fits)) * ENTRY_BYTES > MEMORY_BYTES:
             self.known.clear()
-        if len(self.fits) >= 4 * KNOWN_PIECES:
-            self.fits.clear()
-        if len(piece) <= KNOWN_LENGTH:
-            self.known[piece] = found
+            self.lasts.clear()
+            if len(self.fits) * ENTRY_BYTES > MEMORY_BYTES // 2:
+                self.fits.clear()
+        found = self.known[piece] = self.short(data)
         return found
 
     def _pieces(self, part: str) -> Iterator[list[str]]:
@@ -204,7 +210,7 @@ def token_round_trip(docs: DataFrame, tokenizer_path: str, text_col: str = "text
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(shared.value)
-        for batch in batches:
+        for batch in portions(batches, len(names)):
             first, size, ids, decoded = 0, 0, [], []
             for row in range(batch.num_rows):
                 text = batch.column(len(names))[row].as_py() or ""

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobpulse.llm.byte_text import SLICE_BYTES, buffers, portions, prefix_hashes, range_hashes, row_slices
+from jobpulse.llm.byte_text import SLICE_BYTES, buffers, mix, portions, prefix_hashes, range_hashes, row_slices
 from jobpulse.llm.hash_counts import bucket_bits, bucket_bounds, count_hashes, shortened
 
 LENGTH = 100
@@ -172,7 +172,8 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             edge = np.zeros(length - gram, np.uint64)
             largest = sliding(np.maximum, np.concatenate([edge, np.where(inside, smallest, 0), edge]), length - gram + 1)
             found.append(hashes[hashes == largest] if len(hashes) else hashes)
-        return np.concatenate(found) if found else np.zeros(0, np.uint64)
+        # smallest hashes crowd near zero; mixed again they spread over all buckets
+        return mix(np.concatenate(found)) if found else np.zeros(0, np.uint64)
 
     def mark(hashes: np.ndarray, counts: np.ndarray, bucket: int) -> dict:
         marks = np.zeros(segment, dtype=bool)
@@ -222,8 +223,9 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 windows = np.diff(np.append(first, len(smallest)))
                 kept = inside[first]
                 first, windows = first[kept], windows[kept]
-                kept = repeats(smallest[first])
-                found["name"].append(smallest[first[kept]])
+                name = mix(smallest[first])
+                kept = repeats(name)
+                found["name"].append(name[kept])
                 found["low"].append(first[kept] + low)
                 found["size"].append(windows[kept] + length - 1)
             if not found["name"]:
