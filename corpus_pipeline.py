@@ -22,28 +22,38 @@ from jobpulse.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in which a language can be told; those without any letter go."""
+    """Documents in which a language can be told; those without any letter go.
+
+    Null and empty texts have none. Where no document is labelled, no language
+    can be learned, and every text with a letter stays. Repeated rows are judged alike.
+    """
     found = identify_languages(docs, learn_languages(docs), kept=[F.struct("*").alias("row")])
-    return found.where(F.col("lang_pred") != UNDETERMINED).select("row.*")
+    return found.where((F.col("lang_pred") != UNDETERMINED) | F.col("row.text").rlike(r"\p{L}")).select("row.*")
 
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group with the same text but for white space."""
+    """One document of each group with the same text but for white space.
+
+    The smallest id stays, of repeated rows one; null counts as empty text.
+    """
     return drop_copies(docs)
 
 
 def one_of_each_near_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """One document of each group of near copies, that with the smallest id.
+
+    Texts without a word are no copies, and rows without an id stay.
+    """
     return keep_one_of_each(docs)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that hold no benchmark question."""
+    """Documents that hold no benchmark question; null and empty texts hold none."""
     return drop_leaks(docs, read_table(spark, tables_dir, "benchmark"))
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Each document with its ``token_ids``, its text decoded from them."""
+    """Each document with its ``token_ids``, its text decoded from them; a null text has no token and becomes empty."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokens = token_round_trip(docs, tokenizer, kept=[F.struct(*[c for c in docs.columns if c not in ("text", "token_ids")]).alias("row")])
     return tokens.select("row.*", F.col("decoded").alias("text"), "token_ids")
