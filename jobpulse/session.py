@@ -66,9 +66,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_scratch_paths: set[str] = set()  # folders named by this process
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name below the checkpoint root, unique to this call."""
-    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    _scratch_paths.add(path)
+    return path
+
+
+def drop_scratch(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``scratch_path`` named in this process, once nothing reads it any more."""
+    if path not in _scratch_paths:
+        raise ValueError(f"{path} is no scratch folder of this process")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    _scratch_paths.discard(path)
 
 
 def stored(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
