@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,8 @@ from jobpulse.llm.repeated_spans import remove_repeated
 from jobpulse.llm.shards import write_shards
 from jobpulse.llm.text_scores import score_texts
 from jobpulse.llm.url_filter import judge_urls
-from jobpulse.session import scratch_path
+from jobpulse.llm.vector_codes import vector_codes
+from jobpulse.session import bounded_broadcast, cut_lineage, scratch_path
 from jobpulse.sources.tables import read_table
 
 
@@ -116,3 +118,21 @@ def text_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-probability of each document, learned from six sevenths of them; the rest is held out."""
     docs = read_table(spark, tables_dir, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2)
     return score_texts(docs, ~F.coalesce("held_out", F.lit(False)), kept=["held_out"])
+
+
+LABELS_AT_ONCE = 1_000_000
+
+
+def vector_codes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding as eight codebook entries, with its error and that of all embeddings with its label."""
+    coded, books = vector_codes(read_table(spark, tables_dir, "embeddings"), kept=["vec_id", "label"])
+    coded = cut_lineage(coded)
+    by_label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digits = F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0"))
+    return coded.join(bounded_broadcast(by_label, LABELS_AT_ONCE), F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id",
+        F.array_join(digits, "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()).alias("codebooks_sha256"),
+    )
