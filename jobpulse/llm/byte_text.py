@@ -93,10 +93,10 @@ def portions(batches: Iterator[pa.RecordBatch], text_column: int) -> Iterator[pa
             yield batch.slice(first, last - first)
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts, ends and row numbers of the runs without white space, in order."""
+def words(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and row numbers of the runs without white space (or other ``breaks``), in order."""
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = ~IS_SPACE[data]
+    inside[1:-1] = ~breaks[data]
     begins = inside[1:-1] & ~inside[:-2]
     cuts = offsets[1:-1]
     cuts = cuts[cuts < len(data)]

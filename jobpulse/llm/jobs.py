@@ -14,6 +14,7 @@ from jobpulse.llm.exact_copies import copy_decisions
 from jobpulse.llm.language_id import identify_languages, learn_languages
 from jobpulse.llm.license_scan import scan_licenses
 from jobpulse.llm.near_copies import near_copies
+from jobpulse.llm.ranked_search import best_documents
 from jobpulse.llm.repeated_spans import remove_repeated
 from jobpulse.llm.shards import write_shards
 from jobpulse.llm.text_scores import score_texts
@@ -136,3 +137,8 @@ def vector_codes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "label_error",
         F.lit(hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()).alias("codebooks_sha256"),
     )
+
+
+def best_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark question best."""
+    return best_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
