@@ -17,6 +17,7 @@ from jobpulse.llm.near_copies import near_copies
 from jobpulse.llm.ranked_search import best_documents
 from jobpulse.llm.repeated_spans import remove_repeated
 from jobpulse.llm.shards import write_shards
+from jobpulse.llm.similar_signatures import similar_documents
 from jobpulse.llm.text_scores import score_texts
 from jobpulse.llm.url_filter import judge_urls
 from jobpulse.llm.vector_codes import vector_codes
@@ -142,3 +143,9 @@ def vector_codes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def best_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten documents that match each benchmark question best."""
     return best_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def similar_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's group of near copies by its pairs of words, and whether it is the one that stays."""
+    found = similar_documents(read_table(spark, tables_dir, "documents"))
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

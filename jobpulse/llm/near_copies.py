@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from jobpulse.llm.byte_text import BASE, buffers, mix, prefix_hashes, range_hashes, row_slices, words
 from jobpulse.llm.components import connected_components
+from jobpulse.llm.set_links import BROADCAST_ROWS, equal_runs, linked_roots, links_within
 from jobpulse.session import bounded_broadcast, cut_lineage
 
 SHINGLE = 5
@@ -40,10 +41,7 @@ SMALL = 256  # documents in a bucket that are compared outright
 SPLITS = 8  # at most; who still goes together then has picked the same token nine times
 ALIKE = 0.5  # part of a large bucket that must resemble one of its documents for it to stay whole; splitting would only copy it
 SLACK = 0.2  # how far the min-hashes may underrate a similarity; four standard deviations at 0.8
-BLOCK = 2000  # documents in one side of a comparison of exact sets
-BLOCK_SHINGLES = 1 << 21  # their shingles
 GROUP_ROWS = 20_000  # of buckets in a task; a larger bucket is split by shuffles until it fits
-BROADCAST_ROWS = 1_000_000
 
 MULTIPLIERS = np.random.RandomState(5).randint(0, 1 << 62, PICKS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -122,52 +120,6 @@ def _buckets(nodes: DataFrame, starts: int, least: float) -> tuple[DataFrame, Da
     return reduce(DataFrame.unionByName, fitting), reduce(DataFrame.unionByName, whole)
 
 
-def _shared(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """Sizes of the intersections of each set of ``left`` with each of ``right``."""
-    sides = [(np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])) for sets in (left, right)]
-    values = np.intersect1d(*[np.unique(every) for every, _ in sides], assume_unique=True)
-    if left is right:
-        values, counts = np.unique(sides[0][0], return_counts=True)
-        values = values[counts > 1]
-    placed = []
-    for every, row in sides:
-        column = np.searchsorted(values, every)
-        known = column < len(values)
-        known[known] = values[column[known]] == every[known]
-        order = np.argsort(column[known], kind="stable")
-        placed.append((column[known][order], row[known][order]))
-    shared = np.zeros((len(left), len(right)), np.float32)
-    step = max(1, (1 << 22) // max(len(left), len(right)))
-    for first in range(0, len(values), step):
-        has = []
-        for (column, row), sets in zip(placed, (left, right)):
-            part = slice(*np.searchsorted(column, [first, first + step]))
-            has.append(np.zeros((len(sets), min(step, len(values) - first)), np.float32))
-            has[-1][row[part], column[part] - first] = 1
-        shared += has[0] @ has[1].T
-    return shared
-
-
-def _roots(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The smallest row that each row, and each column with a link, is connected to."""
-    rows = np.arange(len(linked), dtype=np.int32)
-    none = np.int32(len(linked))
-    while True:
-        columns = np.where(linked, rows[:, None], none).min(axis=0)
-        new = np.minimum(rows, np.where(linked, columns[None, :], none).min(axis=1))
-        new = new[new]
-        if (new == rows).all():
-            return rows, columns
-        rows = new
-
-
-def _runs(*keys: np.ndarray) -> list[np.ndarray]:
-    """Row indexes of each group of rows with equal keys."""
-    order = np.lexsort(keys)
-    new = np.any([np.diff(key[order]) != 0 for key in keys], axis=0)
-    return np.split(order, np.flatnonzero(new) + 1) if len(order) else []
-
-
 def _split_and_join(node: np.ndarray, sketches: np.ndarray, bucket: int, depth: int, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Rows of one bucket and the rows they are joined to: it is split as ``_buckets`` does until its parts are small or alike."""
     waiting = [(np.uint64(bucket & (1 << 64) - 1), depth, np.argsort(node, kind="stable"))]
@@ -175,13 +127,13 @@ def _split_and_join(node: np.ndarray, sketches: np.ndarray, bucket: int, depth:
         path, depth, rows = waiting.pop()
         own = sketches[rows]
         if len(rows) <= SMALL:
-            yield rows, rows[_roots((own[:, None] == own[None, :]).sum(axis=2) >= least * PICKS)[0]]
+            yield rows, rows[linked_roots((own[:, None] == own[None, :]).sum(axis=2) >= least * PICKS)[0]]
         elif depth >= SPLITS or ((own == own[0]).sum(axis=1) >= least * PICKS).mean() >= ALIKE:
             yield rows, np.full(len(rows), rows[0])
         else:
             for way in mix(np.array([path, path ^ np.uint64(1)])):
                 picked = own[:, int(way % np.uint64(PICKS))]
-                for part in _runs(picked):
+                for part in equal_runs(picked):
                     if len(part) > 1:
                         waiting.append((way ^ np.uint64(int(picked[part[0]]) << 32), depth + 1, rows[part]))
 
@@ -195,7 +147,7 @@ def _neighbourhoods(nodes: DataFrame, starts: int, least: float) -> DataFrame:
         sketches = np.asarray(table.column("sketch").combine_chunks().flatten()).reshape(-1, PICKS)
         node, bucket, depth = (table.column(c).to_numpy() for c in ("node", "bucket", "depth"))
         joined = [np.zeros((2, 0), np.int64)]
-        for rows in _runs(bucket):
+        for rows in equal_runs(bucket):
             for some, roots in _split_and_join(node[rows], sketches[rows], int(bucket[rows[0]]), int(depth[rows[0]]), least):
                 joined.append(node[rows[np.stack([some, roots])[:, some != roots]]])
         pairs = np.unique(np.concatenate(joined, axis=1), axis=1)
@@ -207,62 +159,10 @@ def _neighbourhoods(nodes: DataFrame, starts: int, least: float) -> DataFrame:
     return found.select(F.col("vertex").alias("node"), "component")
 
 
-def _in_blocks(members: DataFrame) -> DataFrame:
-    """Adds ``block`` and ``low, high``: the pairs of blocks of a component in which a node is compared.
-
-    Any two nodes of a component meet in exactly one pair where they are of different
-    blocks; those of one block meet where it is paired with itself.
-    """
-    weight = members.groupBy("component").agg(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("size") / BLOCK_SHINGLES).alias("weight"))
-    blocks = F.ceil("weight").cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.struct(F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
-    return members.join(weight, "component").select("component", "node", "size", "copies", own.alias("block"), F.inline(pairs))
-
-
 def _links(docs: DataFrame, nodes: DataFrame, starts: int, similarity: float) -> DataFrame:
     """``node, root, links, texts``: for each comparison that links a node, its linked documents and texts there."""
     near = cut_lineage(_neighbourhoods(nodes, starts, similarity - SLACK).join(nodes.drop("picks"), "node"))
-    wanted = bounded_broadcast(near.select("first_id"), BROADCAST_ROWS)
-    texts = docs.join(wanted, F.col("id").eqNullSafe(F.col("first_id")), "left_semi").select("body")
-
-    def exact_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = buffers(batch.column(0))
-            for a, b in row_slices(offsets):
-                sets = [s for s in shingle_sets(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]) if len(s)]
-                keys = [mix(mix(s).sum(keepdims=True) + np.uint64(len(s))).view(np.int64)[0] for s in sets]
-                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "shingles"])
-
-    def compare(table: pa.Table) -> pa.Table:
-        node, copies, block, low, high, component = (table.column(c).to_numpy() for c in ("node", "copies", "block", "low", "high", "component"))
-        shingles = table.column("shingles")
-        found = [[], [], [], []]
-        for rows in _runs(high, low, component):
-            sides = [rows[block[rows] == low[rows]], rows[block[rows] == high[rows]]]
-            if not len(sides[0]) or not len(sides[1]):
-                continue
-            left, right = ([np.frombuffer(shingles[int(r)].as_buffer(), np.uint64) for r in side] for side in sides)
-            same = low[rows[0]] == high[rows[0]]
-            shared = _shared(left, left if same else right)
-            sizes = [np.array([len(s) for s in side], np.float32) for side in (left, right)]
-            linked = shared >= similarity * (sizes[0][:, None] + sizes[1][None, :] - shared) - 1e-3
-            if same:
-                np.fill_diagonal(linked, True)  # a node's row and column are one
-            roots = _roots(linked)
-            if same:
-                np.fill_diagonal(linked, False)
-            for own, other, links, root in list(zip(sides, sides[::-1], (linked, linked.T), roots))[: 1 if same else 2]:
-                some = np.flatnonzero(links.any(axis=1))
-                for out, values in zip(found, (node[own[some]], node[sides[0][root[some]]], links[some] @ copies[other], links[some].sum(axis=1))):
-                    out.append(values)
-        return pa.table([pa.array(np.concatenate(v) if v else [], pa.int64()) for v in found], names=["node", "root", "links", "texts"])
-
-    sets = texts.mapInArrow(exact_sets, "node long, shingles binary").dropDuplicates(["node"])
-    placed = cut_lineage(_in_blocks(near))
-    groups = (placed.agg(F.sum("size")).first()[0] or 0) // BLOCK_SHINGLES + 1
-    group = F.when(F.col("high") > 0, F.xxhash64("component", "low", "high")).otherwise(F.pmod(F.xxhash64("component"), F.lit(groups)))
-    return placed.join(sets, "node").groupBy(group.alias("group")).applyInArrow(compare, "node long, root long, links long, texts long")
+    return links_within(near, docs, shingle_sets, similarity)
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from jobpulse.llm import benchmark_leaks, bpe, exact_copies, jobs, language_id, license_scan, near_copies, repeated_spans, shards, text_scores, url_filter
+from jobpulse.llm import benchmark_leaks, bpe, exact_copies, jobs, language_id, license_scan, near_copies, repeated_spans, set_links, shards, text_scores, url_filter
 
 SCHEMA = "doc_id long, text string, lang string, source string, lang_pred string, _id string"
 WORDS = [a + b for a in ("ba", "ku", "ri", "mo", "te", "sal") for b in ("n", "lo", "dar", "mi", "pe", "x", "ton")]
@@ -139,7 +139,7 @@ def test_large_buckets_split_and_meet_in_blocks(spark, monkeypatch, rows_in_a_ta
     monkeypatch.setattr(near_copies, "GROUP_ROWS", rows_in_a_task)
     monkeypatch.setattr(near_copies, "SMALL", 4)
     monkeypatch.setattr(near_copies, "SPLITS", 3)
-    monkeypatch.setattr(near_copies, "BLOCK", 10)
+    monkeypatch.setattr(set_links, "BLOCK", 10)
     words = prose(2, 200).split()
     texts = [" ".join([*words[:k], f"new{k}", *words[k + 1 :]]) for k in range(5, 45)]
     got = near_copies.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
