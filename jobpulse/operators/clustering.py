@@ -19,9 +19,9 @@ from functools import reduce
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,6 +60,17 @@ def cluster_cost(assigned: DataFrame) -> DataFrame:
     return assigned.agg(F.count(F.lit(1)).alias("jobs"), F.coalesce(F.sum("d2"), F.lit(0.0)).alias("cost"))
 
 
+def cluster_profiles(assigned: DataFrame, vocabulary: DataFrame, n: int = 10) -> DataFrame:
+    """``cluster, jobs, rank, skill, weight``: the skills with the largest mean value in each cluster, ties to the smaller position.
+
+    ``assigned`` has ``cluster, features``. Means are taken over all jobs of the cluster and rounded to 6 decimals.
+    """
+    means = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("jobs"), Summarizer.mean(array_to_vector("features")).alias("mean"))
+    cells = means.select("cluster", "jobs", F.posexplode(vector_to_array("mean")).alias("pos", "weight")).withColumn("weight", F.round("weight", 6))
+    top = cells.where("weight > 0").withColumn("rank", F.row_number().over(Window.partitionBy("cluster").orderBy(F.desc("weight"), "pos"))).where(F.col("rank") <= n)
+    return top.join(vocabulary.select("pos", "skill"), "pos").select("cluster", "jobs", "rank", "skill", "weight")
+
+
 def centres_frame(spark, centres: np.ndarray) -> DataFrame:
     """``cluster int, center array<double>`` from a centre matrix."""
     rows = [(i, [float(x) for x in c]) for i, c in enumerate(np.asarray(centres))]

@@ -30,12 +30,15 @@ def clean_counts(matrix: DataFrame) -> DataFrame:
 
 
 def count_rejects(matrix: DataFrame) -> DataFrame:
-    """Rejected jobs with the 0-based position of their first unreadable cell."""
+    """Rejected jobs: ``job_id, job_name, pos, cell, unreadable``.
+
+    ``pos`` and ``cell`` are the 0-based position and the stored text of the
+    first unreadable cell, ``unreadable`` how many there are.
+    """
     d = _digits(matrix)
-    first_bad = F.array_position(F.transform("_values", lambda v: v.isNull()), True) - 1
-    return d.where(~F.forall("_values", lambda v: v.isNotNull())).select(
-        "job_id", "job_name", first_bad.cast("int").alias("first_bad_pos")
-    )
+    bad = F.transform("_values", lambda v: v.isNull())
+    rejected = d.where(~F.forall("_values", lambda v: v.isNotNull())).withColumn("pos", (F.array_position(bad, True) - 1).cast("int"))
+    return rejected.select("job_id", "job_name", "pos", F.get("counts", F.col("pos")).alias("cell"), F.size(F.filter(bad, lambda b: b)).alias("unreadable"))
 
 
 def filter_by_total(cleaned: DataFrame, threshold: int = DEFAULT_MIN_TOTAL) -> DataFrame:

@@ -16,7 +16,7 @@ de-duplication shuffle moves narrow rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobpulse.functions.salary import salary_band, salary_bounds, salary_midpoint
@@ -25,7 +25,7 @@ from jobpulse.functions.text import field, split_fields, strict_int
 N_FIELDS = 20
 
 # Posting field positions (0-based) read by the demand counters.
-HEADCOUNT, JOB_CLASSES, JOB_TITLE, SKILLS, CITY_CODE, SALARY, EDUCATION = 3, 5, 9, 10, 12, 15, 17
+POSTING_CODE, HEADCOUNT, JOB_CLASSES, JOB_TITLE, SKILLS, CITY_CODE, SALARY, EDUCATION = 0, 3, 5, 9, 10, 12, 15, 17
 
 # Education synonyms folded onto one key: both mean "no requirement".
 EDUCATION_SYNONYMS = {"学历不限": "不限"}
@@ -48,16 +48,29 @@ def normalize_education(col):
     return expr.otherwise(col)
 
 
-def _split(lines: DataFrame) -> DataFrame:
+def _split(lines: DataFrame, *carried: str) -> DataFrame:
     fields = split_fields(F.col("value"), ",")
-    return lines.select("file_name", "line_no", "value", fields.alias("_f")).withColumn("_n", F.size("_f"))
+    return lines.select("file_name", "line_no", *carried, "value", fields.alias("_f")).withColumn("_n", F.size("_f"))
 
 
-def parse_postings(lines: DataFrame, dedupe: bool = True) -> DataFrame:
+def skill_tokens(raw: Column) -> Column:
+    """The sorted set of skills in a skills field; none for null or ''."""
+    tokens = F.when(raw.isNull() | (raw == ""), F.array().cast("array<string>")).otherwise(split_fields(raw, ";"))
+    return F.sort_array(F.array_distinct(tokens))
+
+
+# Further fields of a posting, for the jobs that need them.
+FURTHER_FIELDS = {
+    "posting_code": lambda f: field(f, POSTING_CODE),
+    "skills": lambda f: skill_tokens(field(f, SKILLS)),
+}
+
+
+def parse_postings(lines: DataFrame, dedupe: bool = True, further: list[str] = (), carried: list[str] = ()) -> DataFrame:
     """Valid postings with the six counter fields, education folded.
 
-    Columns: file_name, line_no, headcount int, job_classes, job_title,
-    city_code, salary, education.
+    Columns: file_name, line_no, the ``carried`` columns of the line, headcount int, job_classes, job_title,
+    city_code, salary, education, and the ``further`` fields that are asked for.
     """
     f = F.col("_f")
     headcount = strict_int(field(f, HEADCOUNT))
@@ -68,9 +81,10 @@ def parse_postings(lines: DataFrame, dedupe: bool = True) -> DataFrame:
         field(f, CITY_CODE).alias("city_code"),
         field(f, SALARY).alias("salary"),
         normalize_education(field(f, EDUCATION)).alias("education"),
+        *[FURTHER_FIELDS[name](f).alias(name) for name in further],
     )
     valid = (F.col("_n") == N_FIELDS) & headcount.isNotNull()
-    out = _split(lines).select("file_name", "line_no", F.inline(F.when(valid, F.array(parsed))))
+    out = _split(lines, *carried).select("file_name", "line_no", *carried, F.inline(F.when(valid, F.array(parsed))))
     return dedupe_lines(out) if dedupe else out
 
 
@@ -114,9 +128,8 @@ def skill_sets(lines: DataFrame, dedupe: bool = True) -> DataFrame:
     field 10 has no skills. The set is sorted in binary string order.
     Columns: file_name, line_no, skills array<string>.
     """
-    # the field is taken in its own projection, so the line is split once
-    with_raw = lines.select("file_name", "line_no", field(split_fields(F.col("value"), ","), SKILLS).alias("_raw"))
-    raw = F.col("_raw")
-    tokens = F.when(raw.isNull() | (raw == ""), F.array().cast("array<string>")).otherwise(split_fields(raw, ";"))
-    out = with_raw.select("file_name", "line_no", F.sort_array(F.array_distinct(tokens)).alias("skills"))
+    # both steps leave through a generator, so no later filter on the set splits the line again
+    raw = F.struct(field(split_fields(F.col("value"), ","), SKILLS).alias("_raw"))
+    with_raw = lines.select("file_name", "line_no", F.inline(F.array(raw)))
+    out = with_raw.select("file_name", "line_no", F.inline(F.array(F.struct(skill_tokens(F.col("_raw")).alias("skills")))))
     return dedupe_lines(out) if dedupe else out

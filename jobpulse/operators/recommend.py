@@ -16,8 +16,6 @@ cluster (a third of all jobs) is therefore spread over many tasks.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -25,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobpulse.functions.vectors import as_matrix, squared_distances, top_n
+from jobpulse.operators.clustering import assign_clusters
 from jobpulse.session import bounded_broadcast
 
 PER_MILLE = 1000.0
@@ -120,5 +119,12 @@ def nearest_in_cluster(
     return ranked.select("profile_id", F.col("rank").cast("int").alias("rank"), "job_id", "d2")
 
 
-def blocks_needed(rows: int, rows_per_block: int = DEFAULT_BLOCK_ROWS) -> int:
-    return max(1, math.ceil(rows / rows_per_block))
+def recommend_jobs(vectors: DataFrame, centres: np.ndarray, assignments: DataFrame, names: DataFrame, n: int = 5) -> DataFrame:
+    """``profile_id, rank, job_id, job_name, cluster, d2``: the nearest jobs of each profile's own cluster, with their names.
+
+    ``vectors`` has ``profile_id, features``, ``assignments`` the model's ``job_id, cluster, features``.
+    """
+    routed = assign_clusters(vectors, centres).select("profile_id", "cluster", "features")
+    ranked = nearest_in_cluster(routed, assignments, n)
+    named = ranked.join(names.select("job_id", "job_name"), "job_id", "left").join(routed.select("profile_id", "cluster"), "profile_id")
+    return named.select("profile_id", "rank", "job_id", "job_name", "cluster", "d2")

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from jobpulse.operators import clustering as C
 from jobpulse.operators import features as FE
 from jobpulse.operators import recommend as R
-from jobpulse.session import scratch_path
+from jobpulse.session import scratch_path, stored
 from jobpulse.sources import model_files
-from jobpulse.sources.tables import read_table
+from jobpulse.sources.tables import read_table, stream_path
+from jobpulse.streaming.demand_stream import run_until_caught_up
+from jobpulse.streaming.recommendation_stream import read_profiles, start_recommendations
 
 FIXED_K = 20
 FITTED_K = 20
@@ -30,22 +32,35 @@ DEFAULT_SEED = 42
 RECOMMENDATIONS = 5
 
 
-def count_matrix_cleaning_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _clean_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FE.clean_counts(read_table(spark, tables_dir, "job_skill_counts"))
 
 
-def count_matrix_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Jobs with an unreadable cell and the position of the first one."""
-    return FE.count_rejects(read_table(spark, tables_dir, "job_skill_counts"))
+def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FE.scale_per_mille(FE.filter_by_total(_clean_matrix(spark, tables_dir)))
+
+
+def count_matrix_cleaning_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The count matrix as integers; jobs with an unreadable cell are listed in the table ``rejects`` below ``out_dir``."""
+    count_matrix_rejects_job(spark, tables_dir, out_dir)
+    return _clean_matrix(spark, tables_dir)
+
+
+def count_matrix_rejects_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Jobs with an unreadable cell, the first such cell and their number, written as the table ``rejects``."""
+    rejects = FE.count_rejects(read_table(spark, tables_dir, "job_skill_counts"))
+    return stored(rejects, f"{out_dir or scratch_path(spark, 'count-matrix')}/rejects")
 
 
 def count_matrix_row_filter_job(spark: SparkSession, tables_dir: str, threshold: int = FE.DEFAULT_MIN_TOTAL) -> DataFrame:
-    return FE.filter_by_total(count_matrix_cleaning_job(spark, tables_dir), threshold).select("job_id", "total")
+    return FE.filter_by_total(_clean_matrix(spark, tables_dir), threshold).select("job_id", "total")
 
 
-def job_feature_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cleaned = FE.filter_by_total(count_matrix_cleaning_job(spark, tables_dir))
-    return FE.scale_per_mille(cleaned)
+def job_feature_vectors_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each job's skill mix in parts per thousand, also written as the CSV matrix ``features`` below ``out_dir``."""
+    features = _features(spark, tables_dir)
+    model_files.write_feature_matrix(features, f"{out_dir or scratch_path(spark, 'feature-matrix')}/features", vocabulary_size(spark, tables_dir))
+    return features
 
 
 def vocabulary_size(spark: SparkSession, tables_dir: str) -> int:
@@ -54,11 +69,11 @@ def vocabulary_size(spark: SparkSession, tables_dir: str) -> int:
 
 
 def fixed_centres(spark: SparkSession, tables_dir: str, k: int = FIXED_K) -> np.ndarray:
-    return C.lowest_id_centres(job_feature_vectors_job(spark, tables_dir), k)
+    return C.lowest_id_centres(_features(spark, tables_dir), k)
 
 
 def _job_assignments(spark: SparkSession, tables_dir: str, centres: np.ndarray) -> DataFrame:
-    feats = job_feature_vectors_job(spark, tables_dir).select("job_id", "features")
+    feats = _features(spark, tables_dir).select("job_id", "features")
     return C.assign_clusters(feats, centres)
 
 
@@ -71,7 +86,7 @@ def job_cluster_cost_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def job_single_cluster_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    centre, cost = C.single_cluster(job_feature_vectors_job(spark, tables_dir))
+    centre, cost = C.single_cluster(_features(spark, tables_dir))
     return cost.select(F.lit([float(x) for x in centre]).cast("array<double>").alias("center"), "cost")
 
 
@@ -109,40 +124,66 @@ def recommend_from_published(
     spark: SparkSession, tables_dir: str, model_dir: str, n: int = RECOMMENDATIONS
 ) -> DataFrame:
     """Score the whole profile table against a published model, with job names."""
-    centres_df = model_files.read_centres(spark, f"{model_dir}/centres")
-    # the centre file holds k lines; k is bounded by the model
-    centres = np.array([r["center"] for r in centres_df.orderBy("cluster").collect()], dtype=np.float64)
-    assignments = model_files.read_assignments(spark, f"{model_dir}/assignments")
-    routed = C.assign_clusters(profile_vectors_job(spark, tables_dir), centres).select("profile_id", "cluster", "features")
-    ranked = R.nearest_in_cluster(routed, assignments, n)
-    names = job_feature_vectors_job(spark, tables_dir).select("job_id", "job_name")
-    clusters = routed.select("profile_id", "cluster")
-    return ranked.join(names, "job_id", "left").join(clusters, "profile_id").select(
-        "profile_id", "rank", "job_id", "job_name", "cluster", "d2"
-    )
+    centres, assignments = model_files.read_model(spark, model_dir)
+    names = _features(spark, tables_dir).select("job_id", "job_name")
+    return R.recommend_jobs(profile_vectors_job(spark, tables_dir), centres, assignments, names, n)
 
 
-def profile_job_recommendations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the fixed-centre model, then recommend five jobs per profile from its files."""
+def publish_fixed_model(spark: SparkSession, tables_dir: str, model_dir: str) -> None:
+    """Publish the model whose centres are the jobs with the lowest ids."""
     centres = fixed_centres(spark, tables_dir)
-    model_dir = scratch_path(spark, "fixed-model")
     publish_model(spark, centres, _job_assignments(spark, tables_dir, centres), model_dir)
-    return recommend_from_published(spark, tables_dir, model_dir)
+
+
+def profile_job_recommendations_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the fixed-centre model, then write the table ``recommendations``: five jobs per profile, from the model's files."""
+    out_dir = out_dir or scratch_path(spark, "fixed-model")
+    publish_fixed_model(spark, tables_dir, out_dir)
+    return stored(recommend_from_published(spark, tables_dir, out_dir), f"{out_dir}/recommendations")
+
+
+def profile_recommendations_stream_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Recommendations for the profile table read as a stream, appended to a table as profiles arrive."""
+    out_dir = out_dir or scratch_path(spark, "profile-stream")
+    publish_fixed_model(spark, tables_dir, f"{out_dir}/model")
+    query = start_recommendations(
+        read_profiles(spark, stream_path(tables_dir, "candidate_profiles")),
+        read_table(spark, tables_dir, "skill_vocabulary"),
+        vocabulary_size(spark, tables_dir),
+        _features(spark, tables_dir),
+        f"{out_dir}/model",
+        f"{out_dir}/recommendations",
+        f"{out_dir}/checkpoint",
+        RECOMMENDATIONS,
+        {"availableNow": True},
+    )
+    run_until_caught_up([query])
+    return spark.read.parquet(f"{out_dir}/recommendations").drop("batch_id")
+
+
+def job_cluster_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The size and the ten defining skills of each cluster of the fixed-centre model."""
+    assigned = _job_assignments(spark, tables_dir, fixed_centres(spark, tables_dir))
+    return C.cluster_profiles(assigned, read_table(spark, tables_dir, "skill_vocabulary"))
 
 
 def train_and_publish(
     spark: SparkSession, tables_dir: str, out_dir: str, k: int = FITTED_K, max_iter: int = FIT_MAX_ITER, seed: int = DEFAULT_SEED
 ) -> tuple[C.ClusterModel, DataFrame]:
-    """Fit k-means on the feature file, publish centres and assignments, return both."""
-    feats = job_feature_vectors_job(spark, tables_dir)
+    """Fit k-means on the feature file, publish centres and assignments, return both.
+
+    ``fit`` tells, as JSON, after how many iterations the fit ended and whether it converged.
+    """
+    feats = _features(spark, tables_dir)
     dims = vocabulary_size(spark, tables_dir)
     model_files.write_feature_matrix(feats, f"{out_dir}/features", dims)
-    stored = model_files.read_feature_matrix(spark, f"{out_dir}/features", dims).persist()
+    matrix = model_files.read_feature_matrix(spark, f"{out_dir}/features", dims).persist()
     try:
-        model = C.fit_kmeans(stored.select("features"), k, max_iter, seed)
-        publish_model(spark, model.centres, C.assign_clusters(stored.select("job_id", "features"), model.centres), out_dir)
+        model = C.fit_kmeans(matrix.select("features"), k, max_iter, seed)
+        spark.createDataFrame([(k, model.iterations, model.converged)], "k int, iterations int, converged boolean").write.json(f"{out_dir}/fit")
+        publish_model(spark, model.centres, C.assign_clusters(matrix.select("job_id", "features"), model.centres), out_dir)
     finally:
-        stored.unpersist()
+        matrix.unpersist()
     published = model_files.read_assignments(spark, f"{out_dir}/assignments")
     return model, published
 
@@ -161,17 +202,19 @@ def profile_recommendations_fitted_job(spark: SparkSession, tables_dir: str, see
 
 
 def job_cluster_cost_curve_job(
-    spark: SparkSession, tables_dir: str, ks: list[int] | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession, tables_dir: str, ks: list[int] | None = None, seed: int = DEFAULT_SEED, out_dir: str | None = None
 ) -> DataFrame:
-    feats = job_feature_vectors_job(spark, tables_dir)
-    return C.cost_curve(feats, ks or CURVE_KS, FIT_MAX_ITER, seed)
+    """Clustering cost for each k, also written as the CSV ``cost`` below ``out_dir``."""
+    curve = C.cost_curve(_features(spark, tables_dir), ks or CURVE_KS, FIT_MAX_ITER, seed)
+    model_files.write_cost_curve(curve, f"{out_dir or scratch_path(spark, 'cost-curve')}/cost")
+    return curve
 
 
 def job_cluster_model_sweep_job(
     spark: SparkSession, tables_dir: str, ks: list[int] | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Fit every k, write centres/assignments/costs partitioned by k, release the cache."""
-    feats = job_feature_vectors_job(spark, tables_dir).persist()
+    feats = _features(spark, tables_dir).persist()
     out_dir = scratch_path(spark, "model-sweep")
     try:
         models, rows = C.model_sweep(feats, ks or SWEEP_KS, SWEEP_MAX_ITER, seed)
@@ -293,3 +336,28 @@ PROFILE_JOB_RECOMMENDATIONS_SQL = (
     + ") SELECT n.profile_id, n.rank, n.job_id, fv.job_name, pr.cluster, n.d2 "
     "FROM n JOIN fv USING (job_id) JOIN pr USING (profile_id)"
 )
+
+PROFILE_RECOMMENDATIONS_STREAM_SQL = PROFILE_JOB_RECOMMENDATIONS_SQL
+
+COUNT_MATRIX_REJECTS_SQL = r"""
+WITH d AS (
+  SELECT job_id, job_name, counts,
+         list_transform(counts, lambda x: TRY_CAST(regexp_replace(coalesce(x, ''), '[^0-9]', '', 'g') AS BIGINT) IS NULL) AS bad
+  FROM job_skill_counts
+)
+SELECT job_id, job_name, CAST(list_position(bad, true) - 1 AS INTEGER) AS pos, counts[list_position(bad, true)] AS cell,
+       CAST(len(list_filter(bad, lambda b: b)) AS INTEGER) AS unreadable
+FROM d WHERE list_contains(bad, true)
+"""
+
+JOB_CLUSTER_PROFILES_SQL = (
+    "WITH a AS ("
+    + JOB_CLUSTER_ASSIGNMENTS_SQL
+    + "), fv AS ("
+    + JOB_FEATURE_VECTORS_SQL
+    + "), e AS (SELECT a.cluster, fv.job_id, unnest(fv.features) AS x, generate_subscripts(fv.features, 1) - 1 AS pos FROM a JOIN fv USING (job_id)), "
+    "n AS (SELECT cluster, count(*) AS jobs FROM a GROUP BY cluster), "
+    "w AS (SELECT cluster, pos, round(avg(x), 6) AS weight FROM e GROUP BY cluster, pos), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY cluster ORDER BY weight DESC, pos) AS rank FROM w WHERE weight > 0) "
+    "SELECT r.cluster, n.jobs, CAST(r.rank AS INTEGER) AS rank, v.skill, r.weight FROM r JOIN n USING (cluster) JOIN skill_vocabulary v USING (pos) WHERE r.rank <= 10"
+)

@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from jobpulse.operators import demand as D
 from jobpulse.operators.postings import parse_postings, posting_rejects, salary_bands, with_salary
 from jobpulse.session import scratch_path, stored
-from jobpulse.sources.tables import read_table
+from jobpulse.sources.tables import read_table, stream_path
+from jobpulse.streaming.counter_store import compact, read_totals
+from jobpulse.streaming.demand_stream import read_feed, run_until_caught_up, start_quarantine
 
 METRICS = D.METRICS
 SALARY_METRICS = D.SALARY_METRICS
@@ -170,6 +172,21 @@ def city_salary_quantiles_approx_job(spark: SparkSession, tables_dir: str, accur
     )
 
 
+def counter_store_compaction_job(spark: SparkSession, tables_dir: str, totals_dir: str | None = None) -> DataFrame:
+    """Fold what a counter stream wrote batch by batch into one table of current totals, and read it."""
+    totals_dir = totals_dir or scratch_path(spark, "counter-totals")
+    compact(spark, read_table(spark, tables_dir, "counter_batches"), totals_dir)
+    return read_totals(spark, totals_dir)
+
+
+def posting_rejects_stream_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Postings with an unreadable headcount, quarantined by a stream over the posting files."""
+    out_dir = out_dir or scratch_path(spark, "posting-rejects")
+    feed = read_feed(spark, stream_path(tables_dir, "posting_lines"))
+    run_until_caught_up([start_quarantine(feed, f"{out_dir}/quarantine", f"{out_dir}/checkpoints", {"availableNow": True})])
+    return spark.read.parquet(f"{out_dir}/quarantine")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 # Valid postings: JVM split semantics, strict headcount, one row per (file_name, line_no).
@@ -394,3 +411,11 @@ DEMAND_COUNTERS_BACKFILL_SQL = (
     )
     + " FROM u GROUP BY collection, type"
 )
+
+COUNTER_STORE_COMPACTION_SQL = (
+    "SELECT metric, type, batch_id AS last_batch, count, "
+    + ", ".join(f"salary{i}_count" for i in range(1, 9))
+    + " FROM (SELECT *, row_number() OVER (PARTITION BY metric, type ORDER BY batch_id DESC) AS n FROM counter_batches) WHERE n = 1"
+)
+
+POSTING_REJECTS_STREAM_SQL = "SELECT * FROM (" + POSTING_REJECTS_SQL + ") WHERE reason = 'headcount'"

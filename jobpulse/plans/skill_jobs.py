@@ -7,10 +7,13 @@ Exporting jobs write their files below ``out_dir``, by default a new scratch fol
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobpulse.operators import skills as S
+from jobpulse.operators.communities import communities
 from jobpulse.operators.postings import skill_sets
 from jobpulse.sources import graph_files
 from jobpulse.session import cut_lineage, scratch_path
@@ -125,6 +128,43 @@ def skill_graph_build_export_job(spark: SparkSession, tables_dir: str, out_dir:
     return described
 
 
+def skill_graph_csv_read_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The exported skill graph, loaded from its vertex and edge files alone.
+
+    Writes to ``differences`` beside the files every vertex and edge row that is only in the graph or only in the files.
+    """
+    out_dir = out_dir or scratch_path(spark, "skill-graph")
+    described = skill_graph_build_export_job(spark, tables_dir, out_dir)
+    vertices = graph_files.read_vertex_csv(spark, f"{out_dir}/vertices")
+    named = lambda end: vertices.select(F.col("id").alias(end), F.col("name").alias(f"{end}_name"), F.col("degree").alias(f"{end}_degree"))
+    edges = graph_files.read_edge_csv(spark, f"{out_dir}/edges")
+    loaded = cut_lineage(edges.join(named("src"), "src", "left").join(named("dst"), "dst", "left").select(S.DESCRIBED_COLUMNS))
+    ends = [described.select(F.col(end).alias("id"), F.col(f"{end}_name").alias("name"), F.col(f"{end}_degree").alias("degree")) for end in ("src", "dst")]
+    own = {"edge": (described, loaded), "vertex": (ends[0].union(ends[1]).distinct(), vertices.select("id", "name", "degree"))}
+    found = [
+        one.exceptAll(other).select(F.lit(kind).alias("kind"), F.lit(where).alias("only_in"), F.to_json(F.struct("*")).alias("row"))
+        for kind, (graph, files) in own.items()
+        for where, one, other in (("graph", graph, files), ("files", files, graph))
+    ]
+    reduce(DataFrame.union, found).write.json(f"{out_dir}/differences")
+    return loaded
+
+
+def skill_communities_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each skill's technology stack: ``stack`` (its skill with most links within), ``skills`` (their number), ``id, skill, inner_weight, weight``.
+
+    ``weight`` sums the skill's links, ``inner_weight`` those within its stack. Skills without a link have no stack.
+    """
+    _, vertices, edges = _graph(spark, tables_dir)
+    stacks = cut_lineage(communities(edges))
+    placed = edges.join(stacks.select(F.col("id").alias("src"), F.col("community").alias("one")), "src").join(stacks.select(F.col("id").alias("dst"), F.col("community").alias("other")), "dst")
+    inner = F.when(F.col("one") == F.col("other"), F.col("weight")).otherwise(0)
+    ends = placed.select(F.explode(F.array("src", "dst")).alias("id"), "weight", inner.alias("inner"))
+    linked = ends.groupBy("id").agg(F.sum("inner").alias("inner_weight"), F.sum("weight").alias("weight")).join(stacks, "id").join(vertices, "id")
+    named = linked.groupBy("community").agg(F.min_by("name", F.struct(-F.col("inner_weight"), F.col("name"))).alias("stack"), F.count(F.lit(1)).alias("skills"))
+    return linked.join(named, "community").select("stack", "skills", "id", F.col("name").alias("skill"), "inner_weight", "weight")
+
+
 def _weight_sweep(spark: SparkSession, tables_dir: str, thresholds: list[int]) -> DataFrame:
     _, vertices, edges = _graph(spark, tables_dir)
     return S.weight_sweep(edges, vertices, thresholds)
@@ -353,3 +393,5 @@ SKILL_GRAPH_WEIGHT_SWEEP_SQL = (
     "FROM c LEFT JOIN v vs ON vs.id = c.src LEFT JOIN v vd ON vd.id = c.dst "
     "JOIN d ds ON ds.threshold = c.threshold AND ds.id = c.src JOIN d dd ON dd.threshold = c.threshold AND dd.id = c.dst"
 )
+
+SKILL_GRAPH_CSV_READ_SQL = SKILL_GRAPH_BUILD_EXPORT_SQL

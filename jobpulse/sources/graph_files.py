@@ -21,9 +21,9 @@ CRLF = "\r\n"
 
 
 def csv_field(col: Column) -> Column:
-    """Render a value as one CSV field with standard quoting."""
+    """Render a value as one CSV field with standard quoting; '' is quoted, which tells it from null."""
     text = col.cast("string")
-    needs = text.rlike('[",\r\n]')
+    needs = text.rlike('[",\r\n]') | (text == "")
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
     return F.when(text.isNull(), F.lit("")).when(needs, quoted).otherwise(text)
 
@@ -65,8 +65,9 @@ def read_under_header(spark: SparkSession, path: str, schema: T.StructType | str
 
     Spark would take the first line of every part for a header, so all lines are
     read as rows; the header is the one whose leading id is no number.
+    Only a field without quotes is null, '' in quotes is an empty text.
     """
-    rows = spark.read.schema(schema).options(header=False, escape='"', **options).csv(path)
+    rows = spark.read.schema(schema).options(header=False, escape='"', nullValue="\0", **options).csv(path)
     return rows.where(F.col(rows.columns[0]).isNotNull())
 
 
@@ -79,7 +80,7 @@ def read_vertex_csv(spark: SparkSession, path: str) -> DataFrame:
             T.StructField("degree", T.LongType()),
         ]
     )
-    return read_under_header(spark, path, schema, multiLine=True)
+    return read_under_header(spark, path, schema, multiLine=True, lineSep=CRLF)
 
 
 def read_edge_csv(spark: SparkSession, path: str) -> DataFrame:

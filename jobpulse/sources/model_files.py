@@ -13,6 +13,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,12 @@ def read_centres(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select(F.col("cluster").cast("int"), F.from_json(F.trim("line"), VECTOR_TYPE).alias("center"))
 
 
+def read_model(spark: SparkSession, model_dir: str) -> tuple[np.ndarray, DataFrame]:
+    """The centres (one row for each cluster) and the assigned jobs of a published model."""
+    centres = read_centres(spark, f"{model_dir}/centres").orderBy("cluster").collect()  # one line for each cluster
+    return np.array([row["center"] for row in centres], dtype=np.float64), read_assignments(spark, f"{model_dir}/assignments")
+
+
 def write_assignments(assigned: DataFrame, path: str) -> None:
     """``job_id, cluster, features`` rows to ``job_id<TAB>cluster:[v,...]`` lines."""
     line = F.concat(F.col("job_id").cast("string"), F.lit("\t"), F.col("cluster").cast("string"), F.lit(":"), F.to_json("features"))

@@ -15,3 +15,8 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
+
+
+def stream_path(folder: str, name: str) -> str:
+    """A pattern that a file stream reads the table by, whether it is one file or a folder of files."""
+    return f"{folder.rstrip('/')}/{name}.parque[t]"

@@ -20,6 +20,7 @@ PROJECT_TABLES = [
     "member_nodes",
     "referral_edges",
     "counter_docs",
+    "counter_batches",
 ]
 
 

@@ -16,7 +16,7 @@ def test_cells_are_stripped_to_digits(spark):
     )
     clean = {r["job_id"]: (r["counts"], r["total"]) for r in FE.clean_counts(matrix).collect()}
     assert clean == {1: ([12, 3, 15, 4, 7], 41)}
-    rejects = {r["job_id"]: r["first_bad_pos"] for r in FE.count_rejects(matrix).collect()}
+    rejects = {r["job_id"]: r["pos"] for r in FE.count_rejects(matrix).collect()}
     assert rejects == {2: 1, 3: 1, 4: 0}
 
 

@@ -10,10 +10,10 @@ import os
 import pytest
 
 from compare import assert_same_rows, duckdb_over
-from jobpulse.plans import cluster_jobs, demand_jobs, member_jobs, skill_jobs
+from jobpulse.plans import cluster_jobs, demand_jobs, market_jobs, member_jobs, skill_jobs
 from table_folders import data_root
 
-MODULES = [demand_jobs, skill_jobs, member_jobs, cluster_jobs]
+MODULES = [demand_jobs, skill_jobs, member_jobs, cluster_jobs, market_jobs]
 
 
 def pairs():
