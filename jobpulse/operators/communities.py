@@ -11,10 +11,12 @@ depends on the graph alone, not on how it is partitioned.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobpulse.session import cut_lineage
+from jobpulse.session import cut_lineage, drop_scratch, scratch_path, stored
 
 ROUNDS = 8  # of moves between two merges
 SETTLED = 0.01  # part of the vertices; when fewer move, communities are merged
@@ -52,26 +54,32 @@ def communities(edges: DataFrame) -> DataFrame:
 
     Each edge is given once. Weights are whole numbers above 0. A graph without edges gives no rows.
     """
-    arcs = cut_lineage(edges.select(F.inline(F.array(F.struct(F.col("src").alias("a"), F.col("dst").alias("b"), "weight"), F.struct(F.col("dst").alias("a"), F.col("src").alias("b"), "weight")))))
+    # each step is a table: a checkpoint would carry the constraints of all steps before it into the next plan
+    spark, numbers = edges.sparkSession, count()
+    scratch = scratch_path(spark, "communities")
+    table = lambda rows: stored(rows, f"{scratch}/{next(numbers)}")
+    arcs = table(edges.select(F.inline(F.array(F.struct(F.col("src").alias("a"), F.col("dst").alias("b"), "weight"), F.struct(F.col("dst").alias("a"), F.col("src").alias("b"), "weight")))))
     total = float(arcs.agg(F.sum("weight")).first()[0] or 0)
-    found = cut_lineage(arcs.select(F.col("a").alias("id")).distinct().withColumn("community", F.col("id")))
+    found = table(arcs.select(F.col("a").alias("id")).distinct().withColumn("community", F.col("id")))
     if not total:
-        return found
+        return cut_lineage(found)
     quality = modularity(arcs, found, total)
     while True:
-        strength = cut_lineage(arcs.groupBy(F.col("a").alias("id")).agg(F.sum("weight").alias("strength")))
+        strength = table(arcs.groupBy(F.col("a").alias("id")).agg(F.sum("weight").alias("strength")))
         members = strength.select("id", F.col("id").alias("community"))
         for turn in range(ROUNDS):
-            placed = cut_lineage(_move(arcs, strength, members, total, turn))
+            placed = table(_move(arcs, strength, members, total, turn))
             members = placed.drop("moved")
             if placed.agg(F.avg(F.col("moved").cast("int"))).first()[0] < SETTLED:
                 break
         new = modularity(arcs, members, total)
         if new <= quality + 1e-9:
             names = found.groupBy("community").agg(F.min("id").alias("name"))
-            return found.join(names, "community").select("id", F.col("name").alias("community"))
+            named = cut_lineage(found.join(names, "community").select("id", F.col("name").alias("community")))
+            drop_scratch(spark, scratch)
+            return named
         quality = new
         step = members.select(F.col("id").alias("community"), F.col("community").alias("next"))
-        found = cut_lineage(found.join(step, "community").select("id", F.col("next").alias("community")))
+        found = table(found.join(step, "community").select("id", F.col("next").alias("community")))
         ends = [members.select(F.col("id").alias(end), F.col("community").alias(f"new_{end}")) for end in "ab"]
-        arcs = cut_lineage(arcs.join(ends[0], "a").join(ends[1], "b").groupBy(F.col("new_a").alias("a"), F.col("new_b").alias("b")).agg(F.sum("weight").alias("weight")))
+        arcs = table(arcs.join(ends[0], "a").join(ends[1], "b").groupBy(F.col("new_a").alias("a"), F.col("new_b").alias("b")).agg(F.sum("weight").alias("weight")))
