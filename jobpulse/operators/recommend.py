@@ -128,3 +128,18 @@ def recommend_jobs(vectors: DataFrame, centres: np.ndarray, assignments: DataFra
     ranked = nearest_in_cluster(routed, assignments, n)
     named = ranked.join(names.select("job_id", "job_name"), "job_id", "left").join(routed.select("profile_id", "cluster"), "profile_id")
     return named.select("profile_id", "rank", "job_id", "job_name", "cluster", "d2")
+
+
+def skill_gaps(recommended: DataFrame, features: DataFrame, vectors: DataFrame, vocabulary: DataFrame, n: int = 10) -> DataFrame:
+    """``profile_id, rank, skill, demand, jobs``: what the jobs recommended to each profile ask for most and it lacks.
+
+    ``demand`` is a skill's mean over the recommended jobs, rounded to 6 decimals, ``jobs`` how many of them
+    ask for it. A profile has a skill if its value in ``vectors`` is above 0. Ties go to the smaller position.
+    """
+    cells = lambda rows, key: rows.select(key, F.posexplode("features").alias("pos", "value")).where("value > 0")
+    asked = recommended.select("profile_id", "job_id").join(cells(features, "job_id"), "job_id").groupBy("profile_id", "pos").agg(F.sum("value").alias("sum"), F.count(F.lit(1)).cast("int").alias("jobs"))
+    offers = recommended.groupBy("profile_id").agg(F.count(F.lit(1)).alias("offers"))
+    lacking = asked.join(cells(vectors, "profile_id").select("profile_id", "pos"), ["profile_id", "pos"], "left_anti").join(offers, "profile_id")
+    wanted = lacking.withColumn("demand", F.round(F.col("sum") / F.col("offers"), 6)).where("demand > 0")
+    top = wanted.withColumn("rank", F.row_number().over(Window.partitionBy("profile_id").orderBy(F.desc("demand"), "pos"))).where(F.col("rank") <= n)
+    return top.join(bounded_broadcast(vocabulary.select("pos", "skill"), MAX_BROADCAST_VOCABULARY), "pos").select("profile_id", "rank", "skill", "demand", "jobs")

@@ -161,6 +161,12 @@ def profile_recommendations_stream_job(spark: SparkSession, tables_dir: str, out
     return spark.read.parquet(f"{out_dir}/recommendations").drop("batch_id")
 
 
+def profile_skill_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten skills that each profile's recommended jobs ask for most and that it lacks."""
+    recommended = profile_job_recommendations_job(spark, tables_dir)
+    return R.skill_gaps(recommended, _features(spark, tables_dir), profile_vectors_job(spark, tables_dir), read_table(spark, tables_dir, "skill_vocabulary"))
+
+
 def job_cluster_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The size and the ten defining skills of each cluster of the fixed-centre model."""
     assigned = _job_assignments(spark, tables_dir, fixed_centres(spark, tables_dir))
@@ -361,3 +367,16 @@ JOB_CLUSTER_PROFILES_SQL = (
     "r AS (SELECT *, row_number() OVER (PARTITION BY cluster ORDER BY weight DESC, pos) AS rank FROM w WHERE weight > 0) "
     "SELECT r.cluster, n.jobs, CAST(r.rank AS INTEGER) AS rank, v.skill, r.weight FROM r JOIN n USING (cluster) JOIN skill_vocabulary v USING (pos) WHERE r.rank <= 10"
 )
+
+PROFILE_SKILL_GAPS_SQL = (
+    "WITH rec AS ("
+    + PROFILE_JOB_RECOMMENDATIONS_SQL
+    + "), fv AS ("
+    + JOB_FEATURE_VECTORS_SQL
+    + "), pv AS ("
+    + PROFILE_VECTORS_SQL
+    + "), e AS (SELECT rec.profile_id, unnest(fv.features) AS x, generate_subscripts(fv.features, 1) - 1 AS pos FROM rec JOIN fv USING (job_id)), "
+    "g AS (SELECT profile_id, pos, round(avg(x), 6) AS demand, count(*) FILTER (WHERE x > 0) AS jobs FROM e GROUP BY ALL), "
+    "r AS (SELECT g.*, row_number() OVER (PARTITION BY profile_id ORDER BY demand DESC, pos) AS rank FROM g JOIN pv USING (profile_id) WHERE demand > 0 AND NOT pv.features[pos + 1] > 0) "
+    "SELECT profile_id, CAST(rank AS INTEGER) AS rank, skill, demand, CAST(jobs AS INTEGER) AS jobs FROM r JOIN skill_vocabulary USING (pos) WHERE rank <= 10"
+)
