@@ -3,7 +3,7 @@
 Texts are brought to templates: a number, a name (a capitalised word within a
 sentence) and a unit after a number each become a typed placeholder. Windows of
 template words are matched by a hash join, and so are windows of the words as
-they stand: a window of little but placeholders is found only that way. For
+they stand: a window of nothing but placeholders is found only that way. For
 matched places the values behind the placeholders are compared: a question with
 new parameters replaces the same value by the same value everywhere, so an
 inconsistent place does not count.
@@ -20,7 +20,7 @@ from jobpulse.llm.columns import with_computed
 from jobpulse.session import bounded_broadcast, cut_lineage
 
 WINDOW = 6  # template words
-MAX_SLOTS = 3  # placeholders in a window that may hold other values; more would match any list of names or numbers
+MAX_SLOTS = WINDOW - 1  # placeholders in a window that may hold other values; nothing else would match any list of names or numbers
 MIN_COVERED = 0.5  # share of a question's windows that a document must hold
 BROADCAST_ROWS = 1_000_000  # about 32 bytes each
 
@@ -82,7 +82,7 @@ def _windows(length: int) -> Column:
 
 
 def _window_hashes(texts: DataFrame, length: int, *kept: str) -> DataFrame:
-    """``kept, at, hash``: each window by its words and, with enough words beside its placeholders, by its template."""
+    """``kept, at, hash``: each window by its words and, with a word beside its placeholders, by its template."""
     most = max(0, MAX_SLOTS - max(0, WINDOW - length))
     # without placeholders both hashes are the same
     hashes = F.when(F.col("n_slots").between(1, most), F.array("template", "literal")).otherwise(F.array("literal"))

@@ -174,7 +174,24 @@ def test_leaks_of_short_questions_and_of_many_numbers_are_found(spark):
         "So we ask: What is 15 + 27 + 33 - 8? It is 67.", "What is 15 + 27 + 33 - 9?", "Who discovered radium? Who discovered gold?", "what is 6 times 8",
         "Who discovered it?", f"{prose(6, 30)}. Did Anna, Bert, Carl, Dora, Emil and Fred meet?", "Did Gina, Hugo, Ida, Jan, Kim and Lea meet?",
     ]
-    assert leaks_of(spark, texts, questions) == {(0, 1): False, (2, 2): False, (3, 3): True, (5, 4): False}
+    assert leaks_of(spark, texts, questions) == {(0, 1): False, (1, 1): True, (2, 2): False, (3, 3): True, (5, 4): False, (6, 4): True}
+
+
+def test_questions_are_found_again_with_all_values_changed(spark):
+    pick = random.Random(11)
+    names = ["Anna", "Bert", "Carla", "David", "Emma", "Fritz", "Gina", "Hugo"]
+
+    def question(subject, values):
+        a, b, *n = values
+        return f"In the {subject} {a} gives {b} {n[0]} coins, {n[1]} stamps and {n[2]} {subject} cards, then {n[3]} + {n[4]} + {n[5]} more. How many has {b}?"
+
+    values = lambda: [*pick.sample(names, 2), *pick.sample(range(2, 900), 6)]
+    subjects = [f"{a}{b}" for a in WORDS[:10] for b in WORDS[10:20]]
+    items = [(i, question(s, values())) for i, s in enumerate(subjects)]
+    texts = [f"{prose(i, 40)}. {question(s, values())} {prose(i + 500, 40)}" for i, s in enumerate(subjects)]
+    found = leaks_of(spark, texts + [prose(i, 90) for i in range(900, 950)], items)
+    assert sum((i, i) in found for i in range(len(subjects))) >= 0.9 * len(subjects)
+    assert all(document < len(subjects) for document, _ in found)
 
 
 def test_dropping_leaks_keeps_clean_documents(spark, docs):
@@ -199,13 +216,29 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in got)
 
 
-def test_suffix_automaton_knows_every_substring():
-    text = "abcbcabab"
-    automaton = language_id.SuffixAutomaton.of(text)
-    for i in range(len(text)):
-        for j in range(i + 1, len(text) + 1):
-            assert automaton.phrases(text[i:j]) == 1
-    assert automaton.phrases("bcabcz") == 3  # bcab, c and an unknown character
+def test_cross_parsing_counts_longest_matches(monkeypatch):
+    monkeypatch.setattr(language_id, "PIECE", 50)
+    pick = random.Random(7)
+    learned = "".join(pick.choices("abc d", k=200)).encode()
+
+    def parsed(text):
+        count = 0
+        while text:
+            size = max((n for n in range(1, len(text) + 1) if text[:n] in learned), default=1)
+            text, count = text[size:], count + 1
+        return count
+
+    texts = [b"", b"z", b"azb", learned[:50], *("".join(pick.choices("abc dz", k=pick.randint(1, 170))).encode() for _ in range(60))]
+    offsets = language_id.np.cumsum([0, *map(len, texts)])
+    got = language_id.count_phrases(language_id.np.frombuffer(b"".join(texts), "uint8"), offsets, *language_id.SuffixAutomaton.of(learned).steps())
+    assert got.tolist() == [sum(parsed(t[i : i + 50]) for i in range(0, len(t), 50)) for t in texts]
+
+
+def test_a_language_with_one_short_text_takes_no_others(spark):
+    labelled = [(prose(s, 40), "xa") for s in range(40)] + [("zz", "xb"), ("", "xc"), ("12", "xd")]
+    model = language_id.learn_languages(spark.createDataFrame(labelled, "text string, lang string"))
+    asked = spark.createDataFrame([(prose(s, 30),) for s in range(100, 120)], "text string")
+    assert {r["lang_pred"] for r in language_id.identify_languages(asked, model).collect()} == {"xa"}
 
 
 def test_the_longest_url_rule_decides(spark):
