@@ -20,7 +20,6 @@ from jobpulse.llm.columns import with_computed
 from jobpulse.session import bounded_broadcast, cut_lineage
 
 WINDOW = 6  # template words
-MAX_SLOTS = WINDOW - 1  # placeholders in a window that may hold other values; nothing else would match any list of names or numbers
 MIN_COVERED = 0.5  # share of a question's windows that a document must hold
 BROADCAST_ROWS = 1_000_000  # about 32 bytes each
 
@@ -68,25 +67,32 @@ def _templates(texts: DataFrame) -> DataFrame:
     return with_computed(hashed, kinds=_kinds(F.col("words"), F.col("literals")))
 
 
-def _windows(length: int) -> Column:
-    """``at, n_slots, template, literal`` of each run of ``length`` words."""
+def _windows(texts: DataFrame, length: int, *kept: str) -> DataFrame:
+    """``kept, at, template, literal``: each run of ``length`` words, hashed with its placeholders and as it stands."""
     count = F.size("kinds") - length + 1
-    of = lambda hashes, i: [F.get(hashes, i + k) for k in range(length)]
-    window = lambda i: F.struct(
-        i.alias("at"),
-        sum((k.between(min(SLOTS), max(SLOTS)).cast("int") for k in of("kinds", i)), F.lit(0)).alias("n_slots"),
-        F.xxhash64(*of("kinds", i)).alias("template"),
-        F.xxhash64(*of("literals", i)).alias("literal"),
-    )
-    return F.when(count > 0, F.transform(F.sequence(F.lit(0), F.greatest(count - 1, F.lit(0))), window))
+    of = lambda hashes, i: F.xxhash64(*[F.get(hashes, i + k) for k in range(length)])
+    window = lambda i: F.struct(i.alias("at"), of("kinds", i).alias("template"), of("literals", i).alias("literal"))
+    made = F.when(count > 0, F.transform(F.sequence(F.lit(0), F.greatest(count - 1, F.lit(0))), window))
+    return texts.select(*kept, F.inline(made))
+
+
+BOTH = F.when(F.col("template") != F.col("literal"), F.array("template", "literal")).otherwise(F.array("literal"))
+
 
+def _text_windows(texts: DataFrame, length: int) -> DataFrame:
+    return _windows(texts, length, "id", "text_key").select("id", "text_key", "at", F.explode(BOTH).alias("hash"))
 
-def _window_hashes(texts: DataFrame, length: int, *kept: str) -> DataFrame:
-    """``kept, at, hash``: each window by its words and, with a word beside its placeholders, by its template."""
-    most = max(0, MAX_SLOTS - max(0, WINDOW - length))
-    # without placeholders both hashes are the same
-    hashes = F.when(F.col("n_slots").between(1, most), F.array("template", "literal")).otherwise(F.array("literal"))
-    return texts.select(*kept, F.inline(_windows(length))).select(*kept, "at", F.explode(hashes).alias("hash"))
+
+def _item_windows(items: DataFrame, length: int) -> DataFrame:
+    """Windows that are looked for: by their words and, with a word beside the placeholders, by their template.
+
+    A template of nothing but placeholders would match any list of names or numbers.
+    """
+    worded = F.exists(F.slice("kinds", F.col("at") + 1, length), lambda k: ~k.isin(*SLOTS))
+    hashes = F.when(worded, BOTH).otherwise(F.array("literal"))
+    return _windows(items.where(F.col("length") == length), length, "item", "length", "n_windows", "kinds").select(
+        "item", "length", "n_windows", F.col("at").alias("item_at"), F.explode(hashes).alias("hash")
+    )
 
 
 def benchmark_leaks(
@@ -117,11 +123,11 @@ def benchmark_leaks(
     )
     lengths = sorted(r["length"] for r in items.select("length").distinct().collect()) or [window]  # from 1 to ``window``
     of_lengths = lambda made: reduce(DataFrame.unionAll, map(made, lengths))
-    wanted = of_lengths(lambda n: _window_hashes(items.where(F.col("length") == n), n, "item", "length", "n_windows")).withColumnRenamed("at", "item_at")
+    wanted = of_lengths(lambda n: _item_windows(items, n))
     keyed = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body"), F.xxhash64(text_col).alias("text_key"))
     templates = _templates(keyed)
     found = (
-        of_lengths(lambda n: _window_hashes(templates, n, "id", "text_key").join(bounded_broadcast(wanted.where(F.col("length") == n), BROADCAST_ROWS), "hash"))
+        of_lengths(lambda n: _text_windows(templates, n).join(bounded_broadcast(wanted.where(F.col("length") == n), BROADCAST_ROWS), "hash"))
         .groupBy("id", "text_key", "item", "length", "n_windows")
         .agg(F.collect_set(F.struct("item_at", "at")).alias("places"))
         .where(F.size(F.array_distinct(F.col("places.item_at"))) >= min_covered * F.col("n_windows"))
