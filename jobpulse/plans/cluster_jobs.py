@@ -18,6 +18,7 @@ from jobpulse.operators import features as FE
 from jobpulse.operators import recommend as R
 from jobpulse.session import scratch_path, stored
 from jobpulse.sources import model_files
+from jobpulse.sources.count_files import read_count_matrix, skill_terms, write_count_matrix
 from jobpulse.sources.tables import read_table, stream_path
 from jobpulse.streaming.demand_stream import run_until_caught_up
 from jobpulse.streaming.recommendation_stream import read_profiles, start_recommendations
@@ -52,6 +53,14 @@ def count_matrix_rejects_job(spark: SparkSession, tables_dir: str, out_dir: str
     return stored(rejects, f"{out_dir or scratch_path(spark, 'count-matrix')}/rejects")
 
 
+def count_matrix_csv_read_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The count matrix as loaded from the CSV files ``counts`` below ``out_dir``, whose headers name the skills."""
+    path = f"{out_dir or scratch_path(spark, 'count-matrix')}/counts"
+    terms = skill_terms(read_table(spark, tables_dir, "skill_vocabulary"))
+    write_count_matrix(read_table(spark, tables_dir, "job_skill_counts"), terms, path)
+    return read_count_matrix(spark, path, terms)
+
+
 def count_matrix_row_filter_job(spark: SparkSession, tables_dir: str, threshold: int = FE.DEFAULT_MIN_TOTAL) -> DataFrame:
     return FE.filter_by_total(_clean_matrix(spark, tables_dir), threshold).select("job_id", "total")
 
@@ -345,6 +354,8 @@ PROFILE_JOB_RECOMMENDATIONS_SQL = (
 
 PROFILE_RECOMMENDATIONS_STREAM_SQL = PROFILE_JOB_RECOMMENDATIONS_SQL
 
+COUNT_MATRIX_CSV_READ_SQL = "SELECT job_id, job_name, counts FROM job_skill_counts"
+
 COUNT_MATRIX_REJECTS_SQL = r"""
 WITH d AS (
   SELECT job_id, job_name, counts,

@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 
 from jobpulse.operators import graph as G
 from jobpulse.operators.paths import longest_paths
+from jobpulse.session import scratch_path
+from jobpulse.sources.graph_files import read_graph_csv, write_rows_csv
 from jobpulse.sources.tables import read_table
 
 MEMBER_ATTRIBUTES = ["name", "age", "joined_at", "city_code"]
+VERTEX_SCHEMA = "member_id bigint, name string, age int, joined_at timestamp, city_code string"
+EDGE_SCHEMA = "src bigint, dst bigint, weight bigint, created_at timestamp"
 HEAVY_WEIGHT = 5
 SENIOR_AGE = 30
 DEFAULT_MAX_ITER = 100
@@ -26,8 +30,14 @@ def member_graph(spark: SparkSession, tables_dir: str) -> G.Graph:
     return G.build_graph(nodes, edges, "member_id", MEMBER_ATTRIBUTES)
 
 
-def member_graph_build_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return member_graph(spark, tables_dir).vertices
+def member_graph_build_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The network's vertices, built from the CSV files ``vertices`` and ``edges`` that are written below ``out_dir``."""
+    folder = out_dir or scratch_path(spark, "member-graph")
+    paths = [f"{folder}/vertices", f"{folder}/edges"]
+    write_rows_csv(read_table(spark, tables_dir, "member_nodes").select("member_id", *MEMBER_ATTRIBUTES), paths[0])
+    write_rows_csv(read_table(spark, tables_dir, "referral_edges").select("src", "dst", "weight", "created_at"), paths[1])
+    nodes, edges = read_graph_csv(spark, *paths, VERTEX_SCHEMA, EDGE_SCHEMA)
+    return G.build_graph(nodes, edges, "member_id", MEMBER_ATTRIBUTES).vertices
 
 
 def member_canonical_edges_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -96,6 +96,13 @@ def read_edge_csv(spark: SparkSession, path: str) -> DataFrame:
     return df.select(F.col("Source").alias("src"), F.col("Target").alias("dst"), "weight")
 
 
+def write_rows_csv(rows: DataFrame, path: str) -> None:
+    """All columns of ``rows`` as CSV lines without a header; moments carry their offset from UTC."""
+    moment = lambda name: F.date_format(name, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    fields = [csv_field(moment(f.name) if isinstance(f.dataType, T.TimestampType) else F.col(f.name)) for f in rows.schema]
+    rows.select(F.concat_ws(",", *fields).alias("value")).write.mode("errorifexists").text(path)
+
+
 def read_graph_csv(
     spark: SparkSession,
     vertex_path: str,
@@ -103,10 +110,12 @@ def read_graph_csv(
     vertex_schema: str = "id bigint, name string",
     edge_schema: str = "src bigint, dst bigint, attr string",
 ) -> tuple[DataFrame, DataFrame]:
-    """Headerless ``id,name`` vertex and ``src,dst,attr`` edge files with declared schemas."""
-    vertices = spark.read.schema(vertex_schema).csv(vertex_path)
-    edges = spark.read.schema(edge_schema).csv(edge_path)
-    return vertices, edges
+    """Headerless vertex and edge files with declared schemas; ``id,name`` and ``src,dst,attr`` if none are given.
+
+    A field without characters is null, '' in quotes is an empty text; quoted line breaks are kept.
+    """
+    reader = spark.read.options(header=False, multiLine=True, escape='"', nullValue="\0")
+    return reader.schema(vertex_schema).csv(vertex_path), reader.schema(edge_schema).csv(edge_path)
 
 
 # ---------------------------------------------------------------- GEXF

@@ -4,8 +4,11 @@ import glob
 import os
 
 import numpy as np
+import pytest
 
 from jobpulse.operators.clustering import centres_frame
+from jobpulse.operators.features import clean_counts
+from jobpulse.sources import count_files as CF
 from jobpulse.sources import graph_files as GF
 from jobpulse.sources import model_files as MF
 
@@ -106,3 +109,34 @@ def test_files_of_many_parts_lose_no_row(spark, scratch_dir):
     ):
         assert len([f for f in os.listdir(f"{scratch_dir}/{folder}") if f.startswith("part-")]) >= 8
         assert sorted(r[0] for r in read.collect()) == list(range(5000))
+
+
+def test_count_matrix_finds_each_skill_by_its_header(spark, scratch_dir):
+    terms = ["go", "Go", 'a "b", c', "运维", " sql\n", ""]
+    rows = [(1, 'x, "y" \\', ["1", " 2", None, "", "5\r\n", "运"]), (2, None, ["0"] * 6), (3, "", [None] * 6), (4, "job_id", ["7", "8", "9", "1", "2", "3"])]
+    matrix = spark.createDataFrame(rows, "job_id long, job_name string, counts array<string>")
+    out = os.path.join(scratch_dir, "counts")
+    CF.write_count_matrix(matrix.repartition(3), terms, out)
+    with open(os.path.join(out, "other.csv"), "w", encoding="utf-8", newline="") as file:
+        file.write('\ufeffjob_id,job_name,"",运维," sql\n",Go,go,"a ""b"", c"\n9,n,6,4,5,2,1,3\n')
+    back = CF.read_count_matrix(spark, out, terms)
+    assert sorted((tuple(r) for r in back.collect()), key=str) == sorted([*rows, (9, "n", list("123456"))], key=str)
+    assert {r["job_id"] for r in clean_counts(back).collect()} == {2, 4, 9}
+
+
+@pytest.mark.parametrize("header,fault", [("go", "missing \\['sql'\\]"), ("go,sql,SQL", "unknown \\['SQL'\\]"), ("go,sql,go", "repeated \\['go'\\]")])
+def test_count_matrix_refuses_wrong_headers(spark, scratch_dir, header, fault):
+    with open(os.path.join(scratch_dir, "counts.csv"), "w") as file:
+        file.write(f"job_id,job_name,{header}\n1,n,1,2,3\n")
+    with pytest.raises(CF.WrongHeader, match=fault):
+        CF.read_count_matrix(spark, scratch_dir, ["go", "sql"])
+
+
+def test_graph_csv_has_declared_schemas(spark, scratch_dir):
+    vertices = [(1, 'a "b", c\nd'), (2, ""), (3, None), (None, "\\")]
+    paths = [os.path.join(scratch_dir, name) for name in ("vertices", "edges")]
+    GF.write_rows_csv(spark.createDataFrame(vertices, "id long, name string"), paths[0])
+    GF.write_rows_csv(spark.createDataFrame([(1, 2, "x"), (1, 2, "x")], "src long, dst long, attr string"), paths[1])
+    read = GF.read_graph_csv(spark, *paths)
+    assert sorted((tuple(r) for r in read[0].collect()), key=str) == sorted(vertices, key=str)
+    assert [tuple(r) for r in read[1].collect()] == [(1, 2, "x")] * 2
