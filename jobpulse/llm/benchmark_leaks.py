@@ -76,11 +76,12 @@ def _windows(texts: DataFrame, length: int, *kept: str) -> DataFrame:
     return texts.select(*kept, F.inline(made))
 
 
-BOTH = F.when(F.col("template") != F.col("literal"), F.array("template", "literal")).otherwise(F.array("literal"))
+def _both_hashes() -> Column:
+    return F.when(F.col("template") != F.col("literal"), F.array("template", "literal")).otherwise(F.array("literal"))
 
 
 def _text_windows(texts: DataFrame, length: int) -> DataFrame:
-    return _windows(texts, length, "id", "text_key").select("id", "text_key", "at", F.explode(BOTH).alias("hash"))
+    return _windows(texts, length, "id", "text_key").select("id", "text_key", "at", F.explode(_both_hashes()).alias("hash"))
 
 
 def _item_windows(items: DataFrame, length: int) -> DataFrame:
@@ -89,7 +90,7 @@ def _item_windows(items: DataFrame, length: int) -> DataFrame:
     A template of nothing but placeholders would match any list of names or numbers.
     """
     worded = F.exists(F.slice("kinds", F.col("at") + 1, length), lambda k: ~k.isin(*SLOTS))
-    hashes = F.when(worded, BOTH).otherwise(F.array("literal"))
+    hashes = F.when(worded, _both_hashes()).otherwise(F.array("literal"))
     return _windows(items.where(F.col("length") == length), length, "item", "length", "n_windows", "kinds").select(
         "item", "length", "n_windows", F.col("at").alias("item_at"), F.explode(hashes).alias("hash")
     )
