@@ -52,6 +52,7 @@ def scale_per_mille(cleaned: DataFrame) -> DataFrame:
     # the total enters as an array argument, not as an outer reference inside
     # the lambda, so it is computed once per row even when the optimizer
     # inlines its (array-wide) expression here
-    totals = F.array_repeat(F.col("total").cast("double"), F.size("counts"))
+    # and the optimizer may compute the vector before it has dropped zero totals
+    totals = F.array_repeat(F.nullif(F.col("total").cast("double"), F.lit(0.0)), F.size("counts"))
     feats = F.zip_with("counts", totals, lambda c, t: c.cast("double") / t * F.lit(PER_MILLE))
     return nonzero.select("job_id", "job_name", feats.alias("features"))

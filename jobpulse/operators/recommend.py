@@ -51,9 +51,10 @@ def vectorize_profiles(profiles: DataFrame, vocabulary: DataFrame, dimensions: i
     per_profile = per_term.groupBy("profile_id").agg(
         F.sum("term_sum").alias("total"), F.map_from_entries(F.collect_list(F.struct("vpos", "last"))).alias("m")
     )
+    divisor = F.nullif(F.col("total").cast("double"), F.lit(0.0))  # vectors may be computed before zero sums are dropped
     feats = F.transform(
         F.sequence(F.lit(0), F.lit(dimensions - 1)),
-        lambda i: F.coalesce(F.element_at("m", i), F.lit(0)).cast("double") / F.col("total").cast("double") * F.lit(PER_MILLE),
+        lambda i: F.coalesce(F.element_at("m", i), F.lit(0)).cast("double") / divisor * F.lit(PER_MILLE),
     )
     return per_profile.where(F.col("total") != 0).select("profile_id", feats.alias("features"))
 

@@ -132,3 +132,15 @@ def test_few_distinct_vectors_counts_exactly(spark):
     assert few_distinct_vectors(df, 3) == [(0.0, 0.5), (1.0, 2.0), (1.0, 2.0000001)]
     assert few_distinct_vectors(df, 2) is None
     assert few_distinct_vectors(df, 50) == [(0.0, 0.5), (1.0, 2.0), (1.0, 2.0000001)]
+
+
+def test_jobs_and_profiles_without_any_count_do_not_stop_the_gaps(spark):
+    matrix = spark.createDataFrame(
+        [(1, "a", ["150", "50"]), (2, "b", ["0", "0"])], "job_id long, job_name string, counts array<string>"
+    )
+    features = FE.scale_per_mille(FE.filter_by_total(FE.clean_counts(matrix)))
+    vocab = spark.createDataFrame([(0, "x"), (1, "y")], "pos int, skill string")
+    profiles = spark.createDataFrame([(7, [("x", 3)]), (8, [("x", 0)])], "profile_id long, skills array<struct<name:string,value:int>>")
+    recommended = spark.createDataFrame([(7, 1)], "profile_id long, job_id long")
+    gaps = R.skill_gaps(recommended, features, R.vectorize_profiles(profiles, vocab, 2), vocab)
+    assert [tuple(r) for r in gaps.collect()] == [(7, 1, "y", 250.0, 1)]
