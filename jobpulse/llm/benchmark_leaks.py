@@ -11,6 +11,7 @@ inconsistent place does not count.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -36,9 +37,12 @@ NAME, NUMBER, UNIT = SLOTS = (1, 2, 3)
 
 
 def template_words(text: Column) -> Column:
-    """Lower-case words of a text; one that stands where a name does begins with a mark."""
+    """Lower-case words of a text; one that stands where a name does begins with a mark.
+
+    The separator is matched possessively: Java's regular expressions go one call deeper for each character otherwise.
+    """
     marked = F.regexp_replace(F.coalesce(text, F.lit("")), r"([\p{Ll},;:] )(\p{Lu}\p{Ll})", "$1\x01$2")
-    return F.array_remove(F.split(F.lower(marked), r"(?:[^\p{L}\p{M}\p{N}\x01.,]|[.,](?![0-9]))+"), "")
+    return F.array_remove(F.split(F.lower(marked), r"(?:[^\p{L}\p{M}\p{N}\x01.,]|[.,](?![0-9]))++"), "")
 
 
 def _is_number(word: Column) -> Column:
@@ -67,11 +71,18 @@ def _templates(texts: DataFrame) -> DataFrame:
     return with_computed(hashed, kinds=_kinds(F.col("words"), F.col("literals")))
 
 
-def _windows(texts: DataFrame, length: int, *kept: str) -> DataFrame:
-    """``kept, at, template, literal``: each run of ``length`` words, hashed with its placeholders and as it stands."""
+def _windows(texts: DataFrame, length: int, *kept: str, **more: Callable[[Column], Column]) -> DataFrame:
+    """``kept, at, template, literal``: each run of ``length`` words, hashed with its placeholders and as it stands.
+
+    ``more`` names further fields, computed from the place where a window begins.
+    """
     count = F.size("kinds") - length + 1
     of = lambda hashes, i: F.xxhash64(*[F.get(hashes, i + k) for k in range(length)])
-    window = lambda i: F.struct(i.alias("at"), of("kinds", i).alias("template"), of("literals", i).alias("literal"))
+
+    def window(i: Column) -> Column:
+        further = [made(i).alias(name) for name, made in more.items()]
+        return F.struct(i.alias("at"), of("kinds", i).alias("template"), of("literals", i).alias("literal"), *further)
+
     made = F.when(count > 0, F.transform(F.sequence(F.lit(0), F.greatest(count - 1, F.lit(0))), window))
     return texts.select(*kept, F.inline(made))
 
@@ -81,7 +92,13 @@ def _both_hashes() -> Column:
 
 
 def _text_windows(texts: DataFrame, length: int) -> DataFrame:
-    return _windows(texts, length, "id", "text_key").select("id", "text_key", "at", F.explode(_both_hashes()).alias("hash"))
+    return _windows(texts, length, "id", "text_key").select("id", "text_key", F.explode(_both_hashes()).alias("hash"))
+
+
+def _worded_windows(texts: DataFrame, length: int) -> DataFrame:
+    """Windows of a text with their own words ``ours``, so that nobody has to carry the whole text along."""
+    windows = _windows(texts, length, "id", "text_key", ours=lambda i: F.slice("words", i + 1, length))
+    return windows.select("id", "text_key", "at", "ours", F.explode(_both_hashes()).alias("hash"))
 
 
 def _item_windows(items: DataFrame, length: int) -> DataFrame:
@@ -126,35 +143,36 @@ def benchmark_leaks(
     of_lengths = lambda made: reduce(DataFrame.unionAll, map(made, lengths))
     wanted = of_lengths(lambda n: _item_windows(items, n))
     keyed = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body"), F.xxhash64(text_col).alias("text_key"))
+    sought = {n: bounded_broadcast(wanted.where(F.col("length") == n), BROADCAST_ROWS) for n in lengths}
     templates = _templates(keyed)
     found = (
-        of_lengths(lambda n: _text_windows(templates, n).join(bounded_broadcast(wanted.where(F.col("length") == n), BROADCAST_ROWS), "hash"))
-        .groupBy("id", "text_key", "item", "length", "n_windows")
-        .agg(F.collect_set(F.struct("item_at", "at")).alias("places"))
-        .where(F.size(F.array_distinct(F.col("places.item_at"))) >= min_covered * F.col("n_windows"))
+        of_lengths(lambda n: _text_windows(templates, n).join(sought[n], "hash"))
+        .groupBy("id", "text_key", "item", "n_windows")
+        .agg(F.size(F.collect_set("item_at")).alias("n_found"))
+        .where(F.col("n_found") >= min_covered * F.col("n_windows"))
     )
-    found = cut_lineage(found)
+    found = cut_lineage(found.select(F.col("id").alias("found_id"), F.col("text_key").alias("found_key")).distinct())
 
-    # values behind the placeholders, for the documents found only
-    their_words = keyed.join(
-        bounded_broadcast(found.select("id", "text_key").distinct().withColumnsRenamed({"id": "found_id", "text_key": "found_key"}), BROADCAST_ROWS),
+    # values behind the placeholders, for the documents found only; their windows are cut again with the words in them
+    suspects = keyed.join(
+        bounded_broadcast(found, BROADCAST_ROWS),
         F.col("id").eqNullSafe(F.col("found_id")) & (F.col("text_key") == F.col("found_key")),
         "left_semi",
-    ).select(F.col("id").alias("words_id"), F.col("text_key").alias("words_key"), template_words(F.col("body")).alias("words")).dropDuplicates(["words_id", "words_key"])
+    )
+    worded = _templates(suspects)
     value = lambda words, at: _unmarked(F.get(F.col(words), at))
     place = (
-        found.join(their_words, F.col("id").eqNullSafe(F.col("words_id")) & (F.col("text_key") == F.col("words_key")))
+        of_lengths(lambda n: _worded_windows(worded, n).join(sought[n], "hash"))
         .join(items.select(F.col("item").alias("its_item"), "item_words", "kinds"), F.col("item").eqNullSafe(F.col("its_item")))
-        .select("id", "text_key", "item", "length", "n_windows", "item_words", "words", "kinds", F.explode("places").alias("place"))
         .select(
-            "id", "text_key", "item", "n_windows", "place.item_at", (F.col("place.at") - F.col("place.item_at")).alias("shift"),
+            "id", "text_key", "item", "n_windows", "item_at", (F.col("at") - F.col("item_at")).alias("shift"),
             F.filter(
                 F.transform(
                     F.sequence(F.lit(0), F.col("length") - 1),
                     lambda k: F.struct(
-                        F.get("kinds", F.col("place.item_at") + k).alias("kind"),
-                        value("item_words", F.col("place.item_at") + k).alias("theirs"),
-                        value("words", F.col("place.at") + k).alias("ours"),
+                        F.get("kinds", F.col("item_at") + k).alias("kind"),
+                        value("item_words", F.col("item_at") + k).alias("theirs"),
+                        value("ours", k).alias("ours"),
                     ),
                 ),
                 lambda s: s["kind"].isin(*SLOTS),

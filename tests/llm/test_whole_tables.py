@@ -194,6 +194,20 @@ def test_questions_are_found_again_with_all_values_changed(spark):
     assert all(document < len(subjects) for document, _ in found)
 
 
+def test_long_runs_of_separators_do_not_stop_the_search(spark):
+    # a made-up rule of dashes between two copies of a question
+    question = QUESTIONS[0][1]
+    assert leaks_of(spark, [question + "-" * 200_000 + question]) == {(0, 1): False}
+
+
+def test_only_keys_of_documents_are_kept_between_the_passes(spark, monkeypatch):
+    kept = []
+    keep = benchmark_leaks.cut_lineage
+    monkeypatch.setattr(benchmark_leaks, "cut_lineage", lambda df: kept.append(df.columns) or keep(df))
+    leaks_of(spark, ["No question at all stands here."])
+    assert kept[-1] == ["found_id", "found_key"]
+
+
 def test_dropping_leaks_keeps_clean_documents(spark, docs):
     items = spark.createDataFrame([*QUESTIONS, (3, prose(25, 120))], "item_id long, text string")
     left = benchmark_leaks.drop_leaks(docs, items)
