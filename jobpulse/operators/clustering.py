@@ -3,7 +3,7 @@
 Fitting uses ``pyspark.ml.clustering.KMeans`` (k-means|| initialisation, one
 distributed pass per iteration). The published model is its list of centres;
 every job is then assigned to its nearest published centre by an Arrow-batched
-``mapInPandas`` task holding the centres (k × dimensions doubles, bounded by
+``mapInArrow`` task holding the centres (k × dimensions doubles, bounded by
 k). That keeps assignments consistent with the published centres, with ties
 going to the lower cluster number.
 
@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -46,13 +47,12 @@ def assign_clusters(points: DataFrame, centres: np.ndarray, features_col: str =
     schema = T.StructType(points.schema.fields + [T.StructField("cluster", T.IntegerType()), T.StructField("d2", T.DoubleType())])
 
     def assign(batches):
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            idx, d2 = nearest(as_matrix(pdf[features_col]), centres)
-            yield pdf.assign(cluster=idx.astype("int32"), d2=d2)
+        for batch in batches:
+            if batch.num_rows:
+                idx, d2 = nearest(as_matrix(batch.column(features_col)), centres)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(idx, pa.int32()), pa.array(d2)], names=schema.names)
 
-    return points.mapInPandas(assign, schema)
+    return points.mapInArrow(assign, schema)
 
 
 def cluster_cost(assigned: DataFrame) -> DataFrame:

@@ -17,12 +17,11 @@ cluster (a third of all jobs) is therefore spread over many tasks.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from jobpulse.functions.vectors import as_matrix, squared_distances, top_n
+from jobpulse.functions.vectors import as_matrix, nearest_n
 from jobpulse.operators.clustering import assign_clusters
 from jobpulse.session import bounded_broadcast
 
@@ -77,8 +76,10 @@ def nearest_in_cluster(
     """
     jb = _blocks(jobs, rows_per_block, "jblocks")
     pb = _blocks(routed, rows_per_block, "pblocks")
-    # block tables have one row per cluster, bounded by the model's k
-    sizes = F.broadcast(jb.join(pb, "cluster", "inner"))
+    counted = jb.join(pb, "cluster").collect()  # one row per cluster, bounded by the model's k
+    sizes = F.broadcast(routed.sparkSession.createDataFrame(counted, "cluster int, jblocks int, pblocks int"))
+    # a pair of blocks is small in bytes and large in work, so the number of tasks follows the pairs, not the bytes
+    tasks = max(1, sum(r["jblocks"] * r["pblocks"] for r in counted))
     jobs_b = (
         jobs.join(sizes, "cluster")
         .withColumn("jblock", F.pmod(F.xxhash64("job_id"), F.col("jblocks")).cast("int"))
@@ -91,30 +92,17 @@ def nearest_in_cluster(
         .withColumn("jblock", F.explode(F.sequence(F.lit(0), F.col("jblocks") - 1)))
         .select("cluster", "jblock", "pblock", "profile_id", "features")
     )
-    schema = T.StructType(
-        [T.StructField("profile_id", T.LongType()), T.StructField("job_id", T.LongType()), T.StructField("d2", T.DoubleType())]
-    )
 
-    def best_of_block(job_pdf: pd.DataFrame, prof_pdf: pd.DataFrame) -> pd.DataFrame:
-        if len(job_pdf) == 0 or len(prof_pdf) == 0:
-            return pd.DataFrame({"profile_id": pd.Series([], dtype="int64"), "job_id": pd.Series([], dtype="int64"), "d2": pd.Series([], dtype="float64")})
-        job_ids = job_pdf["job_id"].to_numpy(dtype=np.int64)
-        jm = as_matrix(job_pdf["features"])
-        pm = as_matrix(prof_pdf["features"])
-        pids = prof_pdf["profile_id"].to_numpy(dtype=np.int64)
-        out_p, out_j, out_d = [], [], []
-        chunk = max(1, 4_000_000 // max(1, jm.shape[0] * max(1, jm.shape[1])))
-        for start in range(0, len(pm), chunk):
-            d2 = squared_distances(pm[start : start + chunk], jm)
-            for r in range(d2.shape[0]):
-                pick = top_n(d2[r], job_ids, n)
-                out_p.append(np.full(len(pick), pids[start + r], dtype=np.int64))
-                out_j.append(job_ids[pick])
-                out_d.append(d2[r, pick])
-        return pd.DataFrame({"profile_id": np.concatenate(out_p), "job_id": np.concatenate(out_j), "d2": np.concatenate(out_d)})
+    def best_of_block(job_rows: pa.Table, profile_rows: pa.Table) -> pa.Table:
+        if len(job_rows) == 0 or len(profile_rows) == 0:
+            return pa.table({"profile_id": pa.array([], pa.int64()), "job_id": pa.array([], pa.int64()), "d2": pa.array([], pa.float64())})
+        job_ids, profile_ids = job_rows["job_id"].to_numpy(), profile_rows["profile_id"].to_numpy()
+        profile, job, d2 = nearest_n(as_matrix(profile_rows["features"]), as_matrix(job_rows["features"]), job_ids, n)
+        return pa.table({"profile_id": profile_ids[profile], "job_id": job_ids[job], "d2": d2})
 
     keys = ["cluster", "jblock", "pblock"]
-    cand = jobs_b.groupBy(*keys).cogroup(prof_b.groupBy(*keys)).applyInPandas(best_of_block, schema)
+    blocks = [rows.repartition(tasks, *keys).groupBy(*keys) for rows in (jobs_b, prof_b)]
+    cand = blocks[0].cogroup(blocks[1]).applyInArrow(best_of_block, "profile_id long, job_id long, d2 double")
     w = Window.partitionBy("profile_id").orderBy("d2", "job_id")
     ranked = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     return ranked.select("profile_id", F.col("rank").cast("int").alias("rank"), "job_id", "d2")

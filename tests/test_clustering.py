@@ -144,3 +144,22 @@ def test_jobs_and_profiles_without_any_count_do_not_stop_the_gaps(spark):
     recommended = spark.createDataFrame([(7, 1)], "profile_id long, job_id long")
     gaps = R.skill_gaps(recommended, features, R.vectorize_profiles(profiles, vocab, 2), vocab)
     assert [tuple(r) for r in gaps.collect()] == [(7, 1, "y", 250.0, 1)]
+
+
+def test_nearest_jobs_equal_a_plain_search_with_copies_and_near_ties(spark):
+    rng = np.random.default_rng(5)
+    jobs = np.round(rng.random((90, 6)) * 1000, 1)
+    jobs[30:60] = jobs[7]  # more copies than are asked for
+    jobs[60] = jobs[7] + 1e-7
+    profiles = np.vstack([np.round(rng.random((40, 6)) * 1000, 1), jobs[7:8]])
+    rows = lambda m, name: spark.createDataFrame([(i, i % 2 if name == "p" and i < 40 else 0, v.tolist()) for i, v in enumerate(m)], f"{'job_id' if name == 'j' else 'profile_id'} long, cluster int, features array<double>")
+    got = R.nearest_in_cluster(rows(profiles, "p"), rows(jobs, "j"), 5, rows_per_block=20)
+    exact = ((profiles[:, None, :] - jobs[None]) ** 2).sum(axis=2)
+    plain = {(p, r + 1): int(j) for p in range(41) if p % 2 == 0 or p == 40 for r, j in enumerate(np.lexsort((np.arange(90), exact[p]))[:5])}
+    assert {(r["profile_id"], r["rank"]): r["job_id"] for r in got.collect()} == plain
+
+
+def test_each_pair_of_blocks_can_have_a_task_of_its_own(spark):
+    vectors = lambda key: spark.range(40).select(F.col("id").alias(key), F.lit(0).alias("cluster"), F.array(F.col("id").cast("double")).alias("features"))
+    ranked = R.nearest_in_cluster(vectors("profile_id"), vectors("job_id"), 2, rows_per_block=10)
+    assert "REPARTITION_BY_NUM, [plan_id" in ranked._jdf.queryExecution().toString() and ", 16), REPARTITION_BY_NUM" in ranked._jdf.queryExecution().toString()
