@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +54,27 @@ def assign_clusters(points: DataFrame, centres: np.ndarray, features_col: str =
     return points.mapInArrow(assign, schema)
 
 
+def assign_to_each(points: DataFrame, models: dict[int, ClusterModel], features_col: str = "features") -> DataFrame:
+    """Each point's other columns with ``k, cluster, d2``, a row for each model, in one pass over the points."""
+    if sum(m.centres.size for m in models.values()) > MAX_MODEL_DOUBLES:
+        raise ValueError("the models are too large to ship to tasks together")
+    kept = [f for f in points.schema.fields if f.name != features_col]
+    added = [T.StructField("k", T.IntegerType()), T.StructField("cluster", T.IntegerType()), T.StructField("d2", T.DoubleType())]
+    schema = T.StructType([*kept, *added])
+    centres = {k: np.asarray(m.centres, dtype=np.float64) for k, m in models.items()}
+
+    def assign(batches):
+        for batch in batches:
+            if batch.num_rows:
+                matrix, rest = as_matrix(batch.column(features_col)), [batch.column(f.name) for f in kept]
+                for k, of_model in centres.items():
+                    idx, d2 = nearest(matrix, of_model)
+                    columns = [*rest, pa.array(np.full(len(idx), k), pa.int32()), pa.array(idx, pa.int32()), pa.array(d2)]
+                    yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+
+    return points.mapInArrow(assign, schema)
+
+
 def cluster_cost(assigned: DataFrame) -> DataFrame:
     """One row: ``jobs`` and ``cost`` (sum of d2)."""
     return assigned.agg(F.count(F.lit(1)).alias("jobs"), F.coalesce(F.sum("d2"), F.lit(0.0)).alias("cost"))
@@ -156,14 +176,10 @@ def cost_curve(features: DataFrame, ks: list[int], max_iter: int = 100, seed: in
     cached = features.select("features").persist()
     try:
         models = _fit_many(cached, ks, max_iter, seed, parallelism)
-        spark = features.sparkSession
-        costs = []
-        for k in ks:
-            costs.append(cluster_cost(assign_clusters(cached, models[k].centres)).select(F.lit(k).alias("k"), "cost"))
-        rows = reduce(DataFrame.unionByName, costs).collect()
+        costs = dict(assign_to_each(cached, models).groupBy("k").agg(F.sum("d2")).collect())  # one row for each k
     finally:
         cached.unpersist()
-    return spark.createDataFrame([(int(r["k"]), float(r["cost"])) for r in rows], "k int, cost double")
+    return features.sparkSession.createDataFrame([(int(k), float(costs.get(k, 0.0))) for k in ks], "k int, cost double")
 
 
 def model_sweep(features: DataFrame, ks: list[int], max_iter: int, seed: int, parallelism: int | None = None):
@@ -174,11 +190,7 @@ def model_sweep(features: DataFrame, ks: list[int], max_iter: int, seed: int, pa
     assignments and then releases ``features``.
     """
     models = _fit_many(features, ks, max_iter, seed, parallelism)
-    parts = []
-    for k in ks:
-        assigned = assign_clusters(features.select("job_id", "job_name", "features"), models[k].centres).drop("features")
-        parts.append(assigned.withColumn("k", F.lit(k)))
-    allk = reduce(DataFrame.unionByName, parts)
+    allk = assign_to_each(features.select("job_id", "job_name", "features"), models)
     costs = allk.groupBy("k").agg(F.sum("d2").alias("cost"))
     out = allk.join(F.broadcast(costs), "k").select("k", "job_id", "job_name", "cluster", "d2", "cost")
     return models, out
