@@ -40,7 +40,9 @@ def letters(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data = LETTERS[data]
     kept = np.ones(len(data), dtype=bool)
     kept[1:] = (data[1:] != SPACE) | (data[:-1] != SPACE)
-    return data[kept], np.concatenate([[0], np.cumsum(kept)])[offsets]
+    before = np.zeros(len(data) + 1, dtype=np.int32)  # Arrow's strings hold less than 2 GB together
+    np.cumsum(kept, out=before[1:])
+    return data[kept], before[offsets].astype(np.int64)
 
 
 class SuffixAutomaton:
@@ -88,7 +90,7 @@ class SuffixAutomaton:
         Bytes that the text lacks share column 0 and lead back to the start.
         """
         symbols = sorted(self.next[0])
-        column = np.zeros(256, dtype=np.int32)
+        column = np.zeros(256, dtype=np.uint8)  # letters are fewer than 256 bytes, so one more fits
         column[symbols] = np.arange(1, len(symbols) + 1)
         width = len(symbols) + 1
         begin = np.zeros(width, dtype=np.int32)

@@ -2,13 +2,16 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from jobpulse.llm import bpe, repeated_spans
 from jobpulse.llm.hash_counts import count_hashes
+from jobpulse.llm.language_id import letters
 
 
 def test_encoder_stays_within_its_memory(monkeypatch):
@@ -41,6 +44,17 @@ def test_neighbourhoods_spread_over_the_buckets(spark, monkeypatch):
     assert len(sizes) == 64 and max(sizes.values()) < 2 * np.mean(list(sizes.values()))
 
 
+def test_letters_of_many_texts_take_little_memory():
+    texts = pa.array(["Some words, 12 times."] * 100_000)
+    size = texts.nbytes
+    tracemalloc.start()
+    data, offsets = letters(texts)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert data[: offsets[1]].tobytes() == b"some words times " and offsets[-1] == len(data) == 17 * 100_000
+    assert most < 10 * size
+
+
 @pytest.mark.parametrize("rows", [[(1, "a text", None), (2, "12 !", None), (3, None, None), (4, "東京", None)], []])
 def test_language_stage_keeps_texts_where_none_is_labelled(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
