@@ -16,9 +16,9 @@ PER_MILLE = 1000.0
 
 
 def _digits(matrix: DataFrame) -> DataFrame:
-    digits = F.transform("counts", lambda c: F.regexp_replace(F.coalesce(c, F.lit("")), "[^0-9]", ""))
-    values = F.transform("_digits", lambda d: F.when(d != "", d.try_cast("bigint")))
-    return matrix.withColumn("_digits", digits).withColumn("_values", values)
+    values = F.transform("counts", lambda c: F.regexp_replace(F.coalesce(c, F.lit("")), "[^0-9]", "").try_cast("bigint"))
+    # the optimiser would parse all cells again for each later use of a plain column; a generator's output is computed once
+    return matrix.select("*", F.inline(F.array(F.struct(values.alias("_values")))))
 
 
 def clean_counts(matrix: DataFrame) -> DataFrame:

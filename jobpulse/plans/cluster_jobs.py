@@ -31,10 +31,18 @@ CURVE_KS = list(range(1, 101))
 SWEEP_KS = list(range(30, 51))
 DEFAULT_SEED = 42
 RECOMMENDATIONS = 5
+JOBS_AT_ONCE = 5_000  # rows of the count matrix that one task parses
+
+
+def _count_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The count matrix, spread by its number of jobs: a few packed megabytes hold many, each with hundreds of cells to parse."""
+    matrix = read_table(spark, tables_dir, "job_skill_counts")
+    tasks = -(-matrix.count() // JOBS_AT_ONCE)
+    return matrix.repartition(tasks, "job_id") if tasks > 1 else matrix
 
 
 def _clean_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FE.clean_counts(read_table(spark, tables_dir, "job_skill_counts"))
+    return FE.clean_counts(_count_matrix(spark, tables_dir))
 
 
 def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,7 +57,7 @@ def count_matrix_cleaning_job(spark: SparkSession, tables_dir: str, out_dir: str
 
 def count_matrix_rejects_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Jobs with an unreadable cell, the first such cell and their number, written as the table ``rejects``."""
-    rejects = FE.count_rejects(read_table(spark, tables_dir, "job_skill_counts"))
+    rejects = FE.count_rejects(_count_matrix(spark, tables_dir))
     return stored(rejects, f"{out_dir or scratch_path(spark, 'count-matrix')}/rejects")
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from jobpulse.operators import clustering as C
 from jobpulse.operators import features as FE
 from jobpulse.operators import recommend as R
+from jobpulse.plans import cluster_jobs
+from jobpulse.sources.tables import read_table
 
 
 def test_cells_are_stripped_to_digits(spark):
@@ -40,6 +42,21 @@ def jobs_df(spark):
     return spark.createDataFrame(JOBS, "job_id long, job_name string, features array<double>")
 
 
+def test_cells_are_parsed_once_for_each_job(spark):
+    matrix = spark.createDataFrame([(1, "a", ["150", "50"])], "job_id long, job_name string, counts array<string>")
+    features = FE.scale_per_mille(FE.filter_by_total(FE.clean_counts(matrix)))
+    assert features._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") == 1
+
+
+def test_the_count_matrix_is_spread_by_its_jobs(spark, sf0001, monkeypatch):
+    whole = cluster_jobs._features(spark, sf0001)
+    jobs = read_table(spark, sf0001, "job_skill_counts").count()
+    monkeypatch.setattr(cluster_jobs, "JOBS_AT_ONCE", 3)
+    spread = cluster_jobs._features(spark, sf0001)
+    assert spread.rdd.getNumPartitions() == -(-jobs // 3) > 1
+    assert sorted(map(tuple, spread.collect())) == sorted(map(tuple, whole.collect()))
+
+
 def test_fixed_centre_assignment_and_cost(spark):
     assigned = C.assign_clusters(jobs_df(spark), CENTRES)
     got = {r["job_id"]: r["cluster"] for r in assigned.collect()}
