@@ -8,7 +8,6 @@ from jobpulse.operators import clustering as C
 from jobpulse.operators import features as FE
 from jobpulse.operators import recommend as R
 from jobpulse.plans import cluster_jobs
-from jobpulse.sources.tables import read_table
 
 
 def test_cells_are_stripped_to_digits(spark):
@@ -48,13 +47,13 @@ def test_cells_are_parsed_once_for_each_job(spark):
     assert features._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") == 1
 
 
-def test_the_count_matrix_is_spread_by_its_jobs(spark, sf0001, monkeypatch):
-    whole = cluster_jobs._features(spark, sf0001)
-    jobs = read_table(spark, sf0001, "job_skill_counts").count()
+def test_the_count_matrix_is_spread_by_its_jobs(spark, scratch_dir, monkeypatch):
+    rows = [(i, f"job {i}", [str(100 + i), "50"]) for i in range(10)]
+    spark.createDataFrame(rows, "job_id long, job_name string, counts array<string>").coalesce(1).write.parquet(f"{scratch_dir}/job_skill_counts.parquet")
     monkeypatch.setattr(cluster_jobs, "JOBS_AT_ONCE", 3)
-    spread = cluster_jobs._features(spark, sf0001)
-    assert spread.rdd.getNumPartitions() == -(-jobs // 3) > 1
-    assert sorted(map(tuple, spread.collect())) == sorted(map(tuple, whole.collect()))
+    cleaned = cluster_jobs._clean_matrix(spark, scratch_dir)
+    assert cleaned.rdd.getNumPartitions() == 4
+    assert sorted((r["job_id"], r["counts"]) for r in cleaned.collect()) == [(i, [100 + i, 50]) for i in range(10)]
 
 
 def test_fixed_centre_assignment_and_cost(spark):
