@@ -1,19 +1,18 @@
 """Euclidean k-means over per-mille job vectors.
 
-Fitting uses ``pyspark.ml.clustering.KMeans`` (k-means|| initialisation, one
-distributed pass per iteration). The published model is its list of centres;
+A single fit uses ``pyspark.ml.clustering.KMeans`` (k-means|| initialisation,
+one distributed pass per iteration). The published model is its list of centres;
 every job is then assigned to its nearest published centre by an Arrow-batched
 ``mapInArrow`` task holding the centres (k × dimensions doubles, bounded by
 k). That keeps assignments consistent with the published centres, with ties
 going to the lower cluster number.
 
-A sweep over many k runs several fits at once from driver threads; Spark
-schedules their jobs side by side on the cached input.
+A sweep over many k moves the centres of all its models in the same passes
+over the cached input (``many_fits``).
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobpulse.functions.vectors import as_matrix, nearest
+from jobpulse.operators.many_fits import fit_together
 
 # Largest model whose centres are shipped to every task (k × dimensions doubles).
 MAX_MODEL_DOUBLES = 50_000_000
@@ -127,19 +127,17 @@ def few_distinct_vectors(features: DataFrame, k: int) -> list[tuple] | None:
     return vectors if len(vectors) <= k else None
 
 
-def fit_kmeans(features: DataFrame, k: int, max_iter: int, seed: int, check_distinct: bool = True) -> ClusterModel:
+def fit_kmeans(features: DataFrame, k: int, max_iter: int, seed: int) -> ClusterModel:
     """Fit Euclidean k-means; k = 1 is the mean vector, computed exactly.
 
     With no more distinct vectors than k, each vector is its own centre (cost
-    0). ``check_distinct=False`` skips that check when the caller knows there
-    are more than k distinct vectors.
+    0).
     """
     if k == 1:
         return ClusterModel(mean_vector(features)[None, :], 1, True)
-    if check_distinct:
-        distinct = few_distinct_vectors(features, k)
-        if distinct is not None:
-            return ClusterModel(np.array(distinct, dtype=np.float64), 0, True)
+    distinct = few_distinct_vectors(features, k)
+    if distinct is not None:
+        return ClusterModel(np.array(distinct, dtype=np.float64), 0, True)
     vec = features.select(array_to_vector("features").alias("v"))
     km = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="v", predictionCol="p")
     model = km.fit(vec)
@@ -155,41 +153,37 @@ def single_cluster(features: DataFrame) -> tuple[np.ndarray, DataFrame]:
     return centre, cost
 
 
-def _fit_many(features: DataFrame, ks: list[int], max_iter: int, seed: int, parallelism: int | None) -> dict[int, ClusterModel]:
-    """Fit every k, several at once from driver threads (default: one per core)."""
-    parallelism = parallelism or features.sparkSession.sparkContext.defaultParallelism
+def _fit_many(features: DataFrame, ks: list[int], max_iter: int, seed: int) -> dict[int, ClusterModel]:
+    """Fit every k; those with fewer clusters than distinct vectors share their passes over the points."""
     # one bounded check serves every k: at most max(ks) + 1 distinct rows
     distinct = few_distinct_vectors(features, max(ks))
+    exact = {k: ClusterModel(np.array(distinct, dtype=np.float64), 0, True) for k in ks if k > 1 and distinct is not None and len(distinct) <= k}
+    if 1 in ks:
+        exact[1] = fit_kmeans(features, 1, max_iter, seed)
+    others = [k for k in ks if k not in exact]
+    fitted = fit_together(features, others, max_iter, seed) if others else {}
+    return {k: exact[k] if k in exact else ClusterModel(*fitted[k]) for k in ks}
 
-    def fit(k: int) -> ClusterModel:
-        if k > 1 and distinct is not None and len(distinct) <= k:
-            return ClusterModel(np.array(distinct, dtype=np.float64), 0, True)
-        return fit_kmeans(features, k, max_iter, seed, check_distinct=False)
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        fits = list(pool.map(fit, ks))
-    return dict(zip(ks, fits))
-
-
-def cost_curve(features: DataFrame, ks: list[int], max_iter: int = 100, seed: int = 1, parallelism: int | None = None) -> DataFrame:
+def cost_curve(features: DataFrame, ks: list[int], max_iter: int = 100, seed: int = 1) -> DataFrame:
     """``k, cost`` for every k: cost recomputed from each fit's published centres."""
     cached = features.select("features").persist()
     try:
-        models = _fit_many(cached, ks, max_iter, seed, parallelism)
+        models = _fit_many(cached, ks, max_iter, seed)
         costs = dict(assign_to_each(cached, models).groupBy("k").agg(F.sum("d2")).collect())  # one row for each k
     finally:
         cached.unpersist()
     return features.sparkSession.createDataFrame([(int(k), float(costs.get(k, 0.0))) for k in ks], "k int, cost double")
 
 
-def model_sweep(features: DataFrame, ks: list[int], max_iter: int, seed: int, parallelism: int | None = None):
+def model_sweep(features: DataFrame, ks: list[int], max_iter: int, seed: int):
     """For each k: models, and named assignments with the model's cost.
 
     Returns ``(models, assignments)`` where assignments has
     ``k, job_id, job_name, cluster, d2, cost``. The caller persists or writes the
     assignments and then releases ``features``.
     """
-    models = _fit_many(features, ks, max_iter, seed, parallelism)
+    models = _fit_many(features, ks, max_iter, seed)
     allk = assign_to_each(features.select("job_id", "job_name", "features"), models)
     costs = allk.groupBy("k").agg(F.sum("d2").alias("cost"))
     out = allk.join(F.broadcast(costs), "k").select("k", "job_id", "job_name", "cluster", "d2", "cost")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from jobpulse.operators import clustering as C
 from jobpulse.operators import features as FE
+from jobpulse.operators import many_fits as M
 from jobpulse.operators import recommend as R
 from jobpulse.plans import cluster_jobs
 
@@ -179,3 +180,37 @@ def test_each_pair_of_blocks_can_have_a_task_of_its_own(spark):
     vectors = lambda key: spark.range(40).select(F.col("id").alias(key), F.lit(0).alias("cluster"), F.array(F.col("id").cast("double")).alias("features"))
     ranked = R.nearest_in_cluster(vectors("profile_id"), vectors("job_id"), 2, rows_per_block=10)
     assert "REPARTITION_BY_NUM, [plan_id" in ranked._jdf.queryExecution().toString() and ", 16), REPARTITION_BY_NUM" in ranked._jdf.queryExecution().toString()
+
+
+def test_more_models_need_no_more_passes_over_the_jobs(spark):
+    rng = np.random.default_rng(2)
+    feats = spark.createDataFrame([(v.tolist(),) for v in rng.random((200, 5)) * 1000], "features array<double>")
+    jobs_run = lambda: spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
+    needed = []
+    for ks in ([2, 12], list(range(2, 13))):
+        before = jobs_run()
+        assert C.cost_curve(feats, ks, max_iter=4, seed=1).count() == len(ks)
+        needed.append(jobs_run() - before)
+    assert needed[1] <= needed[0] + 4  # a round for all models is one job
+
+
+def test_models_fitted_together_are_each_settled(spark, monkeypatch):
+    monkeypatch.setattr(M, "FRESH_EVERY", 4)  # clusters are found anew within the fit, too
+    points = np.random.default_rng(4).random((400, 6)) * 1000
+    feats = spark.createDataFrame([(v.tolist(),) for v in points], "features array<double>")
+    models = M.fit_together(feats, [2, 7, 20], 200, seed=3)
+    for k, (centres, rounds, converged) in models.items():
+        assert converged and rounds > 1 and centres.shape == (k, 6)
+        cluster = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+        assert np.allclose(centres, [points[cluster == c].mean(axis=0) for c in range(k)], atol=0.01)
+
+
+def test_gaps_are_never_too_wide():
+    rng = np.random.default_rng(6)
+    points, centres = (rng.random((300, 8)) * 1000).astype(np.float32), rng.random((9, 8)) * 1000
+    centres[5] = centres[2]  # ties go to the lower number
+    cluster, gap = M.nearest_and_gap(points, M.squared_lengths(points), centres)
+    apart = np.sqrt(((points[:, None] - centres) ** 2).sum(axis=2))
+    assert (cluster == apart.argmin(axis=1)).all()
+    two = np.sort(apart, axis=1)[:, :2]
+    assert (gap <= two[:, 1] - two[:, 0]).all() and np.allclose(gap, two[:, 1] - two[:, 0], atol=0.1)
